@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from layerhouse.plans import extract_loads, loads
 from layerhouse.plans import gold_checks as qg
 from layerhouse.plans import reports
 from layerhouse.plans import silver_checks as qs
-from layerhouse.plans.gold import GoldLayer, build_gold
+from layerhouse.plans import gold as gold_plan
+from layerhouse.plans.gold import GoldLayer
 from layerhouse.plans.silver import (
     DEFAULT_AS_OF,
     build_silver,
@@ -22,7 +24,11 @@ from layerhouse.plans.silver import (
     copy_categories,
     repair_sales,
 )
+from layerhouse.plans.extract_loads import bronze_from_extracts
+from layerhouse.plans.warehouse import Warehouse
+from layerhouse.schemas import TABLE_ORDER
 from layerhouse.sources import read_bronze, read_table
+from layerhouse.sources.extracts import bad_lines, validate_deliveries
 
 
 def _bronze(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -36,7 +42,7 @@ def silver_layer(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 def gold_layer(spark: SparkSession, source_dir: str) -> GoldLayer:
     """The gold star schema built from the bronze tables in ``source_dir``."""
-    return build_gold(silver_layer(spark, source_dir))
+    return gold_plan.build_gold(silver_layer(spark, source_dir))
 
 
 # Silver tables.
@@ -316,3 +322,94 @@ def qg_fact_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def qg_layer_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return qg.layer_summary(gold_layer(spark, source_dir))
+
+
+# Extract deliveries and bronze loads.
+
+
+def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_table(spark, source_dir, "extract_lines").select(
+        "file_path", "delivered_at", "line_no", "line"
+    )
+
+
+def extract_delivery_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return validate_deliveries(_lines(spark, source_dir))
+
+
+def quarantine_extract_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bad lines, written to the quarantine side table and read back from it."""
+    wh = Warehouse(spark)
+    st = wh.stage(bad_lines(_lines(spark, source_dir)), "quarantine", "extract_lines")
+    wh.publish([st])
+    return wh.read_staged(st)
+
+
+def _bronze_from_extracts(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    return bronze_from_extracts(_lines(spark, source_dir), table)
+
+
+def bronze_customers_from_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _bronze_from_extracts(spark, source_dir, "crm_cust_info")
+
+
+def bronze_products_from_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _bronze_from_extracts(spark, source_dir, "crm_prd_info")
+
+
+def bronze_sales_from_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _bronze_from_extracts(spark, source_dir, "crm_sales_details")
+
+
+def bronze_demographics_from_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _bronze_from_extracts(spark, source_dir, "erp_cust_az12")
+
+
+def bronze_locations_from_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _bronze_from_extracts(spark, source_dir, "erp_loc_a101")
+
+
+def bronze_categories_from_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _bronze_from_extracts(spark, source_dir, "erp_px_cat_g1v2")
+
+
+def load_bronze_from_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    result = extract_loads.load_bronze(Warehouse(spark), _lines(spark, source_dir))
+    return spark.createDataFrame(result.report, extract_loads.LOAD_REPORT_SCHEMA)
+
+
+# Layer loads and suites.
+
+
+def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    load = loads.load_silver(Warehouse(spark), read_bronze(spark, source_dir), DEFAULT_AS_OF)
+    return spark.createDataFrame(loads.row_counts(load), "table_name string, rows_written bigint")
+
+
+def build_gold(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark)
+    _, gold = loads.load_gold(wh, silver_layer(spark, source_dir))
+    return reports.gold_row_counts(gold.dim_customer, gold.dim_products, gold.fact_sales)
+
+
+def silver_quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+    rows = loads.silver_suite(Warehouse(spark), silver_layer(spark, source_dir), DEFAULT_AS_OF)
+    return spark.createDataFrame(rows, loads.SUITE_SCHEMA)
+
+
+def gold_quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+    rows = loads.gold_suite(Warehouse(spark), gold_layer(spark, source_dir))
+    return spark.createDataFrame(rows, loads.SUITE_SCHEMA)
+
+
+def warehouse_refresh_from_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Extracts -> bronze -> silver -> gold, each layer published, then the gold layer summary."""
+    wh = Warehouse(spark)
+    bronze = extract_loads.load_bronze(wh, _lines(spark, source_dir))
+    bronze_tables = {name: wh.read_staged(st) for name, st in bronze.staged.items()}
+    missing = [t for t in TABLE_ORDER if t not in bronze_tables]
+    if missing:
+        raise RuntimeError(f"bronze tables failed to load: {missing}")
+    loads.load_silver(wh, bronze_tables, DEFAULT_AS_OF)
+    _, gold = loads.load_gold(wh, loads.silver_tables(wh))
+    return qg.layer_summary(gold)
