@@ -6,6 +6,8 @@ layers they need from there; nothing is read from anywhere else.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from layerhouse.plans import extract_loads, loads
@@ -26,7 +28,19 @@ from layerhouse.plans.silver import (
 )
 from layerhouse.plans.extract_loads import bronze_from_extracts
 from layerhouse.plans.warehouse import Warehouse
-from layerhouse.schemas import TABLE_ORDER
+from layerhouse.operators.heavy import heavy_hitters
+from layerhouse.schemas import FACT_SALES_COLUMNS, TABLE_ORDER
+from layerhouse.session import checkpoint_dir
+from layerhouse.streaming import (
+    BronzeSalesFeed,
+    DailySales,
+    daily_sales_result,
+    start_bronze_sales_feed,
+    start_daily_sales,
+    start_sales_to_fact,
+    stream_table,
+)
+from layerhouse.streaming.extracts import bronze_sales_table, stream_lines
 from layerhouse.sources import read_bronze, read_table
 from layerhouse.sources.extracts import bad_lines, validate_deliveries
 
@@ -413,3 +427,48 @@ def warehouse_refresh_from_extracts(spark: SparkSession, source_dir: str) -> Dat
     loads.load_silver(wh, bronze_tables, DEFAULT_AS_OF)
     _, gold = loads.load_gold(wh, loads.silver_tables(wh))
     return qg.layer_summary(gold)
+
+
+def approx_heavy_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    sales = _bronze(spark, source_dir, "crm_sales_details").select("sls_cust_id")
+    return heavy_hitters(sales, "sls_cust_id", 0.01, "line_count")
+
+
+# Streams, each run to the end of its input with a fresh checkpoint under the session's
+# checkpoint folder.
+
+
+def _stream_root(spark: SparkSession, name: str) -> str:
+    return f"{checkpoint_dir(spark).rstrip('/')}/layerhouse-streams/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stream_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    target = DailySales(_stream_root(spark, "daily_sales"))
+    query = start_daily_sales(stream_table(spark, source_dir, "crm_sales_details"), target)
+    query.awaitTermination()
+    return daily_sales_result(spark, target)
+
+
+def stream_sales_to_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    silver = silver_layer(spark, source_dir)
+    customers = gold_plan.build_dim_customer(
+        silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]
+    )
+    products = gold_plan.build_dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
+    root = _stream_root(spark, "sales_to_fact")
+    query = start_sales_to_fact(
+        stream_table(spark, source_dir, "crm_sales_details"),
+        products,
+        customers,
+        f"{root}/fact_sales",
+        f"{root}/checkpoint",
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{root}/fact_sales").select(*FACT_SALES_COLUMNS)
+
+
+def stream_extracts_to_bronze_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    feed = BronzeSalesFeed(_stream_root(spark, "bronze_sales"))
+    query = start_bronze_sales_feed(stream_lines(spark, source_dir), feed)
+    query.awaitTermination()
+    return bronze_sales_table(spark, feed)
