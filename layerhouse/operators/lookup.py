@@ -2,7 +2,8 @@
 
 A left join keeps every fact row: a miss gives a NULL key, several matches
 multiply the row.  The lookup side is broadcast only when its exact row count
-(known from the checkpointed dimension) is under ``broadcast_max_rows``.
+(known from the checkpointed dimension) is under ``broadcast_max_rows``; an
+unknown row count never broadcasts.
 Beyond that the join is shuffled, and keys that hold more than one partition's
 share of the fact rows are salted: their fact rows are spread over
 ``salt_buckets`` buckets and their dimension rows copied into every bucket, so
@@ -28,18 +29,25 @@ def lookup_keys(
     fact_key: str,
     lookup_key: str,
     values: Sequence[str],
-    lookup_rows: int,
+    lookup_rows: int | None,
     broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
     salt_buckets: int | None = None,
+    how: str = "left",
 ) -> DataFrame:
-    """Left-joins ``lookup[values]`` onto ``fact`` where ``fact[fact_key] == lookup[lookup_key]``."""
+    """Joins ``lookup[values]`` onto ``fact`` where ``fact[fact_key] == lookup[lookup_key]``.
+
+    ``how`` is ``"left"`` (keep unmatched fact rows with NULL values) or
+    ``"inner"`` (drop them).
+    """
+    if how not in ("left", "inner"):
+        raise ValueError(f"unsupported join type {how!r}")
     side = lookup.select(F.col(lookup_key).alias("_lookup_key"), *values).where(
         F.col("_lookup_key").isNotNull()
     )
-    if lookup_rows <= broadcast_max_rows:
-        joined = fact.join(F.broadcast(side), F.col(fact_key) == F.col("_lookup_key"), "left")
+    if lookup_rows is not None and lookup_rows <= broadcast_max_rows:
+        joined = fact.join(F.broadcast(side), F.col(fact_key) == F.col("_lookup_key"), how)
         return joined.drop("_lookup_key")
-    return _salted_left_join(fact, side, fact_key, values, salt_buckets)
+    return _salted_join(fact, side, fact_key, values, salt_buckets, how)
 
 
 def hot_keys(df: DataFrame, key: str, min_rows: int) -> list:
@@ -52,8 +60,13 @@ def hot_keys(df: DataFrame, key: str, min_rows: int) -> list:
     return [r[0] for r in counts.where(F.col("n") >= min_rows).select(key).collect()]
 
 
-def _salted_left_join(
-    fact: DataFrame, side: DataFrame, fact_key: str, values: Sequence[str], buckets: int | None
+def _salted_join(
+    fact: DataFrame,
+    side: DataFrame,
+    fact_key: str,
+    values: Sequence[str],
+    buckets: int | None,
+    how: str,
 ) -> DataFrame:
     spark = fact.sparkSession
     parts = shuffle_partitions(spark)
@@ -75,6 +88,6 @@ def _salted_left_join(
     cond = (F.col(fact_key) == F.col("_lookup_key")) & (
         salted_fact["_salt"] == salted_side["_salt"]
     )
-    joined = salted_fact.join(salted_side, cond, "left")
+    joined = salted_fact.join(salted_side, cond, how)
     keep = [salted_fact[c] for c in fact.columns] + [salted_side[v] for v in values]
     return joined.select(*keep)

@@ -2,7 +2,8 @@
 
 Validation runs once over all delivered lines and is checkpointed (one row per
 delivery).  Each bronze table then takes the records of its paths' current
-deliveries.  The per-path choice is a table of one row per file path; it is
+deliveries; a full load selects those lines in one pass and checkpoints them,
+so the six typed parses never rescan every delivered line.  The per-path choice is a table of one row per file path; it is
 broadcast into the semi-join only when its exact row count is under
 ``broadcast_max_rows``, otherwise the join is shuffled.
 """
@@ -14,10 +15,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from layerhouse.plans.warehouse import AuditEntry, StagedTable, Warehouse, now
+from layerhouse.plans.warehouse import AuditEntry, StagedTable, Warehouse, now, run_concurrently
 from layerhouse.schemas import TABLE_ORDER
 from layerhouse.session import materialize
-from layerhouse.sources.extracts import current_deliveries, records_of_current, validate_deliveries
+from layerhouse.sources.extracts import (
+    current_deliveries,
+    current_lines,
+    parse_records,
+    records_of_current,
+    target_table,
+    validate_deliveries,
+)
 
 DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
 
@@ -69,18 +77,35 @@ def load_bronze(
     number of rejected deliveries.
     """
     plan = plan_extracts(lines)
+    current = F.broadcast(plan.current) if plan.paths <= broadcast_max_rows else plan.current
+    # The current deliveries' lines, selected in one pass over all lines and shared by the six parses.
+    chosen = materialize(
+        current_lines(lines, current).withColumn("_target", target_table(F.col("file_path")))
+    )
+
+    def load(table: str):
+        def task():
+            started = now()
+            try:
+                records = parse_records(chosen.where(F.col("_target") == F.lit(table)), table)
+                st = wh.stage(records, "bronze", table)
+            except Exception as exc:
+                return None, AuditEntry("bronze", table, "failed", None, started, now(), str(exc)[:2000])
+            return st, AuditEntry("bronze", table, "published", st.rows, started, now())
+
+        return task
+
+    results = run_concurrently([load(table) for table in TABLE_ORDER])
     staged: dict[str, StagedTable] = {}
     audit: list[AuditEntry] = []
-    for table in TABLE_ORDER:
-        started = now()
-        try:
-            st = wh.stage(bronze_from_extracts(lines, table, plan, broadcast_max_rows), "bronze", table)
-            wh.publish([st])
-        except Exception as exc:
-            audit.append(AuditEntry("bronze", table, "failed", None, started, now(), str(exc)[:2000]))
-            continue
-        staged[table] = st
-        audit.append(AuditEntry("bronze", table, "published", st.rows, started, now()))
+    for table, (st, entry) in zip(TABLE_ORDER, results):
+        if st is not None:
+            try:
+                wh.publish([st])
+                staged[table] = st
+            except Exception as exc:
+                entry.status, entry.error = "failed", str(exc)[:2000]
+        audit.append(entry)
     wh.record(audit)
     report = [tuple(r) for r in plan.current.orderBy("file_path").collect()]
     return BronzeLoad(report, audit, staged)

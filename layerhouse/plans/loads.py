@@ -12,7 +12,7 @@ from layerhouse.plans.gold import GoldLayer, build_gold
 from layerhouse.plans.gold_checks import GOLD_CHECKS
 from layerhouse.plans.silver import DEFAULT_AS_OF, build_silver
 from layerhouse.plans.silver_checks import SILVER_CHECKS
-from layerhouse.plans.warehouse import AuditEntry, StagedTable, Warehouse, now
+from layerhouse.plans.warehouse import AuditEntry, StagedTable, Warehouse, now, run_concurrently
 from layerhouse.schemas import TABLE_ORDER
 from layerhouse.session import materialize
 
@@ -31,18 +31,26 @@ class LayerLoad:
 def _stage_all(
     wh: Warehouse, layer: str, tables: dict[str, DataFrame], order: list[str]
 ) -> LayerLoad:
-    staged: dict[str, StagedTable] = {}
-    audit: list[AuditEntry] = []
-    for name in order:
-        started = now()
-        try:
-            st = wh.stage(tables[name], layer, name)
-        except Exception as exc:
-            audit.append(AuditEntry(layer, name, "failed", None, started, now(), str(exc)[:2000]))
-            wh.record(audit)
-            raise
-        staged[name] = st
-        audit.append(AuditEntry(layer, name, "staged", st.rows, started, now()))
+    """Writes every table (concurrently); raises, after auditing, if any write failed."""
+
+    def stage(name: str):
+        def task():
+            started = now()
+            try:
+                st = wh.stage(tables[name], layer, name)
+            except Exception as exc:
+                return None, AuditEntry(layer, name, "failed", None, started, now(), str(exc)[:2000])
+            return st, AuditEntry(layer, name, "staged", st.rows, started, now())
+
+        return task
+
+    results = run_concurrently([stage(name) for name in order])
+    staged = {name: st for name, (st, _) in zip(order, results) if st is not None}
+    audit = [entry for _, entry in results]
+    failed = [e for e in audit if e.status == "failed"]
+    if failed:
+        wh.record(audit)
+        raise RuntimeError(f"{layer} load failed, nothing published: {failed[0].table_name}: {failed[0].error}")
     return LayerLoad(staged, audit, False)
 
 
@@ -106,19 +114,27 @@ def run_suite(wh: Warehouse, suite: str, checks: list) -> list[tuple]:
     returns the check's DataFrame.  Rules count their rows (all of them);
     counts report their single value; profiles have no verdict.
     """
-    out = []
-    for check_id, name, kind, run in checks:
-        st = wh.stage(run(), f"quality_{suite}", name)
-        if kind == "rule":
-            violations = st.rows
-        elif kind == "count":
-            stored = wh.read_staged(st)
-            violations = int(stored.agg(F.sum(stored.columns[0])).first()[0] or 0)
-        else:
-            violations = None
-        passed = None if violations is None else violations == 0
-        out.append((check_id, name, kind, violations, passed))
-    return out
+
+    def one(check_id, name, kind, run):
+        def task():
+            st = wh.stage(run(), f"quality_{suite}", name)
+            if kind == "rule":
+                violations = st.rows
+            elif kind == "count":
+                stored = wh.read_staged(st)
+                violations = int(stored.agg(F.sum(stored.columns[0])).first()[0] or 0)
+            else:
+                violations = None
+            passed = None if violations is None else violations == 0
+            return (check_id, name, kind, violations, passed)
+
+        return task
+
+    results = run_concurrently([one(*check) for check in checks])
+    for result in results:
+        if isinstance(result, Exception):
+            raise result
+    return results
 
 
 def silver_suite(wh: Warehouse, silver: dict[str, DataFrame], as_of: date = DEFAULT_AS_OF) -> list[tuple]:

@@ -103,12 +103,12 @@ def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     g = gold_layer(spark, source_dir)
-    return reports.sales_by_country(g.fact_sales, g.dim_customer)
+    return reports.sales_by_country(g.fact_sales, g.dim_customer, g.customer_rows)
 
 
 def sales_by_product_line(spark: SparkSession, source_dir: str) -> DataFrame:
     g = gold_layer(spark, source_dir)
-    return reports.sales_by_product_line(g.fact_sales, g.dim_products)
+    return reports.sales_by_product_line(g.fact_sales, g.dim_products, g.product_rows)
 
 
 def gold_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,15 +12,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from layerhouse.functions.numeric import as_money, rounded_mean
+from layerhouse.operators.lookup import lookup_keys
 
 
-def sales_by_country(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
+def with_attributes(
+    fact: DataFrame, dim: DataFrame, key: str, columns: list[str], dim_rows: int | None
+) -> DataFrame:
+    """Fact rows that match a dimension row on ``key``, with that row's ``columns``.
+
+    The dimension is broadcast when its known row count is small; otherwise
+    the join is shuffled with hot keys salted (see ``operators.lookup``).
+    """
+    return lookup_keys(fact, dim, key, key, columns, dim_rows, how="inner")
+
+
+def sales_by_country(
+    fact: DataFrame, dim_customer: DataFrame, dim_rows: int | None = None
+) -> DataFrame:
     """Orders, line items, sales and mean unit price per customer country.
 
     Fact lines without a matching customer drop out; sales are summed and the
     mean price rounded half away from zero to two decimals.
     """
-    joined = fact.join(dim_customer.select("customer_key", "country"), "customer_key")
+    joined = with_attributes(fact, dim_customer, "customer_key", ["country"], dim_rows)
     agg = joined.groupBy("country").agg(
         F.count_distinct("order_number").alias("total_orders"),
         F.count("order_number").alias("total_line_items"),
@@ -37,10 +51,12 @@ def sales_by_country(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     ).orderBy(F.col("total_sales").desc_nulls_first(), F.col("country").asc_nulls_last())
 
 
-def sales_by_product_line(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
+def sales_by_product_line(
+    fact: DataFrame, dim_products: DataFrame, dim_rows: int | None = None
+) -> DataFrame:
     """Orders, quantity and sales per (product line, category); unmatched lines drop out."""
-    joined = fact.join(
-        dim_products.select("product_key", "product_line", "category"), "product_key"
+    joined = with_attributes(
+        fact, dim_products, "product_key", ["product_line", "category"], dim_rows
     )
     agg = joined.groupBy("product_line", "category").agg(
         F.count_distinct("order_number").alias("total_orders"),

@@ -17,7 +17,8 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
@@ -146,3 +147,23 @@ class Warehouse:
 
 def now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
+
+
+def run_concurrently(tasks: Sequence[Callable[[], object]], max_workers: int = 8) -> list:
+    """Runs independent Spark actions from several threads; returns each result or its exception.
+
+    Spark schedules jobs submitted from different threads side by side, so
+    many small writes (check results, small tables) share the cluster instead
+    of queueing one after another.
+    """
+
+    def guarded(task):
+        try:
+            return task()
+        except Exception as exc:
+            return exc
+
+    if not tasks:
+        return []
+    with ThreadPoolExecutor(max_workers=max(1, min(max_workers, len(tasks)))) as pool:
+        return list(pool.map(guarded, tasks))

@@ -121,42 +121,43 @@ def line_ok(parts: Column, target: Column) -> Column:
 
 
 def classified_lines(lines: DataFrame) -> DataFrame:
-    """Data lines (after the header) with ``target_table`` and ``bad``.
+    """Every line with ``target_table``, ``is_data`` (after the header) and ``bad``.
 
-    The line is split once into a column that the per-field checks share.
+    The line is split once into a column that the per-field checks share;
+    header lines are never split or checked.
     """
-    split = lines.where(F.col("line_no") > 1).select(
+    split = lines.select(
         "*",
         target_table(F.col("file_path")).alias("target_table"),
-        fields(F.col("line")).alias("_fields"),
+        (F.col("line_no") > 1).alias("is_data"),
+        F.when(F.col("line_no") > 1, fields(F.col("line"))).alias("_fields"),
     )
-    return split.withColumn("bad", ~line_ok(F.col("_fields"), F.col("target_table"))).drop("_fields")
+    bad = F.when(F.col("is_data"), ~line_ok(F.col("_fields"), F.col("target_table"))).otherwise(
+        F.lit(False)
+    )
+    return split.withColumn("bad", bad).drop("_fields")
 
 
 def validate_deliveries(lines: DataFrame) -> DataFrame:
     """One row per delivery: data and bad line counts, first bad line and whether it is valid.
 
-    Header-only deliveries are valid with 0 data lines.  The aggregation is
-    partial before the shuffle, so a very large delivery costs one row per
-    input partition.
+    One aggregation over all lines, partial before the shuffle, so a very
+    large delivery costs one row per input partition.  Header-only
+    deliveries are valid with 0 data lines.
     """
-    deliveries = lines.select(
-        "file_path", "delivered_at", target_table(F.col("file_path")).alias("target_table")
-    ).distinct()
     stats = classified_lines(lines).groupBy("file_path", "delivered_at").agg(
-        F.count(F.lit(1)).alias("data_lines"),
+        F.count_if(F.col("is_data")).alias("data_lines"),
         F.count_if(F.col("bad")).alias("bad_lines"),
         F.min(F.when(F.col("bad"), F.col("line_no"))).alias("first_bad_line"),
     )
-    joined = deliveries.join(stats, ["file_path", "delivered_at"], "left")
-    return joined.select(
+    return stats.select(
         "file_path",
         "delivered_at",
-        "target_table",
-        F.coalesce("data_lines", F.lit(0)).cast("bigint").alias("data_lines"),
-        F.coalesce("bad_lines", F.lit(0)).cast("bigint").alias("bad_lines"),
+        target_table(F.col("file_path")).alias("target_table"),
+        F.col("data_lines").cast("bigint").alias("data_lines"),
+        F.col("bad_lines").cast("bigint").alias("bad_lines"),
         F.col("first_bad_line").cast("int").alias("first_bad_line"),
-        (F.coalesce("bad_lines", F.lit(0)) == 0).alias("valid"),
+        (F.col("bad_lines") == 0).alias("valid"),
     )
 
 
@@ -200,16 +201,21 @@ def parse_records(lines: DataFrame, table: str, keep_source: bool = False) -> Da
     return split.select(*cols, *source)
 
 
-def records_of_current(
-    lines: DataFrame, current: DataFrame, table: str, keep_source: bool = False
-) -> DataFrame:
-    """The records of ``table`` from each path's current delivery.
+def current_lines(lines: DataFrame, current: DataFrame, table: str | None = None) -> DataFrame:
+    """Data lines of each path's current delivery (of one target ``table``, or of all).
 
     ``current`` has one row per file path (see :func:`current_deliveries`);
     it is broadcast as a semi-join filter when the caller marks it so.
     """
-    chosen = current.where(
-        (F.col("target_table") == F.lit(table)) & F.col("loaded_delivered_at").isNotNull()
-    ).select("file_path", F.col("loaded_delivered_at").alias("delivered_at"))
-    data = lines.where(F.col("line_no") > 1).join(chosen, ["file_path", "delivered_at"], "left_semi")
-    return parse_records(data, table, keep_source)
+    chosen = current.where(F.col("loaded_delivered_at").isNotNull())
+    if table is not None:
+        chosen = chosen.where(F.col("target_table") == F.lit(table))
+    chosen = chosen.select("file_path", F.col("loaded_delivered_at").alias("delivered_at"))
+    return lines.where(F.col("line_no") > 1).join(chosen, ["file_path", "delivered_at"], "left_semi")
+
+
+def records_of_current(
+    lines: DataFrame, current: DataFrame, table: str, keep_source: bool = False
+) -> DataFrame:
+    """The typed records of ``table`` from each path's current delivery."""
+    return parse_records(current_lines(lines, current, table), table, keep_source)
