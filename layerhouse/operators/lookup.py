@@ -4,8 +4,9 @@ A left join keeps every fact row: a miss gives a NULL key, several matches
 multiply the row.  The lookup side is broadcast only when its exact row count
 (known from the checkpointed dimension) is under ``broadcast_max_rows``; an
 unknown row count never broadcasts.
-Beyond that the join is shuffled, and keys that hold more than one partition's
-share of the fact rows are salted: their fact rows are spread over
+Beyond that the join is shuffled, and keys that may hold more than one
+partition's share of the fact rows (found with a frequent-items sketch) are
+salted: their fact rows are spread over
 ``salt_buckets`` buckets and their dimension rows copied into every bucket, so
 no reducer receives a whole hot key.  Fact rows with a NULL key never match
 and are spread the same way.
@@ -50,14 +51,17 @@ def lookup_keys(
     return _salted_join(fact, side, fact_key, values, salt_buckets, how)
 
 
-def hot_keys(df: DataFrame, key: str, min_rows: int) -> list:
-    """Values of ``key`` held by at least ``min_rows`` rows.
+def hot_keys(df: DataFrame, key: str, min_share: float) -> list:
+    """A superset of the values of ``key`` held by more than ``min_share`` of the rows.
 
-    Partial aggregation runs before the shuffle; at most ``rows / min_rows``
-    values can qualify, which bounds what is collected.
+    One pass of Spark's frequent-items sketch, which keeps at most
+    ``1 / min_share`` counters per partition; the result holds at most that
+    many values, which bounds what reaches the driver.  A value listed by
+    mistake is only salted needlessly.
     """
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    return [r[0] for r in counts.where(F.col("n") >= min_rows).select(key).collect()]
+    sketch = df.where(F.col(key).isNotNull()).stat.freqItems([key], min_share)
+    found = sketch.first()
+    return [v for v in (found[0] if found else []) if v is not None]
 
 
 def _salted_join(
@@ -71,8 +75,7 @@ def _salted_join(
     spark = fact.sparkSession
     parts = shuffle_partitions(spark)
     buckets = buckets or parts
-    total = fact.count()
-    hot = hot_keys(fact, fact_key, max(1, total // parts))
+    hot = hot_keys(fact, fact_key, max(1e-4, 1.0 / parts))
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(buckets))
     is_hot = F.col(fact_key).isin(hot) if hot else F.lit(False)
     salted_fact = fact.withColumn(

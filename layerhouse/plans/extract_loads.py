@@ -115,3 +115,39 @@ LOAD_REPORT_SCHEMA = (
     "file_path string, target_table string, loaded_delivered_at timestamp, "
     "rows_loaded bigint, rejected_deliveries bigint"
 )
+
+
+def load_bronze_files(wh: Warehouse, spark, sources: dict[str, str]) -> list[AuditEntry]:
+    """Refreshes bronze tables from landing CSV files, ``sources`` mapping table -> path.
+
+    A table whose files hold any bad row is not replaced (its published rows
+    stay) and the others still load.  Returns the audit entries, which are
+    also appended to the load log.
+    """
+    from layerhouse.sources.csv_files import read_extract, rejected_files
+
+    def load(table: str, path: str):
+        def task():
+            started = now()
+            try:
+                extract = materialize(read_extract(spark, path, table))
+                bad = rejected_files(extract).collect()
+                if bad:
+                    files = ", ".join(r["_source_file"] for r in bad[:5])
+                    raise ValueError(f"bad rows in {len(bad)} file(s): {files}")
+                st = wh.stage(extract.drop("_source_file", "_bad"), "bronze", table)
+            except Exception as exc:
+                return None, AuditEntry("bronze", table, "failed", None, started, now(), str(exc)[:2000])
+            return st, AuditEntry("bronze", table, "published", st.rows, started, now())
+
+        return task
+
+    names = [t for t in TABLE_ORDER if t in sources]
+    results = run_concurrently([load(t, sources[t]) for t in names])
+    audit = []
+    for st, entry in results:
+        if st is not None:
+            wh.publish([st])
+        audit.append(entry)
+    wh.record(audit)
+    return audit

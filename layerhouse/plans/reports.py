@@ -90,6 +90,15 @@ def preview(df: DataFrame, n: int = 10) -> DataFrame:
     return df.limit(n)
 
 
+def preview_gold(dim_customer: DataFrame, dim_products: DataFrame, fact: DataFrame, n: int = 10):
+    """Any ``n`` rows of each gold relation, by name."""
+    return {
+        "dim_customer": preview(dim_customer, n),
+        "dim_products": preview(dim_products, n),
+        "fact_sales": preview(fact, n),
+    }
+
+
 def _per_key_sales(fact: DataFrame, key: str) -> DataFrame:
     return fact.where(F.col(key).isNotNull()).groupBy(key).agg(
         F.count_distinct("order_number").alias("orders"),

@@ -116,6 +116,12 @@ class Warehouse:
         """The published version of ``layer.table``."""
         return self.spark.table(f"{layer}.{table}")
 
+    def append(self, df: DataFrame, layer: str, table: str) -> None:
+        """Appends ``df`` to the published ``layer.table``, matching columns by name."""
+        name = f"{layer}.{table}"
+        columns = self.spark.table(name).columns
+        df.select(*columns).write.insertInto(name)
+
     def read_staged(self, st: StagedTable) -> DataFrame:
         """The rows of a staged version, with its schema."""
         return self.spark.read.schema(st.schema).parquet(st.path)
