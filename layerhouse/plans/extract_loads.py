@@ -61,7 +61,9 @@ def bronze_from_extracts(
 
 @dataclass
 class BronzeLoad:
-    report: list[tuple]
+    """Per-path report (one row per file path, checkpointed), audit entries and staged tables."""
+
+    report: DataFrame
     audit: list[AuditEntry]
     staged: dict[str, StagedTable]
 
@@ -107,14 +109,8 @@ def load_bronze(
                 entry.status, entry.error = "failed", str(exc)[:2000]
         audit.append(entry)
     wh.record(audit)
-    report = [tuple(r) for r in plan.current.orderBy("file_path").collect()]
-    return BronzeLoad(report, audit, staged)
-
+    return BronzeLoad(plan.current, audit, staged)
 
-LOAD_REPORT_SCHEMA = (
-    "file_path string, target_table string, loaded_delivered_at timestamp, "
-    "rows_loaded bigint, rejected_deliveries bigint"
-)
 
 
 def load_bronze_files(wh: Warehouse, spark, sources: dict[str, str]) -> list[AuditEntry]:

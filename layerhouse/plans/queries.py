@@ -388,8 +388,7 @@ def bronze_categories_from_extracts(spark: SparkSession, source_dir: str) -> Dat
 
 
 def load_bronze_from_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
-    result = extract_loads.load_bronze(Warehouse(spark), _lines(spark, source_dir))
-    return spark.createDataFrame(result.report, extract_loads.LOAD_REPORT_SCHEMA)
+    return extract_loads.load_bronze(Warehouse(spark), _lines(spark, source_dir)).report
 
 
 # Layer loads and suites.

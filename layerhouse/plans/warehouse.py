@@ -8,8 +8,7 @@ is published only after every one of them was written.  Several switches are
 not one atomic commit: a reader running between two switches can see versions
 from two loads.
 
-Rows written are counted with an ``Observation`` on the write itself, so no
-second pass is needed.  Every load appends its per-table outcome (rows,
+Rows written are counted from the written files' footers.  Every load appends its per-table outcome (rows,
 start, end, elapsed seconds, status, error) to ``<root>/_audit/load_log``.
 """
 
@@ -22,8 +21,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from layerhouse.session import warehouse_root
@@ -91,12 +89,15 @@ class Warehouse:
         return f"{self.root}/{layer}/{table}/run={self.run_id}"
 
     def stage(self, df: DataFrame, layer: str, table: str) -> StagedTable:
-        """Writes ``df`` as a new version of ``layer.table`` and counts the rows written."""
-        obs = Observation(f"{layer}_{table}_{uuid.uuid4().hex[:6]}")
+        """Writes ``df`` as a new version of ``layer.table`` and counts the rows written.
+
+        The count comes from the written files' Parquet footers, so it is exact
+        even when tasks were retried after a lost executor.
+        """
         started = time.monotonic()
         path = self.path(layer, table)
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-        rows = int(obs.get.get("rows", 0))
+        df.write.mode("errorifexists").parquet(path)
+        rows = self.spark.read.schema(df.schema).parquet(path).count()
         return StagedTable(layer, table, path, df.schema, rows, time.monotonic() - started)
 
     def publish(self, staged: Iterable[StagedTable]) -> None:

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from layerhouse.schemas import BRONZE_COLUMNS
+from layerhouse.session import materialize
 from layerhouse.sources.extracts import (
     bad_lines,
     current_deliveries,
@@ -50,6 +51,8 @@ class BronzeSalesFeed:
 
     root: str
     table: str = "crm_sales_details"
+    # Touched paths of a micro-batch are broadcast into the semi-join below this count.
+    broadcast_max_paths: int = 1_000_000
 
     def folder(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -67,11 +70,13 @@ def _apply_batch(feed: BronzeSalesFeed):
         spark = batch.sparkSession
         mine = batch.where(target_table(F.col("file_path")) == F.lit(feed.table))
         mine.write.mode("overwrite").parquet(f"{feed.folder('lines')}/batch_id={batch_id}")
-        touched = mine.select("file_path").distinct()
+        touched = materialize(mine.select("file_path").distinct())
+        if touched.count() <= feed.broadcast_max_paths:
+            touched = F.broadcast(touched)
         stored = spark.read.schema(LINE_SCHEMA).parquet(feed.folder("lines")).select(
             "file_path", "delivered_at", "line_no", "line"
         )
-        lines = stored.join(F.broadcast(touched), "file_path", "left_semi")
+        lines = stored.join(touched, "file_path", "left_semi")
         current = current_deliveries(validate_deliveries(lines)).select(
             "file_path", "loaded_delivered_at"
         )
