@@ -38,7 +38,7 @@ from layerhouse.sources.extracts import (
 LINE_SCHEMA = T.StructType(
     [
         T.StructField("file_path", T.StringType()),
-        T.StructField("delivered_at", T.TimestampType()),
+        T.StructField("delivered_at", T.TimestampNTZType()),
         T.StructField("line_no", T.IntegerType()),
         T.StructField("line", T.StringType()),
     ]
