@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from layerhouse.functions import prefer_source
 from layerhouse.operators import KeyedFrame, add_surrogate_key, current_rows, lookup_keys
 from layerhouse.operators.lookup import DEFAULT_BROADCAST_MAX_ROWS
+from layerhouse.plans.warehouse import run_concurrently
 from layerhouse.schemas import FACT_SALES_COLUMNS
 
 
@@ -120,10 +121,17 @@ def build_fact_sales(
 
 
 def build_gold(silver: dict[str, DataFrame]) -> GoldLayer:
-    """Both dimensions (checkpointed, keyed) and the lazily evaluated fact."""
-    customers = build_dim_customer(
-        silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]
+    """Both dimensions (checkpointed, keyed; built side by side) and the lazily evaluated fact."""
+    customers, products = run_concurrently(
+        [
+            lambda: build_dim_customer(
+                silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]
+            ),
+            lambda: build_dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"]),
+        ]
     )
-    products = build_dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
+    for built in (customers, products):
+        if isinstance(built, Exception):
+            raise built
     fact = build_fact_sales(silver["crm_sales_details"], products, customers)
     return GoldLayer(customers.df, products.df, fact, customers.rows, products.rows)

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerhouse.schemas import BRONZE_COLUMNS, TABLE_ORDER
+from layerhouse.schemas import BRONZE_COLUMNS, TABLE_ORDER, bronze_schema
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -18,9 +18,15 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 def read_bronze(
     spark: SparkSession, source_dir: str, tables: Iterable[str] = TABLE_ORDER
 ) -> dict[str, DataFrame]:
-    """The bronze tables from ``source_dir``, cast to the bronze column types and order."""
+    """The bronze tables from ``source_dir``, read with the declared bronze schemas.
+
+    Declaring the schema spares a footer read per file for schema inference
+    and fixes the column order; the casts are no-ops for files written with
+    the bronze types.
+    """
     out = {}
     for name in tables:
-        df = read_table(spark, source_dir, name)
+        path = f"{source_dir.rstrip('/')}/{name}.parquet"
+        df = spark.read.schema(bronze_schema(name)).parquet(path)
         out[name] = df.select(*[F.col(c).cast(t).alias(c) for c, t in BRONZE_COLUMNS[name]])
     return out
