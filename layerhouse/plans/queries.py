@@ -147,10 +147,6 @@ def approx_fact_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 # Silver quality checks.
 
 
-def _silver(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    return silver_layer(spark, source_dir)[name]
-
-
 def qs_customer_key(spark: SparkSession, source_dir: str) -> DataFrame:
     return qs.customer_key(silver_customers(spark, source_dir))
 
