@@ -63,26 +63,32 @@ def gold_layer(spark: SparkSession, source_dir: str) -> GoldLayer:
 
 
 def silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest record per customer id with trimmed names and decoded marital status and gender."""
     return clean_customers(_bronze(spark, source_dir, "crm_cust_info"))
 
 
 def silver_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product versions with category id and number split out, default costs, decoded lines and validity ends."""
     return clean_products(_bronze(spark, source_dir, "crm_prd_info"))
 
 
 def silver_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales lines with amounts and unit prices repaired from quantity and price; every line kept."""
     return repair_sales(_bronze(spark, source_dir, "crm_sales_details"))
 
 
 def silver_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ERP demographics with the id prefix removed, future birth dates nulled and genders merged."""
     return clean_demographics(_bronze(spark, source_dir, "erp_cust_az12"), DEFAULT_AS_OF)
 
 
 def silver_locations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ERP locations with dashes removed from ids and country codes mapped to names."""
     return clean_locations(_bronze(spark, source_dir, "erp_loc_a101"))
 
 
 def silver_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ERP product categories, unchanged."""
     return copy_categories(_bronze(spark, source_dir, "erp_px_cat_g1v2"))
 
 
@@ -90,50 +96,61 @@ def silver_categories(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer dimension: CRM customers with ERP demographics and location, dense keys by id."""
     return gold_layer(spark, source_dir).dim_customer
 
 
 def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product dimension: current versions with category details, dense keys by start date and number."""
     return gold_layer(spark, source_dir).dim_products
 
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales fact: repaired lines with product and customer surrogate keys."""
     return gold_layer(spark, source_dir).fact_sales
 
 
 def sales_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, lines, sales and mean price per customer country."""
     g = gold_layer(spark, source_dir)
     return reports.sales_by_country(g.fact_sales, g.dim_customer, g.customer_rows)
 
 
 def sales_by_product_line(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, quantity and sales per product line and category."""
     g = gold_layer(spark, source_dir)
     return reports.sales_by_product_line(g.fact_sales, g.dim_products, g.product_rows)
 
 
 def gold_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts of the three gold relations."""
     g = gold_layer(spark, source_dir)
     return reports.gold_row_counts(g.dim_customer, g.dim_products, g.fact_sales)
 
 
 def gold_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten fact rows for a quick look."""
     return reports.preview(gold_layer(spark, source_dir).fact_sales, 10)
 
 
 def report_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer: orders, lines, quantity, sales and first and last order date."""
     g = gold_layer(spark, source_dir)
     return reports.report_customers(g.fact_sales, g.dim_customer)
 
 
 def report_sales_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, lines, quantity, sales and customers per calendar month."""
     return reports.report_sales_monthly(gold_layer(spark, source_dir).fact_sales)
 
 
 def sales_trend_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales with running total and change from the previous month."""
     return reports.sales_trend_monthly(gold_layer(spark, source_dir).fact_sales)
 
 
 def product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, quantity and sales per product, ranked within its category."""
     g = gold_layer(spark, source_dir)
     return reports.product_performance(g.fact_sales, g.dim_products)
 
@@ -141,6 +158,7 @@ def product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_fact_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact profile with sketch-based distinct counts, for speed at scale."""
     return qg.fact_profile(gold_layer(spark, source_dir).fact_sales, approximate=True)
 
 
@@ -148,82 +166,102 @@ def approx_fact_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def qs_customer_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rule: NULL or repeated customer ids in silver customers."""
     return qs.customer_key(silver_customers(spark, source_dir))
 
 
 def qs_customer_spaces(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rule: silver customer numbers with leading or trailing spaces."""
     return qs.customer_spaces(silver_customers(spark, source_dir))
 
 
 def qs_marital_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profile: silver marital status values."""
     return qs.marital_values(silver_customers(spark, source_dir))
 
 
 def qs_product_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rule: NULL or repeated product version ids."""
     return qs.product_key(silver_products(spark, source_dir))
 
 
 def qs_product_spaces(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rule: product names with leading or trailing spaces."""
     return qs.product_spaces(silver_products(spark, source_dir))
 
 
 def qs_product_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rule: product versions with a negative or missing cost."""
     return qs.product_cost(silver_products(spark, source_dir))
 
 
 def qs_product_line_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profile: silver product line values."""
     return qs.product_line_values(silver_products(spark, source_dir))
 
 
 def qs_product_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rule: product versions whose derived end precedes their start."""
     return qs.product_dates(silver_products(spark, source_dir))
 
 
 def qs_sales_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rule: silver sales lines ordered after shipping or due date."""
     return qs.sales_dates(silver_sales(spark, source_dir))
 
 
 def qs_sales_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rule: silver sales lines whose amount is not quantity times price, or with missing or non-positive values."""
     return qs.sales_consistency(silver_sales(spark, source_dir))
 
 
 def qs_sales_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profile: missing and non-positive sales values and the amount range and mean."""
     return qs.sales_profile(silver_sales(spark, source_dir))
 
 
 def qs_birthdate_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rule: implausible birth dates, with birth year and age."""
     return qs.birthdate_range(silver_demographics(spark, source_dir), DEFAULT_AS_OF)
 
 
 def qs_gender_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profile: silver gender values."""
     return qs.gender_values(silver_demographics(spark, source_dir))
 
 
 def qs_birthdate_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profile: count, range and mean age of known birth dates."""
     return qs.birthdate_profile(silver_demographics(spark, source_dir), DEFAULT_AS_OF)
 
 
 def qs_country_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profile: silver country values."""
     return qs.country_values(silver_locations(spark, source_dir))
 
 
 def qs_country_missing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profile: locations with unknown or missing country."""
     return qs.country_missing(silver_locations(spark, source_dir))
 
 
 def qs_category_spaces(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rule: categories with leading or trailing spaces."""
     return qs.category_spaces(silver_categories(spark, source_dir))
 
 
 def qs_maintenance_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profile: maintenance flag values."""
     return qs.maintenance_values(silver_categories(spark, source_dir))
 
 
 def qs_category_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profile: distinct categories, subcategories and maintenance values."""
     return qs.category_profile(silver_categories(spark, source_dir))
 
 
 def qs_layer_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profile: rows and distinct primary keys of the six silver tables."""
     return qs.layer_summary(silver_layer(spark, source_dir))
 
 
@@ -239,98 +277,122 @@ def _products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def qg_customer_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rule: repeated customer surrogate keys."""
     return qg.customer_key(_customers(spark, source_dir))
 
 
 def qg_customer_id_top(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profile: the ten most frequent customer ids (fan-out from ERP matches)."""
     return qg.customer_id_top(_customers(spark, source_dir))
 
 
 def qg_customer_required(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rule: customers missing first name, last name or number."""
     return qg.customer_required(_customers(spark, source_dir))
 
 
 def qg_gender_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profile: customers per gender."""
     return qg.gender_values(_customers(spark, source_dir))
 
 
 def qg_marital_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profile: customers per marital status."""
     return qg.marital_values(_customers(spark, source_dir))
 
 
 def qg_country_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profile: customers per country, largest first."""
     return qg.country_values(_customers(spark, source_dir))
 
 
 def qg_customer_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profile: rows, distinct ids and keys, missing birthdays and countries."""
     return qg.customer_profile(_customers(spark, source_dir))
 
 
 def qg_product_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rule: repeated product surrogate keys."""
     return qg.product_key(_products(spark, source_dir))
 
 
 def qg_product_id_top(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profile: the ten most frequent product ids."""
     return qg.product_id_top(_products(spark, source_dir))
 
 
 def qg_product_required(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rule: products missing name, category or number."""
     return qg.product_required(_products(spark, source_dir))
 
 
 def qg_product_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rule: products with a negative or missing cost."""
     return qg.product_cost(_products(spark, source_dir))
 
 
 def qg_product_line_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profile: products per product line."""
     return qg.product_line_values(_products(spark, source_dir))
 
 
 def qg_category_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profile: products per category and subcategory."""
     return qg.category_values(_products(spark, source_dir))
 
 
 def qg_product_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profile: rows, distinct ids and keys, cost range and mean, missing categories."""
     return qg.product_profile(_products(spark, source_dir))
 
 
 def qg_product_number_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rule: product numbers held by several products, which multiply sales lines."""
     return qg.product_number_unique(_products(spark, source_dir))
 
 
 def qg_orphan_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count: fact lines whose product key matches no product."""
     return qg.orphan_products(gold_layer(spark, source_dir))
 
 
 def qg_orphan_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count: fact lines whose customer key matches no customer."""
     return qg.orphan_customers(gold_layer(spark, source_dir))
 
 
 def qg_orphan_detail(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rule: fact lines missing either dimension, marked by side."""
     return qg.orphan_detail(gold_layer(spark, source_dir))
 
 
 def qg_sales_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rule: fact lines with a missing or non-positive amount, quantity or price."""
     return qg.sales_amounts(fact_sales(spark, source_dir))
 
 
 def qg_sales_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rule: fact lines with order, shipping and due dates out of sequence."""
     return qg.sales_dates(fact_sales(spark, source_dir))
 
 
 def qg_sales_required(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count: fact lines missing a required field."""
     return qg.sales_required(fact_sales(spark, source_dir))
 
 
 def qg_sales_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rule: fact lines whose amount is more than a cent from quantity times price."""
     return qg.sales_consistency(fact_sales(spark, source_dir))
 
 
 def qg_fact_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profile: lines, distinct orders, products and customers, amounts and order dates."""
     return qg.fact_profile(fact_sales(spark, source_dir))
 
 
 def qg_layer_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profile: rows per gold relation and orphaned fact lines."""
     return qg.layer_summary(gold_layer(spark, source_dir))
 
 
@@ -344,6 +406,7 @@ def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def extract_delivery_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per delivered extract file: data and bad line counts and whether it can be loaded."""
     return validate_deliveries(_lines(spark, source_dir))
 
 
@@ -360,30 +423,37 @@ def _bronze_from_extracts(spark: SparkSession, source_dir: str, table: str) -> D
 
 
 def bronze_customers_from_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """CRM customers from the latest valid delivery of each customer extract file."""
     return _bronze_from_extracts(spark, source_dir, "crm_cust_info")
 
 
 def bronze_products_from_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """CRM product versions from the latest valid delivery of each product extract file."""
     return _bronze_from_extracts(spark, source_dir, "crm_prd_info")
 
 
 def bronze_sales_from_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """CRM sales lines from the latest valid delivery of each sales extract file."""
     return _bronze_from_extracts(spark, source_dir, "crm_sales_details")
 
 
 def bronze_demographics_from_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ERP demographics from the latest valid delivery of each demographics extract file."""
     return _bronze_from_extracts(spark, source_dir, "erp_cust_az12")
 
 
 def bronze_locations_from_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ERP locations from the latest valid delivery of each location extract file."""
     return _bronze_from_extracts(spark, source_dir, "erp_loc_a101")
 
 
 def bronze_categories_from_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ERP categories from the latest valid delivery of each category extract file."""
     return _bronze_from_extracts(spark, source_dir, "erp_px_cat_g1v2")
 
 
 def load_bronze_from_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refreshes the six bronze tables from the extracts; reports the delivery loaded per file."""
     return extract_loads.load_bronze(Warehouse(spark), _lines(spark, source_dir)).report
 
 
@@ -391,22 +461,26 @@ def load_bronze_from_extracts(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes and publishes the six silver tables as one unit; reports rows written per table."""
     load = loads.load_silver(Warehouse(spark), read_bronze(spark, source_dir), DEFAULT_AS_OF)
     return spark.createDataFrame(loads.row_counts(load), "table_name string, rows_written bigint")
 
 
 def build_gold(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes and publishes the star schema together; reports its row counts."""
     wh = Warehouse(spark)
     _, gold = loads.load_gold(wh, silver_layer(spark, source_dir))
     return reports.gold_row_counts(gold.dim_customer, gold.dim_products, gold.fact_sales)
 
 
 def silver_quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs the twenty silver checks, stores their rows and reports pass or fail."""
     rows = loads.silver_suite(Warehouse(spark), silver_layer(spark, source_dir), DEFAULT_AS_OF)
     return spark.createDataFrame(rows, loads.SUITE_SCHEMA)
 
 
 def gold_quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs the twenty-three gold checks, stores their rows and reports pass or fail."""
     rows = loads.gold_suite(Warehouse(spark), gold_layer(spark, source_dir))
     return spark.createDataFrame(rows, loads.SUITE_SCHEMA)
 
@@ -425,6 +499,7 @@ def warehouse_refresh_from_extracts(spark: SparkSession, source_dir: str) -> Dat
 
 
 def approx_heavy_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer ids holding at least one percent of all sales lines."""
     sales = _bronze(spark, source_dir, "crm_sales_details").select("sls_cust_id")
     return heavy_hitters(sales, "sls_cust_id", 0.01, "line_count")
 
@@ -438,6 +513,7 @@ def _stream_root(spark: SparkSession, name: str) -> str:
 
 
 def stream_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily sales totals kept by a stream over the sales lines."""
     target = DailySales(_stream_root(spark, "daily_sales"))
     query = start_daily_sales(stream_table(spark, source_dir, "crm_sales_details"), target)
     query.awaitTermination()
@@ -445,6 +521,7 @@ def stream_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_sales_to_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows appended by a stream that keys arriving sales lines against the dimensions."""
     silver = silver_layer(spark, source_dir)
     customers = gold_plan.build_dim_customer(
         silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]
@@ -463,6 +540,7 @@ def stream_sales_to_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_extracts_to_bronze_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The bronze sales table kept by a stream over delivered extract lines."""
     feed = BronzeSalesFeed(_stream_root(spark, "bronze_sales"))
     query = start_bronze_sales_feed(stream_lines(spark, source_dir), feed)
     query.awaitTermination()
