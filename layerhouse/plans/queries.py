@@ -545,3 +545,19 @@ def stream_extracts_to_bronze_sales(spark: SparkSession, source_dir: str) -> Dat
     query = start_bronze_sales_feed(stream_lines(spark, source_dir), feed)
     query.awaitTermination()
     return bronze_sales_table(spark, feed)
+
+
+def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs the warehouse refresh from the extracts and returns that run's load audit.
+
+    One row per layer and table: status, rows written, start, end and elapsed
+    seconds (and the error of a failed table).
+    """
+    wh = Warehouse(spark)
+    bronze = extract_loads.load_bronze(wh, _lines(spark, source_dir))
+    bronze_tables = {name: wh.read_staged(st) for name, st in bronze.staged.items()}
+    if len(bronze_tables) == len(TABLE_ORDER):
+        loads.load_silver(wh, bronze_tables, DEFAULT_AS_OF)
+        loads.load_gold(wh, loads.silver_tables(wh))
+    log = wh.load_log()
+    return log.where(log["run_id"] == wh.run_id)

@@ -11,6 +11,7 @@ from layerhouse.plans.warehouse import Warehouse
 from layerhouse.sources.csv_files import read_extract, rejected_files
 from tests.brute_csv import parse_line
 
+# Made-up landing file lines for the test, some deliberately malformed.
 HEADER = "prd_id,prd_key,prd_nm,prd_cost,prd_line,prd_start_dt,prd_end_dt"
 GOOD = [
     " 7 ,AB-CD-X,name, -3 ,R ,20200102,",
