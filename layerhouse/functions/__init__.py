@@ -6,7 +6,7 @@ from layerhouse.functions.cleanse import (
     int_div,
     merge_synonyms,
     normalize_open_domain,
-    null_after,
+    null_future_dates,
     prefer_source,
     remove_separator,
     repair_amount,
@@ -23,7 +23,7 @@ __all__ = [
     "int_div",
     "merge_synonyms",
     "normalize_open_domain",
-    "null_after",
+    "null_future_dates",
     "prefer_source",
     "remove_separator",
     "repair_amount",

@@ -106,7 +106,7 @@ def strip_prefix(c: ColumnOrName, prefix: str) -> Column:
     return F.when(x.startswith(prefix), F.substring(x, len(prefix) + 1, 2147483647)).otherwise(x)
 
 
-def null_after(c: ColumnOrName, as_of: date | str) -> Column:
+def null_future_dates(c: ColumnOrName, as_of: date | str) -> Column:
     """Dates after ``as_of`` become NULL; old dates are kept."""
     x = _col(c)
     return F.when(x > F.lit(as_of).cast("date"), F.lit(None)).otherwise(x)

@@ -1,6 +1,7 @@
 """Reusable DataFrame operators of the warehouse."""
 
 from layerhouse.operators.dedup import keep_latest
+from layerhouse.operators.frames import derive_validity, split_composite_key, trim_columns
 from layerhouse.operators.history import current_rows, derive_validity_end
 from layerhouse.operators.keys import KeyedFrame, add_surrogate_key
 from layerhouse.operators.lookup import lookup_keys
@@ -9,7 +10,10 @@ __all__ = [
     "KeyedFrame",
     "add_surrogate_key",
     "current_rows",
+    "derive_validity",
     "derive_validity_end",
     "keep_latest",
     "lookup_keys",
+    "split_composite_key",
+    "trim_columns",
 ]

@@ -79,7 +79,7 @@ def silver_tables(wh: Warehouse) -> dict[str, DataFrame]:
     return {name: wh.table("silver", name) for name in TABLE_ORDER}
 
 
-def load_gold(wh: Warehouse, silver: dict[str, DataFrame]) -> tuple[LayerLoad, GoldLayer]:
+def publish_gold(wh: Warehouse, silver: dict[str, DataFrame]) -> tuple[LayerLoad, GoldLayer]:
     """Builds the star schema, writes all three relations and publishes them together.
 
     The fact is written from the same checkpointed dimensions whose keys it

@@ -469,7 +469,7 @@ def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
 def build_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     """Writes and publishes the star schema together; reports its row counts."""
     wh = Warehouse(spark)
-    _, gold = loads.load_gold(wh, silver_layer(spark, source_dir))
+    _, gold = loads.publish_gold(wh, silver_layer(spark, source_dir))
     return reports.gold_row_counts(gold.dim_customer, gold.dim_products, gold.fact_sales)
 
 
@@ -494,7 +494,7 @@ def warehouse_refresh_from_extracts(spark: SparkSession, source_dir: str) -> Dat
     if missing:
         raise RuntimeError(f"bronze tables failed to load: {missing}")
     loads.load_silver(wh, bronze_tables, DEFAULT_AS_OF)
-    _, gold = loads.load_gold(wh, loads.silver_tables(wh))
+    _, gold = loads.publish_gold(wh, loads.silver_tables(wh))
     return qg.layer_summary(gold)
 
 
@@ -558,6 +558,6 @@ def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     bronze_tables = {name: wh.read_staged(st) for name, st in bronze.staged.items()}
     if len(bronze_tables) == len(TABLE_ORDER):
         loads.load_silver(wh, bronze_tables, DEFAULT_AS_OF)
-        loads.load_gold(wh, loads.silver_tables(wh))
+        loads.publish_gold(wh, loads.silver_tables(wh))
     log = wh.load_log()
     return log.where(log["run_id"] == wh.run_id)

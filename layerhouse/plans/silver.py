@@ -17,7 +17,7 @@ from layerhouse.functions import (
     fill_default,
     merge_synonyms,
     normalize_open_domain,
-    null_after,
+    null_future_dates,
     remove_separator,
     repair_amount,
     repair_unit_price,
@@ -95,7 +95,7 @@ def clean_demographics(erp_cust_az12: DataFrame, as_of: date = DEFAULT_AS_OF) ->
     """Strips the ERP id prefix, nulls birth dates after ``as_of`` and merges gender spellings."""
     return erp_cust_az12.select(
         strip_prefix("cid", ERP_ID_PREFIX).alias("cid"),
-        null_after("bdate", as_of).alias("bdate"),
+        null_future_dates("bdate", as_of).alias("bdate"),
         merge_synonyms("gen", GENDER_SPELLINGS).alias("gen"),
     )
 

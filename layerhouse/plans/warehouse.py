@@ -117,6 +117,15 @@ class Warehouse:
         """The published version of ``layer.table``."""
         return self.spark.table(f"{layer}.{table}")
 
+    def full_refresh(self, df: DataFrame, layer: str, table: str) -> StagedTable:
+        """Replaces ``layer.table`` with ``df``: a new version is written, then published.
+
+        If the write fails, the published version stays as it was.
+        """
+        st = self.stage(df, layer, table)
+        self.publish([st])
+        return st
+
     def append(self, df: DataFrame, layer: str, table: str) -> None:
         """Appends ``df`` to the published ``layer.table``, matching columns by name."""
         name = f"{layer}.{table}"

@@ -30,3 +30,8 @@ def read_bronze(
         df = spark.read.schema(bronze_schema(name)).parquet(path)
         out[name] = df.select(*[F.col(c).cast(t).alias(c) for c, t in BRONZE_COLUMNS[name]])
     return out
+
+
+def scan_table(spark: SparkSession, name: str) -> DataFrame:
+    """A catalog table or view by name, e.g. ``gold.fact_sales``."""
+    return spark.table(name)

@@ -75,3 +75,24 @@ def test_rounded_mean_half_away_from_zero(spark):
         got = spark.range(1).select(rounded_mean(F.lit(t), F.lit(c), places).alias("m")).first().m
         assert str(got) == want, (t, c, places)
     assert spark.range(1).select(rounded_mean(F.lit(1), F.lit(0), 2).alias("m")).first().m is None
+
+
+def test_frame_forms(spark):
+    from datetime import date
+
+    from layerhouse.operators import derive_validity, split_composite_key, trim_columns
+
+    df = spark.createDataFrame(
+        [("AB-CD-XY-1", " a\t", date(2020, 1, 1)), ("AB-CD-XY-1", "b ", date(2020, 3, 1)), ("AB-CD", None, None)],
+        "k string, s string, d date",
+    )
+    out = derive_validity(split_composite_key(trim_columns(df, ["s"]), "k", "cat", "num"), ["k"], "d", "end")
+    got = sorted((tuple(r) for r in out.collect()), key=str)
+    assert got == sorted(
+        [
+            ("AB-CD-XY-1", "a\t", date(2020, 1, 1), "AB_CD", "XY-1", date(2020, 2, 29)),
+            ("AB-CD-XY-1", "b", date(2020, 3, 1), "AB_CD", "XY-1", None),
+            ("AB-CD", None, None, "AB_CD", "", None),
+        ],
+        key=str,
+    )
