@@ -94,3 +94,29 @@ def _salted_join(
     joined = salted_fact.join(salted_side, cond, how)
     keep = [salted_fact[c] for c in fact.columns] + [salted_side[v] for v in values]
     return joined.select(*keep)
+
+
+def left_join_on_key(
+    left: DataFrame, right: DataFrame, left_key: str, right_key: str, spread: int | None = None
+) -> DataFrame:
+    """``left`` left-joined to ``right`` on one key, with NULL-key rows spread over reducers.
+
+    A NULL key never matches, but in a shuffled join every NULL-key row would
+    hash to the same reducer.  The join runs on (key is NULL, key or a row hash)
+    instead: a NULL-key row carries its hash in ``spread`` buckets and a flag
+    that no right-hand row has, so it still matches nothing while the rows are
+    spread evenly.  One pass, no union.
+    """
+    n = spread or shuffle_partitions(left.sparkSession)
+    key = F.col(left_key)
+    key_type = left.schema[left_key].dataType
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(n)).cast(key_type)
+    tagged = left.select("*", key.isNull().alias("_key_missing"), F.coalesce(key, bucket).alias("_join_key"))
+    keyed_right = right.where(F.col(right_key).isNotNull()).select(
+        "*", F.lit(False).alias("_r_key_missing"), F.col(right_key).alias("_r_join_key")
+    )
+    cond = (F.col("_key_missing") == F.col("_r_key_missing")) & (
+        F.col("_join_key") == F.col("_r_join_key")
+    )
+    joined = tagged.join(keyed_right, cond, "left")
+    return joined.drop("_key_missing", "_join_key", "_r_key_missing", "_r_join_key")

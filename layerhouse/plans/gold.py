@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from layerhouse.functions import prefer_source
 from layerhouse.operators import KeyedFrame, add_surrogate_key, current_rows, lookup_keys
-from layerhouse.operators.lookup import DEFAULT_BROADCAST_MAX_ROWS
+from layerhouse.operators.lookup import DEFAULT_BROADCAST_MAX_ROWS, left_join_on_key
 from layerhouse.plans.warehouse import run_concurrently
 from layerhouse.schemas import FACT_SALES_COLUMNS
 
@@ -41,8 +41,8 @@ def build_dim_customer(
     """
     d = demographics.select(F.col("cid").alias("_d_cid"), "bdate", "gen")
     loc = locations.select(F.col("cid").alias("_l_cid"), "cntry")
-    joined = customers.join(d, customers["cst_key"] == d["_d_cid"], "left").join(
-        loc, customers["cst_key"] == loc["_l_cid"], "left"
+    joined = left_join_on_key(
+        left_join_on_key(customers, d, "cst_key", "_d_cid"), loc, "cst_key", "_l_cid"
     )
     rows = joined.select(
         F.col("cst_id").alias("customer_id"),
@@ -62,7 +62,7 @@ def build_dim_products(products: DataFrame, categories: DataFrame) -> KeyedFrame
     """Current product versions with category details; keyed by start date, then number."""
     k = categories.select(F.col("id").alias("_k_id"), "cat", "subcat", "maintenance")
     current = current_rows(products, "prd_end_dt")
-    joined = current.join(k, current["cat_id"] == k["_k_id"], "left")
+    joined = left_join_on_key(current, k, "cat_id", "_k_id")
     rows = joined.select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),

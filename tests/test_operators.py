@@ -96,3 +96,20 @@ def test_frame_forms(spark):
         ],
         key=str,
     )
+
+
+def test_left_join_on_key_spreads_nulls_and_matches_plain_join(spark):
+    from layerhouse.operators.lookup import left_join_on_key
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        left = spark.createDataFrame(
+            [(1, "a"), (2, "b"), (None, "c"), (None, "c"), (3, None), (4, "d")], "k long, v string"
+        )
+        right = spark.createDataFrame([(1, "x"), (1, "y"), (3, "z"), (None, "n")], "rk long, w string")
+        got = Counter(tuple(r) for r in left_join_on_key(left, right, "k", "rk").collect())
+        want = Counter(tuple(r) for r in left.join(right, left.k == right.rk, "left").collect())
+        assert got == want
+        assert got[(None, "c", None, None)] == 2
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
