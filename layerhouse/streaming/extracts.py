@@ -3,12 +3,14 @@
 A delivery's lines may arrive over several micro-batches, and a delivery may
 arrive late, stamped earlier than the one in place.  Each micro-batch ``n``:
 
-1. stores its sales-file lines under ``lines/batch_id=n``;
-2. re-validates every delivery of the file paths it touched, over all their
-   stored lines, and records each touched path's current delivery (latest
-   valid ``delivered_at``, or none) under ``current/batch_id=n``;
-3. parses the current delivery of each touched path into
-   ``records/batch_id=n`` and sets bad lines aside in ``quarantine/batch_id=n``.
+1. stores its sales-file lines under ``lines/batch_id=n`` and sets its bad
+   lines aside in ``quarantine/batch_id=n``;
+2. re-validates only the deliveries that received lines, over all their stored
+   lines, and records their status under ``deliveries/batch_id=n``;
+3. records each touched path's current delivery (the latest valid
+   ``delivered_at`` by the newest status of each of its deliveries, or none)
+   under ``current/batch_id=n``;
+4. parses those current deliveries into ``records/batch_id=n``.
 
 Every write overwrites its batch folder, so replaying a batch after a restart
 changes nothing.  The table is the records of each path's most recent
@@ -29,8 +31,7 @@ from layerhouse.schemas import BRONZE_COLUMNS
 from layerhouse.session import materialize
 from layerhouse.sources.extracts import (
     bad_lines,
-    current_deliveries,
-    records_of_current,
+    parse_records,
     target_table,
     validate_deliveries,
 )
@@ -65,27 +66,55 @@ def stream_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def _latest_per(df: DataFrame, keys: list[str]) -> DataFrame:
+    """The row with the highest ``batch_id`` per ``keys``."""
+    newest = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col("batch_id").desc()))
+    return df.withColumn("_newest", newest).where(F.col("_newest") == 1).drop("_newest")
+
+
+def _small(df: DataFrame, limit: int) -> DataFrame:
+    """``df`` checkpointed, marked for broadcast when it has at most ``limit`` rows."""
+    fixed = materialize(df)
+    return F.broadcast(fixed) if fixed.count() <= limit else fixed
+
+
 def _apply_batch(feed: BronzeSalesFeed):
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         mine = batch.where(target_table(F.col("file_path")) == F.lit(feed.table))
         mine.write.mode("overwrite").parquet(f"{feed.folder('lines')}/batch_id={batch_id}")
-        touched = materialize(mine.select("file_path").distinct())
-        if touched.count() <= feed.broadcast_max_paths:
-            touched = F.broadcast(touched)
+        bad_lines(mine).write.mode("overwrite").parquet(
+            f"{feed.folder('quarantine')}/batch_id={batch_id}"
+        )
         stored = spark.read.schema(LINE_SCHEMA).parquet(feed.folder("lines")).select(
             "file_path", "delivered_at", "line_no", "line"
         )
-        lines = stored.join(touched, "file_path", "left_semi")
-        current = current_deliveries(validate_deliveries(lines)).select(
-            "file_path", "loaded_delivered_at"
+        # 1. Re-validate only the deliveries that received lines in this batch.
+        touched = _small(mine.select("file_path", "delivered_at").distinct(), feed.broadcast_max_paths)
+        status = validate_deliveries(
+            stored.join(touched, ["file_path", "delivered_at"], "left_semi")
+        ).select("file_path", "delivered_at", "valid")
+        status.write.mode("overwrite").parquet(f"{feed.folder('deliveries')}/batch_id={batch_id}")
+        # 2. New current delivery of each touched path, from the latest status of all its deliveries.
+        paths = touched.select("file_path").distinct()
+        deliveries = spark.read.parquet(feed.folder("deliveries")).where(
+            F.col("batch_id") <= batch_id
+        ).join(paths, "file_path", "left_semi")
+        current = (
+            _latest_per(deliveries, ["file_path", "delivered_at"])
+            .groupBy("file_path")
+            .agg(F.max(F.when(F.col("valid"), F.col("delivered_at"))).alias("loaded_delivered_at"))
         )
         current.write.mode("overwrite").parquet(f"{feed.folder('current')}/batch_id={batch_id}")
-        records_of_current(
-            lines, current.withColumn("target_table", F.lit(feed.table)), feed.table, keep_source=True
-        ).write.mode("overwrite").parquet(f"{feed.folder('records')}/batch_id={batch_id}")
-        bad_lines(mine).write.mode("overwrite").parquet(
-            f"{feed.folder('quarantine')}/batch_id={batch_id}"
+        # 3. Parse the records of those current deliveries.
+        chosen = current.where(F.col("loaded_delivered_at").isNotNull()).select(
+            "file_path", F.col("loaded_delivered_at").alias("delivered_at")
+        )
+        data = stored.where(F.col("line_no") > 1).join(
+            _small(chosen, feed.broadcast_max_paths), ["file_path", "delivered_at"], "left_semi"
+        )
+        parse_records(data, feed.table, keep_source=True).write.mode("overwrite").parquet(
+            f"{feed.folder('records')}/batch_id={batch_id}"
         )
 
     return apply
