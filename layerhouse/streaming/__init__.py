@@ -8,6 +8,7 @@ because every order date must keep counting however late its lines arrive.
 
 from layerhouse.streaming.sales import (
     DailySales,
+    compact_daily_sales,
     daily_sales_result,
     start_daily_sales,
     start_sales_to_fact,
@@ -18,6 +19,7 @@ from layerhouse.streaming.extracts import BronzeSalesFeed, start_bronze_sales_fe
 __all__ = [
     "BronzeSalesFeed",
     "DailySales",
+    "compact_daily_sales",
     "daily_sales_result",
     "start_bronze_sales_feed",
     "start_daily_sales",

@@ -56,6 +56,10 @@ class DailySales:
     def partials(self) -> str:
         return f"{self.root}/partials"
 
+    @property
+    def snapshots(self) -> str:
+        return f"{self.root}/snapshots"
+
 
 def _write_partials(target: DailySales):
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -85,16 +89,68 @@ def start_daily_sales(
     return writer.start()
 
 
+_PARTIAL_SUMS = ["lines", "quantity", "quantity_values", "sales", "sales_values"]
+
+
+def _merge_per_order(df: DataFrame) -> DataFrame:
+    return df.groupBy("sls_order_dt", "sls_ord_num").agg(
+        *[F.sum(c).alias(c) for c in _PARTIAL_SUMS]
+    )
+
+
+def _snapshot_batch(spark: SparkSession, target: DailySales) -> int | None:
+    """Highest batch folded into a written snapshot, if any."""
+    try:
+        row = spark.read.parquet(target.snapshots).agg(F.max("upto")).first()
+    except Exception:
+        return None
+    return row[0] if row else None
+
+
+def _per_order(spark: SparkSession, target: DailySales) -> DataFrame:
+    """Per (order date, order number) sums over every recorded batch.
+
+    Reads the newest snapshot and only the partials written after it.
+    """
+    partials = spark.read.parquet(target.partials)
+    upto = _snapshot_batch(spark, target)
+    if upto is None:
+        return _merge_per_order(partials.drop("batch_id"))
+    snapshot = spark.read.parquet(target.snapshots).where(F.col("upto") == upto).drop("upto")
+    newer = partials.where(F.col("batch_id") > upto).drop("batch_id")
+    return _merge_per_order(snapshot.unionByName(newer))
+
+
+def compact_daily_sales(spark: SparkSession, target: DailySales) -> int | None:
+    """Folds every recorded batch into a new snapshot ``snapshots/upto=<n>``; returns ``n``.
+
+    Earlier snapshots and partials stay in place (readers already running keep
+    their files); later reads start from the newest snapshot.  Run it between
+    triggers or alongside the stream: a batch committed meanwhile has a higher
+    id and is read from its partials.
+    """
+    ids = spark.read.parquet(target.partials).agg(F.max("batch_id")).first()[0]
+    if ids is None:
+        return None
+    upto = int(ids)
+    partials = spark.read.parquet(target.partials)
+    previous = _snapshot_batch(spark, target)
+    if previous is not None:
+        merged = _merge_per_order(
+            spark.read.parquet(target.snapshots).where(F.col("upto") == previous).drop("upto")
+            .unionByName(
+                partials.where((F.col("batch_id") > previous) & (F.col("batch_id") <= upto)).drop("batch_id")
+            )
+        )
+    else:
+        merged = _merge_per_order(partials.where(F.col("batch_id") <= upto).drop("batch_id"))
+    merged.write.mode("overwrite").parquet(f"{target.snapshots}/upto={upto}")
+    return upto
+
+
 def daily_sales_result(spark: SparkSession, target: DailySales) -> DataFrame:
     """Totals per order date over every batch recorded so far (NULL dates form one row)."""
-    partials = spark.read.parquet(target.partials)
-    per_order = partials.groupBy("sls_order_dt", "sls_ord_num").agg(
-        F.sum("lines").alias("lines"),
-        F.sum("quantity").alias("quantity"),
-        F.sum("quantity_values").alias("quantity_values"),
-        F.sum("sales").alias("sales"),
-        F.sum("sales_values").alias("sales_values"),
-    )
+    per_order = _per_order(spark, target)
     daily = per_order.groupBy("sls_order_dt").agg(
         F.sum("lines").alias("line_items"),
         F.count("sls_ord_num").alias("orders"),

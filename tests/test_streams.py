@@ -14,7 +14,13 @@ from layerhouse.plans.extract_loads import bronze_from_extracts
 from layerhouse.plans.gold import build_dim_customer, build_dim_products, build_gold
 from layerhouse.plans.silver import build_silver, repair_sales
 from layerhouse.sources import read_bronze, read_table
-from layerhouse.streaming import DailySales, daily_sales_result, start_daily_sales, stream_table
+from layerhouse.streaming import (
+    DailySales,
+    compact_daily_sales,
+    daily_sales_result,
+    start_daily_sales,
+    stream_table,
+)
 from layerhouse.streaming.extracts import (
     BronzeSalesFeed,
     bronze_sales_table,
@@ -64,6 +70,8 @@ def test_daily_sales_restart_counts_each_line_once(spark, sf0001, scratch):
         shutil.copy(part, folder)
         # A new query over the same checkpoint each time: a restart after every file.
         start_daily_sales(stream_table(spark, incoming, "crm_sales_details"), target).awaitTermination()
+        if i == 1:
+            assert compact_daily_sales(spark, target) is not None
     start_daily_sales(stream_table(spark, incoming, "crm_sales_details"), target).awaitTermination()
     sales = read_bronze(spark, sf0001, ["crm_sales_details"])["crm_sales_details"]
     assert _bag(daily_sales_result(spark, target)) == _bag(_batch_daily(spark, sales))
