@@ -15,7 +15,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from layerhouse.plans.warehouse import AuditEntry, StagedTable, Warehouse, now, run_concurrently
+from layerhouse.plans.warehouse import (
+    AuditEntry,
+    StagedTable,
+    Warehouse,
+    layer_entry,
+    now,
+    run_concurrently,
+)
 from layerhouse.schemas import TABLE_ORDER
 from layerhouse.session import materialize
 from layerhouse.sources.extracts import (
@@ -97,6 +104,7 @@ def load_bronze(
 
         return task
 
+    wh.create_namespaces()
     results = run_concurrently([load(table) for table in TABLE_ORDER])
     staged: dict[str, StagedTable] = {}
     audit: list[AuditEntry] = []
@@ -108,10 +116,43 @@ def load_bronze(
             except Exception as exc:
                 entry.status, entry.error = "failed", str(exc)[:2000]
         audit.append(entry)
-    wh.record(audit)
+    wh.record([*audit, layer_entry("bronze", audit)])
+    wh.record_files(_file_audit(plan.current, audit))
     return BronzeLoad(plan.current, audit, staged)
 
 
+def _file_audit(current: DataFrame, audit: list[AuditEntry]) -> DataFrame:
+    """Per file path: the delivery loaded, rows, rejected deliveries, and its table's status and time.
+
+    The per-table outcomes (six rows) are joined onto the per-path report on
+    the executors; nothing per path passes through the driver.
+    """
+    spark = current.sparkSession
+    tables = spark.createDataFrame(
+        [(e.table_name, e.status, e.started_at, e.finished_at, e.elapsed_seconds, e.error) for e in audit],
+        "target_table string, status string, started_at timestamp, finished_at timestamp, "
+        "elapsed_seconds double, error string",
+    )
+    joined = current.join(F.broadcast(tables), "target_table", "left")
+    status = (
+        F.when(F.col("status") != F.lit("published"), F.coalesce(F.col("status"), F.lit("skipped")))
+        .when(F.col("loaded_delivered_at").isNull(), F.lit("no valid delivery"))
+        .otherwise(F.lit("loaded"))
+    )
+    return joined.select(
+        "file_path",
+        "target_table",
+        status.alias("status"),
+        "loaded_delivered_at",
+        "rows_loaded",
+        "rejected_deliveries",
+        "started_at",
+        "finished_at",
+        "elapsed_seconds",
+        "error",
+    )
+
+
 
 def load_bronze_files(wh: Warehouse, spark, sources: dict[str, str]) -> list[AuditEntry]:
     """Refreshes bronze tables from landing CSV files, ``sources`` mapping table -> path.

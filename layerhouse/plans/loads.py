@@ -12,7 +12,14 @@ from layerhouse.plans.gold import GoldLayer, build_gold
 from layerhouse.plans.gold_checks import GOLD_CHECKS
 from layerhouse.plans.silver import DEFAULT_AS_OF, build_silver
 from layerhouse.plans.silver_checks import SILVER_CHECKS
-from layerhouse.plans.warehouse import AuditEntry, StagedTable, Warehouse, now, run_concurrently
+from layerhouse.plans.warehouse import (
+    AuditEntry,
+    StagedTable,
+    Warehouse,
+    layer_entry,
+    now,
+    run_concurrently,
+)
 from layerhouse.schemas import TABLE_ORDER
 from layerhouse.session import materialize
 
@@ -49,16 +56,18 @@ def _stage_all(
     audit = [entry for _, entry in results]
     failed = [e for e in audit if e.status == "failed"]
     if failed:
-        wh.record(audit)
+        wh.record([*audit, layer_entry(layer, audit)])
         raise RuntimeError(f"{layer} load failed, nothing published: {failed[0].table_name}: {failed[0].error}")
     return LayerLoad(staged, audit, False)
 
 
 def _publish(wh: Warehouse, load: LayerLoad) -> LayerLoad:
+    wh.create_namespaces()
     wh.publish(load.staged.values())
     for e in load.audit:
         e.status = "published"
-    wh.record(load.audit)
+        e.finished_at = now()
+    wh.record([*load.audit, layer_entry(load.audit[0].layer, load.audit)])
     return LayerLoad(load.staged, load.audit, True)
 
 

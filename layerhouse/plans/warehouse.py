@@ -22,6 +22,7 @@ from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.functions import lit as _lit
 from pyspark.sql import types as T
 
 from layerhouse.session import warehouse_root
@@ -55,6 +56,8 @@ class StagedTable:
 
 @dataclass
 class AuditEntry:
+    """One table's (or, with table name ``*``, one layer's) outcome in a load."""
+
     layer: str
     table_name: str
     status: str
@@ -100,6 +103,11 @@ class Warehouse:
         rows = self.spark.read.schema(df.schema).parquet(path).count()
         return StagedTable(layer, table, path, df.schema, rows, time.monotonic() - started)
 
+    def create_namespaces(self, layers: Iterable[str] = ("bronze", "silver", "gold")) -> None:
+        """Creates the layer namespaces in the session catalog if they do not exist."""
+        for layer in layers:
+            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {layer}")
+
     def publish(self, staged: Iterable[StagedTable]) -> None:
         """Points each catalog table at its staged version, creating namespace and table if needed."""
         for st in staged:
@@ -160,6 +168,16 @@ class Warehouse:
         """Every audit entry recorded under this root."""
         return self.spark.read.schema(AUDIT_SCHEMA).parquet(f"{self.root}/_audit/load_log")
 
+    def record_files(self, files: DataFrame) -> None:
+        """Appends per-file audit rows (a DataFrame, written by the executors) to the file log."""
+        files.withColumn("run_id", _lit(self.run_id)).write.mode("append").parquet(
+            f"{self.root}/_audit/file_log"
+        )
+
+    def file_log(self) -> DataFrame:
+        """Every per-file audit row recorded under this root."""
+        return self.spark.read.parquet(f"{self.root}/_audit/file_log")
+
 
 def now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
@@ -183,3 +201,18 @@ def run_concurrently(tasks: Sequence[Callable[[], object]], max_workers: int = 8
         return []
     with ThreadPoolExecutor(max_workers=max(1, min(max_workers, len(tasks)))) as pool:
         return list(pool.map(guarded, tasks))
+
+
+def layer_entry(layer: str, entries: Sequence[AuditEntry]) -> AuditEntry:
+    """A layer-level audit entry (table name ``*``) spanning the given table entries."""
+    failed = [e for e in entries if e.status == "failed"]
+    rows = sum(e.rows_written or 0 for e in entries)
+    return AuditEntry(
+        layer,
+        "*",
+        "failed" if failed else "published",
+        rows,
+        min(e.started_at for e in entries),
+        max(e.finished_at for e in entries),
+        f"{len(failed)} table(s) failed" if failed else None,
+    )

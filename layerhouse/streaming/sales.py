@@ -207,7 +207,12 @@ def start_sales_to_fact(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Starts the stream appending fact rows to the Parquet table at ``output``."""
+    """Starts the stream appending fact rows to the Parquet table at ``output``.
+
+    Read the table by its path (``spark.read.parquet(output)``): Spark then
+    reads only files listed in the sink's commit log, never a half-written
+    micro-batch.
+    """
     writer = (
         fact_stream(raw_sales, dim_products, dim_customer)
         .writeStream.format("parquet")

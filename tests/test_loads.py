@@ -103,3 +103,26 @@ def test_suite_counts_equal_check_rows(spark, sf0001, scratch):
             assert passed == (violations == 0)
         else:
             assert violations is None and passed is None
+
+
+def test_refresh_audits_layers_and_files(spark, sf0001, scratch):
+    from layerhouse.plans.extract_loads import load_bronze
+
+    root = os.path.join(scratch, "wh-audit")
+    wh = Warehouse(spark, root)
+    result = load_bronze(wh, read_table(spark, sf0001, "extract_lines"))
+    silver = {t: wh.read_staged(st) for t, st in result.staged.items()}
+    loads.load_silver(wh, silver)
+    loads.publish_gold(wh, loads.silver_tables(wh))
+    assert {r.namespace for r in spark.sql("SHOW NAMESPACES").collect()} >= {"bronze", "silver", "gold"}
+    log = wh.load_log().where(F.col("run_id") == wh.run_id)
+    layers = {r.layer: r for r in log.where(F.col("table_name") == "*").collect()}
+    assert set(layers) == {"bronze", "silver", "gold"}
+    assert all(r.elapsed_seconds >= 0 and r.status == "published" for r in layers.values())
+    per_table = log.where(F.col("table_name") != "*").groupBy("layer").count().collect()
+    assert {r.layer: r["count"] for r in per_table} == {"bronze": 6, "silver": 6, "gold": 3}
+    files = wh.file_log().where(F.col("run_id") == wh.run_id)
+    assert files.count() == result.report.count()
+    assert files.where(F.col("status") == "loaded").count() == result.report.where(
+        F.col("loaded_delivered_at").isNotNull()
+    ).count()
