@@ -66,7 +66,6 @@ def _publish(wh: Warehouse, load: LayerLoad) -> LayerLoad:
     wh.publish(load.staged.values())
     for e in load.audit:
         e.status = "published"
-        e.finished_at = now()
     wh.record([*load.audit, layer_entry(load.audit[0].layer, load.audit)])
     return LayerLoad(load.staged, load.audit, True)
 
