@@ -1,4 +1,4 @@
-"""A plain-Python reading of the extract line rules, used as the brute-force reference in tests."""
+"""A plain-Python reading of the extract line rules, the brute-force version used by the tests."""
 
 from __future__ import annotations
 
