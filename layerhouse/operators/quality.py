@@ -9,6 +9,7 @@ checks (``plans.silver_checks`` and ``plans.gold_checks``) are built from them.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +40,7 @@ def most_frequent(df: DataFrame, key: str, count_name: str, n: int = 10) -> Data
     return counts.orderBy(F.col(count_name).desc(), F.col(key).asc_nulls_last()).limit(n)
 
 
-def untrimmed(df: DataFrame, checked: Sequence[str]) -> Column:
+def untrimmed(checked: Sequence[str]) -> Column:
     """True where any ``checked`` column has leading or trailing spaces (NULL never flags)."""
     cond = None
     for c in checked:
@@ -79,3 +80,62 @@ def any_null(fields: Sequence[str]) -> Column:
 def count_where(cond: Column) -> Column:
     """Number of rows where ``cond`` is true (0 on empty input)."""
     return F.count_if(F.coalesce(cond, F.lit(False)))
+
+
+@dataclass(frozen=True)
+class RowRule:
+    """A rule that flags single rows: a condition and the named columns it reports.
+
+    Rules evaluated together on one table must give the same expression to a
+    shared output name.
+    """
+
+    name: str
+    flag: Column
+    columns: tuple[tuple[str, Column], ...]
+
+    @property
+    def output_names(self) -> list[str]:
+        return [name for name, _ in self.columns]
+
+
+def outputs(*columns: str | tuple[str, Column]) -> tuple[tuple[str, Column], ...]:
+    """Rule output columns: plain names pass through, ``(name, expression)`` pairs are computed."""
+    return tuple((c, F.col(c)) if isinstance(c, str) else c for c in columns)
+
+
+def rule_rows(df: DataFrame, rule: RowRule) -> DataFrame:
+    """The rows of ``df`` that ``rule`` flags, with its columns."""
+    return df.where(F.coalesce(rule.flag, F.lit(False))).select(
+        *[expr.alias(name) for name, expr in rule.columns]
+    )
+
+
+def flag_column(rule: RowRule) -> str:
+    return f"_violates_{rule.name}"
+
+
+def flagged_rows(df: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
+    """One pass over ``df`` for several row rules.
+
+    Keeps every row that violates at least one rule, with the union of the
+    rules' columns and one boolean column per rule (:func:`flag_column`).  A
+    rule's rows are then ``flagged.where(flag).select(rule.output_names)``.
+    """
+    named: dict[str, Column] = {}
+    for rule in rules:
+        for name, expr in rule.columns:
+            named.setdefault(name, expr)
+    flags = [F.coalesce(r.flag, F.lit(False)) for r in rules]
+    any_flag = flags[0]
+    for f in flags[1:]:
+        any_flag = any_flag | f
+    return df.where(any_flag).select(
+        *[expr.alias(name) for name, expr in named.items()],
+        *[f.alias(flag_column(r)) for f, r in zip(flags, rules)],
+    )
+
+
+def rule_counts(flagged: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
+    """One row with each rule's number of flagged rows, named after the rule."""
+    return flagged.agg(*[F.count_if(F.col(flag_column(r))).alias(r.name) for r in rules])

@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 from layerhouse.functions.numeric import as_money, rounded_mean
 from layerhouse.operators.lookup import lookup_keys
 from layerhouse.operators.quality import (
+    RowRule,
     any_null,
     count_where,
     first_missing,
     most_frequent,
+    outputs,
     repeated_values,
+    rule_rows,
     value_counts,
 )
 from layerhouse.plans.gold import GoldLayer
@@ -37,14 +40,20 @@ def customer_id_top(dim: DataFrame) -> DataFrame:
     return most_frequent(dim, "customer_id", "occurrence_count", 10)
 
 
-def customer_required(dim: DataFrame) -> DataFrame:
-    """Rule: customers missing first name, last name or number, naming the first missing."""
+def customer_required_rule() -> RowRule:
     fields = ["first_name", "last_name", "customer_number"]
-    return dim.where(any_null(fields)).select(
-        "customer_key", "customer_id", first_missing(fields).alias("missing_field")
+    return RowRule(
+        "qg_customer_required",
+        any_null(fields),
+        outputs("customer_key", "customer_id", ("missing_field", first_missing(fields))),
     )
 
 
+def customer_required(dim: DataFrame) -> DataFrame:
+    """Rule: customers missing first name, last name or number, naming the first missing."""
+    return rule_rows(dim, customer_required_rule())
+
+
 def gender_values(dim: DataFrame) -> DataFrame:
     """Profile: customers per gender."""
     return value_counts(dim, ["gender"], "customer_count")
@@ -82,18 +91,30 @@ def product_id_top(dim: DataFrame) -> DataFrame:
     return most_frequent(dim, "product_id", "occurrence_count", 10)
 
 
+def product_required_rule() -> RowRule:
+    fields = ["product_name", "category", "product_number"]
+    return RowRule(
+        "qg_product_required",
+        any_null(fields),
+        outputs("product_key", "product_id", ("missing_field", first_missing(fields))),
+    )
+
+
 def product_required(dim: DataFrame) -> DataFrame:
     """Rule: products missing name, category or number, naming the first missing."""
-    fields = ["product_name", "category", "product_number"]
-    return dim.where(any_null(fields)).select(
-        "product_key", "product_id", first_missing(fields).alias("missing_field")
+    return rule_rows(dim, product_required_rule())
+
+
+def product_cost_rule() -> RowRule:
+    cost = F.col("product_cost")
+    return RowRule(
+        "qg_product_cost", (cost < 0) | cost.isNull(), outputs("product_key", "product_name", "product_cost")
     )
 
 
 def product_cost(dim: DataFrame) -> DataFrame:
     """Rule: negative or missing product cost."""
-    cost = F.col("product_cost")
-    return dim.where((cost < 0) | cost.isNull()).select("product_key", "product_name", "product_cost")
+    return rule_rows(dim, product_cost_rule())
 
 
 def product_line_values(dim: DataFrame) -> DataFrame:
@@ -168,55 +189,105 @@ def orphan_customers(gold: GoldLayer) -> DataFrame:
     )
 
 
-def orphan_detail(gold: GoldLayer) -> DataFrame:
-    """Rule: fact lines missing either dimension, marking which side is missing."""
-    flagged = with_dimension_flags(gold)
+def orphan_detail_rule() -> RowRule:
+    """Over the fact with dimension flags (:func:`with_dimension_flags`)."""
     no_product = F.col("_has_product").isNull()
     no_customer = F.col("_has_customer").isNull()
-    return flagged.where(no_product | no_customer).select(
-        "order_number",
-        "product_key",
-        "customer_key",
-        F.when(no_product, F.lit("ORPHANED_PRODUCT")).alias("product_status"),
-        F.when(no_customer, F.lit("ORPHANED_CUSTOMER")).alias("customer_status"),
+    return RowRule(
+        "qg_orphan_detail",
+        no_product | no_customer,
+        outputs(
+            "order_number",
+            "product_key",
+            "customer_key",
+            ("product_status", F.when(no_product, F.lit("ORPHANED_PRODUCT"))),
+            ("customer_status", F.when(no_customer, F.lit("ORPHANED_CUSTOMER"))),
+        ),
+    )
+
+
+def orphan_detail(gold: GoldLayer) -> DataFrame:
+    """Rule: fact lines missing either dimension, marking which side is missing."""
+    return rule_rows(with_dimension_flags(gold), orphan_detail_rule())
+
+
+def orphan_products_rule() -> RowRule:
+    """Over the fact with dimension flags; its count is ``orphaned_product_records``."""
+    return RowRule(
+        "qg_orphan_products", F.col("_has_product").isNull(), outputs("order_number", "product_key")
+    )
+
+
+def orphan_customers_rule() -> RowRule:
+    """Over the fact with dimension flags; its count is ``orphaned_customer_records``."""
+    return RowRule(
+        "qg_orphan_customers", F.col("_has_customer").isNull(), outputs("order_number", "customer_key")
+    )
+
+
+def sales_amounts_rule() -> RowRule:
+    s = F.col("sales_amount")
+    return RowRule(
+        "qg_sales_amounts",
+        s.isNull() | (s <= 0) | (F.col("quantity") <= 0) | (F.col("price") <= 0),
+        outputs("order_number", "quantity", "price", "sales_amount"),
     )
 
 
 def sales_amounts(fact: DataFrame) -> DataFrame:
     """Rule: missing or non-positive amount, or non-positive quantity or price."""
-    s = F.col("sales_amount")
-    bad = s.isNull() | (s <= 0) | (F.col("quantity") <= 0) | (F.col("price") <= 0)
-    return fact.where(bad).select("order_number", "quantity", "price", "sales_amount")
+    return rule_rows(fact, sales_amounts_rule())
 
 
-def sales_dates(fact: DataFrame) -> DataFrame:
-    """Rule: order, shipping and due dates out of sequence."""
+def sales_dates_rule() -> RowRule:
     o, s, d = F.col("order_date"), F.col("shipping_date"), F.col("due_date")
-    return fact.where((o > s) | (o > d) | (s > d)).select(
-        "order_number", "order_date", "shipping_date", "due_date"
+    return RowRule(
+        "qg_sales_dates",
+        (o > s) | (o > d) | (s > d),
+        outputs("order_number", "order_date", "shipping_date", "due_date"),
     )
 
 
+def sales_dates(fact: DataFrame) -> DataFrame:
+    """Rule: order, shipping and due dates out of sequence."""
+    return rule_rows(fact, sales_dates_rule())
+
+
+REQUIRED_FACT_FIELDS = ["order_number", "product_key", "customer_key", "order_date", "sales_amount", "quantity"]
+
+
+def sales_required_rule() -> RowRule:
+    """Lines missing a required field; its count is ``missing_field_count``."""
+    return RowRule("qg_sales_required", any_null(REQUIRED_FACT_FIELDS), outputs(*REQUIRED_FACT_FIELDS))
+
+
 def sales_required(fact: DataFrame) -> DataFrame:
     """Count: lines missing order number, a key, order date, amount or quantity."""
-    fields = ["order_number", "product_key", "customer_key", "order_date", "sales_amount", "quantity"]
-    return fact.agg(count_where(any_null(fields)).alias("missing_field_count"))
+    return fact.agg(count_where(sales_required_rule().flag).alias("missing_field_count"))
 
 
-def sales_consistency(fact: DataFrame) -> DataFrame:
-    """Rule: amount more than one cent away from quantity times price (NULLs never flag)."""
+def sales_consistency_rule() -> RowRule:
     product = F.col("quantity").cast("bigint") * F.col("price").cast("bigint")
     variance = F.col("sales_amount").cast("bigint") - product
-    return fact.where(F.abs(variance) > F.lit(AMOUNT_TOLERANCE)).select(
-        "order_number",
-        "quantity",
-        "price",
-        product.cast("decimal(15,2)").alias("calculated_amount"),
-        "sales_amount",
-        variance.cast("decimal(38,2)").alias("variance"),
+    return RowRule(
+        "qg_sales_consistency",
+        F.abs(variance) > F.lit(AMOUNT_TOLERANCE),
+        outputs(
+            "order_number",
+            "quantity",
+            "price",
+            ("calculated_amount", product.cast("decimal(15,2)")),
+            "sales_amount",
+            ("variance", variance.cast("decimal(38,2)")),
+        ),
     )
 
 
+def sales_consistency(fact: DataFrame) -> DataFrame:
+    """Rule: amount more than one cent away from quantity times price (NULLs never flag)."""
+    return rule_rows(fact, sales_consistency_rule())
+
+
 def fact_profile(fact: DataFrame, approximate: bool = False) -> DataFrame:
     """Profile: lines, distinct orders/products/customers, amount statistics, order date range.
 
@@ -270,6 +341,32 @@ def layer_summary(gold: GoldLayer) -> DataFrame:
     return dims[0].unionByName(dims[1]).unionByName(fact_row)
 
 
+# Row rules of the suite by the relation they read ("fact" is the fact with dimension flags);
+# a suite checks each relation in one pass.
+def gold_row_rules() -> dict[str, list[RowRule]]:
+    return {
+        "dim_customer": [customer_required_rule()],
+        "dim_products": [product_required_rule(), product_cost_rule()],
+        "fact": [
+            orphan_products_rule(),
+            orphan_customers_rule(),
+            orphan_detail_rule(),
+            sales_amounts_rule(),
+            sales_dates_rule(),
+            sales_required_rule(),
+            sales_consistency_rule(),
+        ],
+    }
+
+
+# Count checks of the suite: the rule whose flagged rows they count, and the count's column name.
+GOLD_COUNT_COLUMNS = {
+    "qg_orphan_products": "orphaned_product_records",
+    "qg_orphan_customers": "orphaned_customer_records",
+    "qg_sales_required": "missing_field_count",
+}
+
+
 # Check id, name, kind and how to run it on the gold layer, in suite order.
 GOLD_CHECKS = [
     ("QG1", "qg_customer_key", "rule", lambda g: customer_key(g.dim_customer)),

@@ -1,4 +1,9 @@
-"""Layer loads: silver as one unit, gold published together, quality suites stored for review."""
+"""Layer loads: silver as one unit, gold published together, quality suites stored for review.
+
+The suites share scans: all row rules of one relation are evaluated in a single
+pass that stores the violating rows with one flag per rule, and each rule's
+rows and count are then read from that much smaller table.
+"""
 
 from __future__ import annotations
 
@@ -8,10 +13,16 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from layerhouse.operators.quality import RowRule, flag_column, flagged_rows
 from layerhouse.plans.gold import GoldLayer, build_gold
-from layerhouse.plans.gold_checks import GOLD_CHECKS
+from layerhouse.plans.gold_checks import (
+    GOLD_CHECKS,
+    GOLD_COUNT_COLUMNS,
+    gold_row_rules,
+    with_dimension_flags,
+)
 from layerhouse.plans.silver import DEFAULT_AS_OF, build_silver
-from layerhouse.plans.silver_checks import SILVER_CHECKS
+from layerhouse.plans.silver_checks import SILVER_CHECKS, silver_row_rules
 from layerhouse.plans.warehouse import (
     AuditEntry,
     StagedTable,
@@ -115,17 +126,68 @@ def row_counts(load: LayerLoad) -> list[tuple[str, int]]:
     return [(name, st.rows) for name, st in load.staged.items()]
 
 
-def run_suite(wh: Warehouse, suite: str, checks: list) -> list[tuple]:
-    """Runs each check, stores its rows under ``quality/<check name>`` and summarizes the suite.
+def _checked(results: list) -> list:
+    for result in results:
+        if isinstance(result, Exception):
+            raise result
+    return results
+
+
+def _rule_passes(
+    wh: Warehouse, suite: str, bases: dict[str, DataFrame], rules: dict[str, list[RowRule]]
+) -> dict[str, tuple[RowRule, DataFrame]]:
+    """One pass per relation over all of its row rules; returns rule name -> (rule, flagged rows).
+
+    The flagged rows (rows violating at least one rule, with one flag column
+    per rule) are stored as ``quality_<suite>.flags_<relation>``; every later
+    step reads that table, never the relation again.
+    """
+    names = list(rules)
+    staged = _checked(
+        run_concurrently(
+            [
+                (lambda b=b: wh.stage(flagged_rows(bases[b], rules[b]), f"quality_{suite}", f"flags_{b}"))
+                for b in names
+            ]
+        )
+    )
+    out = {}
+    for b, st in zip(names, staged):
+        flagged = wh.read_staged(st)
+        for rule in rules[b]:
+            out[rule.name] = (rule, flagged)
+    return out
+
+
+def run_suite(
+    wh: Warehouse,
+    suite: str,
+    checks: list,
+    passes: dict[str, tuple[RowRule, DataFrame]],
+    count_columns: dict[str, str] | None = None,
+) -> list[tuple]:
+    """Runs a suite and stores every check's rows under ``quality_<suite>.<check name>``.
 
     ``checks`` holds ``(check_id, check_name, kind, run)`` where ``run()``
-    returns the check's DataFrame.  Rules count their rows (all of them);
-    counts report their single value; profiles have no verdict.
+    returns the check's DataFrame.  Checks that are row rules in ``passes``
+    take their rows from the stored flagged rows instead.  Rules count their
+    rows (all of them); counts report their single value; profiles have no
+    verdict.
     """
+    count_columns = count_columns or {}
 
     def one(check_id, name, kind, run):
         def task():
-            st = wh.stage(run(), f"quality_{suite}", name)
+            if name in passes:
+                rule, flagged = passes[name]
+                hits = flagged.where(F.col(flag_column(rule)))
+                if kind == "count":
+                    result = hits.agg(F.count(F.lit(1)).alias(count_columns[name]))
+                else:
+                    result = hits.select(*rule.output_names)
+            else:
+                result = run()
+            st = wh.stage(result, f"quality_{suite}", name)
             if kind == "rule":
                 violations = st.rows
             elif kind == "count":
@@ -138,28 +200,30 @@ def run_suite(wh: Warehouse, suite: str, checks: list) -> list[tuple]:
 
         return task
 
-    results = run_concurrently([one(*check) for check in checks])
-    for result in results:
-        if isinstance(result, Exception):
-            raise result
-    return results
+    return _checked(run_concurrently([one(*check) for check in checks]))
 
 
 def silver_suite(wh: Warehouse, silver: dict[str, DataFrame], as_of: date = DEFAULT_AS_OF) -> list[tuple]:
-    """The twenty silver checks over checkpointed silver tables."""
+    """The twenty silver checks; row rules read each silver table once."""
     fixed = {name: materialize(df) for name, df in silver.items()}
+    passes = _rule_passes(wh, "silver", fixed, silver_row_rules(as_of))
     checks = [(cid, name, kind, (lambda f=f: f(fixed, as_of))) for cid, name, kind, f in SILVER_CHECKS]
-    return run_suite(wh, "silver", checks)
+    return run_suite(wh, "silver", checks, passes)
 
 
 def gold_suite(wh: Warehouse, gold: GoldLayer) -> list[tuple]:
-    """The twenty-three gold checks over the dimensions and a checkpointed fact."""
-    fixed = GoldLayer(
-        gold.dim_customer,
-        gold.dim_products,
-        materialize(gold.fact_sales),
-        gold.customer_rows,
-        gold.product_rows,
-    )
+    """The twenty-three gold checks; row rules and counts read each relation once.
+
+    The fact's checks run over one pass of the fact with its dimension flags;
+    the profiles read a checkpointed copy of the fact.
+    """
+    fact = materialize(gold.fact_sales)
+    fixed = GoldLayer(gold.dim_customer, gold.dim_products, fact, gold.customer_rows, gold.product_rows)
+    bases = {
+        "dim_customer": fixed.dim_customer,
+        "dim_products": fixed.dim_products,
+        "fact": with_dimension_flags(fixed),
+    }
+    passes = _rule_passes(wh, "gold", bases, gold_row_rules())
     checks = [(cid, name, kind, (lambda f=f: f(fixed))) for cid, name, kind, f in GOLD_CHECKS]
-    return run_suite(wh, "gold", checks)
+    return run_suite(wh, "gold", checks, passes, GOLD_COUNT_COLUMNS)

@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from layerhouse.functions.numeric import rounded_mean
 from layerhouse.operators.quality import (
+    RowRule,
     count_where,
+    outputs,
     repeated_values,
+    rule_rows,
     untrimmed,
     value_counts,
 )
@@ -31,11 +34,17 @@ def customer_key(customers: DataFrame) -> DataFrame:
     return repeated_values(customers, "cst_id", "duplicate_count", include_null=True)
 
 
+def customer_spaces_rule() -> RowRule:
+    return RowRule(
+        "qs_customer_spaces",
+        untrimmed(["cst_key"]),
+        outputs("cst_key", ("key_length", F.length("cst_key").cast("int"))),
+    )
+
+
 def customer_spaces(customers: DataFrame) -> DataFrame:
     """Rule: customer numbers with leading or trailing spaces, with their length."""
-    return customers.where(untrimmed(customers, ["cst_key"])).select(
-        "cst_key", F.length("cst_key").cast("int").alias("key_length")
-    )
+    return rule_rows(customers, customer_spaces_rule())
 
 
 def marital_values(customers: DataFrame) -> DataFrame:
@@ -48,18 +57,27 @@ def product_key(products: DataFrame) -> DataFrame:
     return repeated_values(products, "prd_id", "duplicate_count", include_null=True)
 
 
+def product_spaces_rule() -> RowRule:
+    return RowRule(
+        "qs_product_spaces",
+        untrimmed(["prd_nm"]),
+        outputs("prd_nm", ("name_length", F.length("prd_nm").cast("int"))),
+    )
+
+
 def product_spaces(products: DataFrame) -> DataFrame:
     """Rule: product names with leading or trailing spaces, with their length."""
-    return products.where(untrimmed(products, ["prd_nm"])).select(
-        "prd_nm", F.length("prd_nm").cast("int").alias("name_length")
-    )
+    return rule_rows(products, product_spaces_rule())
+
+
+def product_cost_rule() -> RowRule:
+    cost = F.col("prd_cost")
+    return RowRule("qs_product_cost", (cost < 0) | cost.isNull(), outputs("prd_id", "prd_nm", "prd_cost"))
 
 
 def product_cost(products: DataFrame) -> DataFrame:
     """Rule: negative or missing cost."""
-    return products.where((F.col("prd_cost") < 0) | F.col("prd_cost").isNull()).select(
-        "prd_id", "prd_nm", "prd_cost"
-    )
+    return rule_rows(products, product_cost_rule())
 
 
 def product_line_values(products: DataFrame) -> DataFrame:
@@ -67,23 +85,34 @@ def product_line_values(products: DataFrame) -> DataFrame:
     return value_counts(products, ["prd_line"], "value_count")
 
 
+def product_dates_rule() -> RowRule:
+    return RowRule(
+        "qs_product_dates",
+        F.col("prd_end_dt") < F.col("prd_start_dt"),
+        outputs("prd_id", "prd_nm", "prd_start_dt", "prd_end_dt"),
+    )
+
+
 def product_dates(products: DataFrame) -> DataFrame:
     """Rule: derived end date before the start date."""
-    return products.where(F.col("prd_end_dt") < F.col("prd_start_dt")).select(
-        "prd_id", "prd_nm", "prd_start_dt", "prd_end_dt"
+    return rule_rows(products, product_dates_rule())
+
+
+def sales_dates_rule() -> RowRule:
+    order = F.col("sls_order_dt")
+    return RowRule(
+        "qs_sales_dates",
+        (order > F.col("sls_ship_dt")) | (order > F.col("sls_due_dt")),
+        outputs("sls_ord_num", "sls_order_dt", "sls_ship_dt", "sls_due_dt"),
     )
 
 
 def sales_dates(sales: DataFrame) -> DataFrame:
     """Rule: ordered after shipping or after the due date."""
-    order = F.col("sls_order_dt")
-    return sales.where((order > F.col("sls_ship_dt")) | (order > F.col("sls_due_dt"))).select(
-        "sls_ord_num", "sls_order_dt", "sls_ship_dt", "sls_due_dt"
-    )
+    return rule_rows(sales, sales_dates_rule())
 
 
-def sales_consistency(sales: DataFrame) -> DataFrame:
-    """Rule: amount is not quantity times price, or a value is missing or not positive."""
+def sales_consistency_rule() -> RowRule:
     s, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
     product = q.cast("bigint") * p.cast("bigint")
     bad = (
@@ -91,14 +120,23 @@ def sales_consistency(sales: DataFrame) -> DataFrame:
         | s.isNull() | q.isNull() | p.isNull()
         | (s <= 0) | (q <= 0) | (p <= 0)
     )
-    return sales.where(bad).select(
-        "sls_ord_num",
-        "sls_quantity",
-        "sls_price",
-        product.cast("decimal(15,2)").alias("calculated_sales"),
-        "sls_sales",
-        (s.cast("bigint") - product).cast("decimal(38,2)").alias("difference"),
-    ).orderBy(F.col("sls_ord_num").asc_nulls_last())
+    return RowRule(
+        "qs_sales_consistency",
+        bad,
+        outputs(
+            "sls_ord_num",
+            "sls_quantity",
+            "sls_price",
+            ("calculated_sales", product.cast("decimal(15,2)")),
+            "sls_sales",
+            ("difference", (s.cast("bigint") - product).cast("decimal(38,2)")),
+        ),
+    )
+
+
+def sales_consistency(sales: DataFrame) -> DataFrame:
+    """Rule: amount is not quantity times price, or a value is missing or not positive."""
+    return rule_rows(sales, sales_consistency_rule()).orderBy(F.col("sls_ord_num").asc_nulls_last())
 
 
 def sales_profile(sales: DataFrame) -> DataFrame:
@@ -116,18 +154,25 @@ def sales_profile(sales: DataFrame) -> DataFrame:
     )
 
 
-def birthdate_range(demographics: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Rule: birth dates before 1924 or after ``as_of``, with birth year and age in years."""
+def birthdate_range_rule(as_of: date = DEFAULT_AS_OF) -> RowRule:
     b = F.col("bdate")
-    flagged = (b < F.lit(EARLIEST_PLAUSIBLE_BIRTHDATE)) | (b > F.lit(as_of))
-    return demographics.where(flagged).select(
-        "cid",
-        "bdate",
-        F.year(b).cast("int").alias("birth_year"),
-        (F.lit(as_of.year) - F.year(b)).cast("int").alias("approximate_age"),
+    return RowRule(
+        "qs_birthdate_range",
+        (b < F.lit(EARLIEST_PLAUSIBLE_BIRTHDATE)) | (b > F.lit(as_of)),
+        outputs(
+            "cid",
+            "bdate",
+            ("birth_year", F.year(b).cast("int")),
+            ("approximate_age", (F.lit(as_of.year) - F.year(b)).cast("int")),
+        ),
     )
 
 
+def birthdate_range(demographics: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Rule: birth dates before 1924 or after ``as_of``, with birth year and age in years."""
+    return rule_rows(demographics, birthdate_range_rule(as_of))
+
+
 def gender_values(demographics: DataFrame) -> DataFrame:
     """Profile: rows per gender."""
     return value_counts(demographics, ["gen"], "value_count")
@@ -162,11 +207,17 @@ def country_missing(locations: DataFrame) -> DataFrame:
     )
 
 
+def category_spaces_rule() -> RowRule:
+    return RowRule(
+        "qs_category_spaces",
+        untrimmed(["cat", "subcat", "maintenance"]),
+        outputs("id", "cat", "subcat", "maintenance"),
+    )
+
+
 def category_spaces(categories: DataFrame) -> DataFrame:
     """Rule: category, subcategory or maintenance with leading or trailing spaces."""
-    return categories.where(untrimmed(categories, ["cat", "subcat", "maintenance"])).select(
-        "id", "cat", "subcat", "maintenance"
-    )
+    return rule_rows(categories, category_spaces_rule())
 
 
 def maintenance_values(categories: DataFrame) -> DataFrame:
@@ -199,6 +250,17 @@ def layer_summary(silver: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+# Row rules of the suite by the silver table they read; a suite checks each table in one pass.
+def silver_row_rules(as_of: date = DEFAULT_AS_OF) -> dict[str, list[RowRule]]:
+    return {
+        "crm_cust_info": [customer_spaces_rule()],
+        "crm_prd_info": [product_spaces_rule(), product_cost_rule(), product_dates_rule()],
+        "crm_sales_details": [sales_dates_rule(), sales_consistency_rule()],
+        "erp_cust_az12": [birthdate_range_rule(as_of)],
+        "erp_px_cat_g1v2": [category_spaces_rule()],
+    }
+
+
 # Check id, name, kind and how to run it on the silver tables, in suite order.
 SILVER_CHECKS = [
     ("QS1", "qs_customer_key", "rule", lambda s, a: customer_key(s["crm_cust_info"])),

@@ -137,3 +137,24 @@ def test_preview_rows_come_from_the_fact(gold, frames):
     assert len(got) == min(10, len(fact))
     keys = set(_rows(fact))
     assert all(tuple(r) in keys for r in got)
+
+
+def test_gold_suite_matches_standalone_checks(spark, gold, scratch):
+    import os
+
+    from layerhouse.plans import loads
+    from layerhouse.plans.warehouse import Warehouse
+
+    rows = loads.gold_suite(Warehouse(spark, os.path.join(scratch, "wh-gold-suite")), gold)
+    assert [r[0] for r in rows] == [f"QG{i}" for i in range(1, 24)]
+    for (check_id, name, kind, run), (_, got_name, got_kind, violations, passed) in zip(qg.GOLD_CHECKS, rows):
+        assert (name, kind) == (got_name, got_kind)
+        result = run(gold)
+        if kind == "rule":
+            assert violations == result.count(), name
+        elif kind == "count":
+            assert violations == result.first()[0], name
+        else:
+            assert violations is None and passed is None
+        if violations is not None:
+            assert passed == (violations == 0)
