@@ -34,6 +34,9 @@ from layerhouse.plans.warehouse import (
 from layerhouse.schemas import TABLE_ORDER
 from layerhouse.session import materialize
 
+# Silver tables whose build shuffles; a suite checkpoints them once instead of rebuilding them per check.
+SHUFFLED_SILVER_TABLES = ("crm_cust_info", "crm_prd_info")
+
 SUITE_SCHEMA = "check_id string, check_name string, kind string, violations bigint, passed boolean"
 
 
@@ -204,8 +207,16 @@ def run_suite(
 
 
 def silver_suite(wh: Warehouse, silver: dict[str, DataFrame], as_of: date = DEFAULT_AS_OF) -> list[tuple]:
-    """The twenty silver checks; row rules read each silver table once."""
-    fixed = {name: materialize(df) for name, df in silver.items()}
+    """The twenty silver checks; row rules read each silver table once.
+
+    Tables whose silver build shuffles (latest customer record, product
+    validity windows) are checkpointed because several checks read them; the
+    others are projections of their bronze scans and are recomputed with only
+    the columns each check needs.
+    """
+    fixed = {
+        name: materialize(df) if name in SHUFFLED_SILVER_TABLES else df for name, df in silver.items()
+    }
     passes = _rule_passes(wh, "silver", fixed, silver_row_rules(as_of))
     checks = [(cid, name, kind, (lambda f=f: f(fixed, as_of))) for cid, name, kind, f in SILVER_CHECKS]
     return run_suite(wh, "silver", checks, passes)
@@ -214,16 +225,15 @@ def silver_suite(wh: Warehouse, silver: dict[str, DataFrame], as_of: date = DEFA
 def gold_suite(wh: Warehouse, gold: GoldLayer) -> list[tuple]:
     """The twenty-three gold checks; row rules and counts read each relation once.
 
-    The fact's checks run over one pass of the fact with its dimension flags;
-    the profiles read a checkpointed copy of the fact.
+    The fact's rules and counts run over one pass of the fact with its
+    dimension flags.  The two fact profiles read it again, each with only the
+    columns it needs; that costs less than writing a full copy of the fact.
     """
-    fact = materialize(gold.fact_sales)
-    fixed = GoldLayer(gold.dim_customer, gold.dim_products, fact, gold.customer_rows, gold.product_rows)
     bases = {
-        "dim_customer": fixed.dim_customer,
-        "dim_products": fixed.dim_products,
-        "fact": with_dimension_flags(fixed),
+        "dim_customer": gold.dim_customer,
+        "dim_products": gold.dim_products,
+        "fact": with_dimension_flags(gold),
     }
     passes = _rule_passes(wh, "gold", bases, gold_row_rules())
-    checks = [(cid, name, kind, (lambda f=f: f(fixed))) for cid, name, kind, f in GOLD_CHECKS]
+    checks = [(cid, name, kind, (lambda f=f: f(gold))) for cid, name, kind, f in GOLD_CHECKS]
     return run_suite(wh, "gold", checks, passes, GOLD_COUNT_COLUMNS)
