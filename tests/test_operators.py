@@ -113,3 +113,18 @@ def test_left_join_on_key_spreads_nulls_and_matches_plain_join(spark):
         assert got[(None, "c", None, None)] == 2
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_salted_inner_lookup_equals_broadcast(spark):
+    rnd = random.Random(5)
+    fact = [(i, rnd.choice([7, 7, 7, 7, 8, 9, None, 42])) for i in range(1500)]
+    dim = [(7, "de"), (8, "fr"), (9, None), (9, "us")]
+    f = spark.createDataFrame(fact, "line long, k long")
+    d = spark.createDataFrame(dim, "k long, country string")
+    small = lookup_keys(f, d, "k", "k", ["country"], lookup_rows=len(dim), how="inner")
+    salted = lookup_keys(
+        f, d, "k", "k", ["country"], lookup_rows=None, broadcast_max_rows=0, salt_buckets=4, how="inner"
+    )
+    expected = Counter((line, k, c) for line, k in fact for dk, c in dim if dk == k)
+    assert Counter(tuple(r) for r in small.collect()) == expected
+    assert Counter(tuple(r) for r in salted.collect()) == expected
