@@ -138,18 +138,28 @@ def classified_lines(lines: DataFrame) -> DataFrame:
     return split.withColumn("bad", bad).drop("_fields")
 
 
-def validate_deliveries(lines: DataFrame) -> DataFrame:
-    """One row per delivery: data and bad line counts, first bad line and whether it is valid.
+def delivery_stats(lines: DataFrame) -> DataFrame:
+    """Per delivery: all lines, data lines, bad lines, first bad line and the line-number range.
 
     One aggregation over all lines, partial before the shuffle, so a very
-    large delivery costs one row per input partition.  Header-only
-    deliveries are valid with 0 data lines.
+    large delivery costs one row per input partition.
     """
-    stats = classified_lines(lines).groupBy("file_path", "delivered_at").agg(
+    return classified_lines(lines).groupBy("file_path", "delivered_at").agg(
+        F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("is_data")).alias("data_lines"),
         F.count_if(F.col("bad")).alias("bad_lines"),
         F.min(F.when(F.col("bad"), F.col("line_no"))).alias("first_bad_line"),
+        F.min("line_no").alias("first_line_no"),
+        F.max("line_no").alias("last_line_no"),
     )
+
+
+def validate_deliveries(lines: DataFrame) -> DataFrame:
+    """One row per delivery: data and bad line counts, first bad line and whether it is valid.
+
+    Header-only deliveries are valid with 0 data lines.
+    """
+    stats = delivery_stats(lines)
     return stats.select(
         "file_path",
         "delivered_at",

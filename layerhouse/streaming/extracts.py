@@ -6,7 +6,9 @@ arrive late, stamped earlier than the one in place.  Each micro-batch ``n``:
 1. stores its sales-file lines under ``lines/batch_id=n`` and sets its bad
    lines aside in ``quarantine/batch_id=n``;
 2. re-validates only the deliveries that received lines, over all their stored
-   lines, and records their status under ``deliveries/batch_id=n``;
+   lines, and records their status under ``deliveries/batch_id=n``; a delivery
+   counts as loadable only when it is valid and its line numbers run from 1
+   without a gap (a gap means lines are still on their way);
 3. records each touched path's current delivery (the latest valid
    ``delivered_at`` by the newest status of each of its deliveries, or none)
    under ``current/batch_id=n``;
@@ -31,9 +33,9 @@ from layerhouse.schemas import BRONZE_COLUMNS
 from layerhouse.session import materialize
 from layerhouse.sources.extracts import (
     bad_lines,
+    delivery_stats,
     parse_records,
     target_table,
-    validate_deliveries,
 )
 
 LINE_SCHEMA = T.StructType(
@@ -91,9 +93,12 @@ def _apply_batch(feed: BronzeSalesFeed):
         )
         # 1. Re-validate only the deliveries that received lines in this batch.
         touched = _small(mine.select("file_path", "delivered_at").distinct(), feed.broadcast_max_paths)
-        status = validate_deliveries(
-            stored.join(touched, ["file_path", "delivered_at"], "left_semi")
-        ).select("file_path", "delivered_at", "valid")
+        stats = delivery_stats(stored.join(touched, ["file_path", "delivered_at"], "left_semi"))
+        # Lines are numbered from 1 without gaps, so a gap means lines are still on their way.
+        complete = (F.col("first_line_no") == 1) & (F.col("last_line_no") == F.col("lines"))
+        status = stats.select(
+            "file_path", "delivered_at", ((F.col("bad_lines") == 0) & complete).alias("valid")
+        )
         status.write.mode("overwrite").parquet(f"{feed.folder('deliveries')}/batch_id={batch_id}")
         # 2. New current delivery of each touched path, from the latest status of all its deliveries.
         paths = touched.select("file_path").distinct()

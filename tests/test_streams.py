@@ -107,3 +107,36 @@ def test_extract_stream_with_split_deliveries(spark, odd, scratch):
     want = _bag(bronze_from_extracts(lines, "crm_sales_details"))
     assert _bag(bronze_sales_table(spark, feed)) == want
     assert _bag(queries.stream_extracts_to_bronze_sales(spark, odd)) == want
+
+
+def test_extract_stream_waits_for_missing_lines(spark, scratch):
+    from datetime import datetime
+
+    import pyarrow as pa
+
+    # Made-up sales extract deliveries for the test.
+    header = "sls_ord_num,sls_prd_key,sls_cust_id,sls_order_dt,sls_ship_dt,sls_due_dt,sls_sales,sls_quantity,sls_price"
+    path = "site/crm/sales_details.csv"
+    old, new = datetime(2026, 1, 1), datetime(2026, 2, 1)
+    batches = [
+        [(path, old, 1, header), (path, old, 2, "SO1,P1,1,2024-01-01,,,10,1,10")],
+        [(path, new, 1, header), (path, new, 3, "SO3,P3,3,2024-01-03,,,30,1,30")],  # line 2 still missing
+        [(path, new, 2, "SO2,P2,2,2024-01-02,,,20,1,20")],
+    ]
+    folder = os.path.join(scratch, "gap-in", "extract_lines.parquet")
+    os.makedirs(folder)
+    feed = BronzeSalesFeed(os.path.join(scratch, "gap-feed"))
+    seen = []
+    for i, rows in enumerate(batches):
+        table = pa.table(
+            {
+                "file_path": [r[0] for r in rows],
+                "delivered_at": pa.array([r[1] for r in rows], pa.timestamp("us")),
+                "line_no": pa.array([r[2] for r in rows], pa.int32()),
+                "line": [r[3] for r in rows],
+            }
+        )
+        pq.write_table(table, os.path.join(folder, f"part-{i}.parquet"))
+        start_bronze_sales_feed(stream_lines(spark, os.path.dirname(folder)), feed).awaitTermination()
+        seen.append(sorted(r.sls_ord_num for r in bronze_sales_table(spark, feed).collect()))
+    assert seen == [["SO1"], ["SO1"], ["SO2", "SO3"]]
