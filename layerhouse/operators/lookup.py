@@ -4,9 +4,9 @@ A left join keeps every fact row: a miss gives a NULL key, several matches
 multiply the row.  The lookup side is broadcast only when its exact row count
 (known from the checkpointed dimension) is under ``broadcast_max_rows``; an
 unknown row count never broadcasts.
-Beyond that the join is shuffled, and keys that may hold more than one
-partition's share of the fact rows (found with a frequent-items sketch) are
-salted: their fact rows are spread over
+Beyond that the join is shuffled, and keys that hold more than one
+partition's share of the fact rows (proposed by a frequent-items sketch and
+counted exactly) are salted: their fact rows are spread over
 ``salt_buckets`` buckets and their dimension rows copied into every bucket, so
 no reducer receives a whole hot key.  Fact rows with a NULL key never match
 and are spread the same way.
@@ -52,16 +52,30 @@ def lookup_keys(
 
 
 def hot_keys(df: DataFrame, key: str, min_share: float) -> list:
-    """A superset of the values of ``key`` held by more than ``min_share`` of the rows.
+    """Values of ``key`` held by more than ``min_share`` of the rows (NULL never counts).
 
-    One pass of Spark's frequent-items sketch, which keeps at most
-    ``1 / min_share`` counters per partition; the result holds at most that
-    many values, which bounds what reaches the driver.  A value listed by
-    mistake is only salted needlessly.
+    Spark's frequent-items sketch (one pass, at most ``1 / min_share``
+    counters per partition) proposes candidates, possibly with false
+    positives; one more pass counts the candidates exactly, grouping every
+    other row together, so at most ``1 / min_share + 1`` rows reach the
+    driver.
     """
     sketch = df.where(F.col(key).isNotNull()).stat.freqItems([key], min_share)
     found = sketch.first()
-    return [v for v in (found[0] if found else []) if v is not None]
+    candidates = [v for v in (found[0] if found else []) if v is not None]
+    if not candidates:
+        return []
+    grouped = (
+        df.groupBy(F.when(F.col(key).isin(candidates), F.col(key)).alias("_candidate"))
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .collect()
+    )
+    total = sum(r["_rows"] for r in grouped)
+    return [
+        r["_candidate"]
+        for r in grouped
+        if r["_candidate"] is not None and r["_rows"] > min_share * total
+    ]
 
 
 def _salted_join(

@@ -27,6 +27,7 @@ from layerhouse.functions import (
     strip_spaces,
 )
 from layerhouse.operators import derive_validity_end, keep_latest
+from layerhouse.operators.ordered import has_hot_key, lead_within
 
 # Date used for "future" checks unless a run passes its own.
 DEFAULT_AS_OF = date(2026, 1, 1)
@@ -57,14 +58,27 @@ def clean_customers(crm_cust_info: DataFrame) -> DataFrame:
     )
 
 
-def clean_products(crm_prd_info: DataFrame) -> DataFrame:
+def clean_products(crm_prd_info: DataFrame, split_hot_keys: bool | None = None) -> DataFrame:
     """Splits the product key, defaults costs, decodes lines and derives validity ends.
 
     Everything is computed in one ``select`` over the raw row: the validity
     window partitions by the raw, unsplit ``prd_key`` although the output
-    column of the same name holds the split product number.
+    column of the same name holds the split product number.  When a raw key
+    may hold more than one partition's share of the versions (checked with a
+    frequent-items sketch unless ``split_hot_keys`` says), the next start is
+    found with the distributed :func:`lead_within` instead of one window task
+    per key.
     """
-    return crm_prd_info.select(
+    if split_hot_keys is None:
+        split_hot_keys = has_hot_key(crm_prd_info, ["prd_key"])
+    if split_hot_keys:
+        order = [F.col("prd_start_dt").asc_nulls_last(), F.col("prd_id").asc_nulls_last()]
+        raw = lead_within(crm_prd_info, ["prd_key"], order, "prd_start_dt", "_next_start")
+        end = F.date_sub(F.col("_next_start"), 1)
+    else:
+        raw = crm_prd_info
+        end = derive_validity_end(["prd_key"], "prd_start_dt", tiebreak=["prd_id"])
+    return raw.select(
         F.col("prd_id"),
         split_category_id("prd_key").alias("cat_id"),
         split_product_number("prd_key").alias("prd_key"),
@@ -72,7 +86,7 @@ def clean_products(crm_prd_info: DataFrame) -> DataFrame:
         fill_default("prd_cost", 0).cast("int").alias("prd_cost"),
         decode_codes("prd_line", PRODUCT_LINES).alias("prd_line"),
         F.col("prd_start_dt"),
-        derive_validity_end(["prd_key"], "prd_start_dt", tiebreak=["prd_id"]).alias("prd_end_dt"),
+        end.alias("prd_end_dt"),
     )
 
 

@@ -128,3 +128,35 @@ def test_salted_inner_lookup_equals_broadcast(spark):
     expected = Counter((line, k, c) for line, k in fact for dk, c in dim if dk == k)
     assert Counter(tuple(r) for r in small.collect()) == expected
     assert Counter(tuple(r) for r in salted.collect()) == expected
+
+
+def test_lead_within_equals_window_with_a_hot_group(spark):
+    from pyspark.sql import Window
+
+    from layerhouse.operators.ordered import has_hot_key, lead_within
+
+    rnd = random.Random(1)
+    rows = [
+        ("hot" if rnd.random() < 0.4 else rnd.choice(["a", "b", "c", None]), rnd.choice([None, *range(30)]), i)
+        for i in range(1500)
+    ]
+    df = spark.createDataFrame(rows, "k string, s int, id long")
+    order = [F.col("s").asc_nulls_last(), F.col("id").asc_nulls_last()]
+    got = lead_within(df, ["k"], order, "s", "nxt", num_partitions=6)
+    want = df.withColumn("nxt", F.lead("s").over(Window.partitionBy("k").orderBy(*order)))
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
+    assert has_hot_key(df, ["k"])
+    assert not has_hot_key(spark.range(2000).withColumnRenamed("id", "k"), ["k"], 8)
+
+
+def test_products_with_hot_key_match_plain_window(spark, odd):
+    import os
+
+    from layerhouse.plans.silver import clean_products
+    from layerhouse.sources import read_bronze
+
+    products = read_bronze(spark, odd, ["crm_prd_info"])["crm_prd_info"]
+    plain = Counter(tuple(r) for r in clean_products(products, split_hot_keys=False).collect())
+    split = Counter(tuple(r) for r in clean_products(products, split_hot_keys=True).collect())
+    assert plain == split
+    assert os.path.isdir(odd)
