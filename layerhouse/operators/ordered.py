@@ -74,3 +74,48 @@ def has_hot_key(df: DataFrame, keys: Sequence[str], num_partitions: int | None =
     n = num_partitions or shuffle_partitions(df.sparkSession)
     probe = df.select(F.xxhash64(*[F.col(k) for k in keys]).alias("_group"))
     return bool(hot_keys(probe, "_group", max(1e-4, 1.0 / n)))
+
+
+def rank_within(
+    df: DataFrame, keys: Sequence[str], value: str, out: str, num_partitions: int | None = None
+) -> DataFrame:
+    """Adds ``out``: 1 plus the number of rows of the same ``keys`` group with a higher ``value``.
+
+    This is ``rank() over (partition by keys order by value desc)`` (NULL
+    values last) computed without one task per group: rows are counted per
+    (group, value), those counts are range-partitioned on (group, value
+    descending) and summed cumulatively per (group, partition) chunk, and each
+    chunk adds the totals of the group's earlier chunks (one row per chunk).
+    The result is joined back on (group, value).
+    """
+    n = num_partitions or shuffle_partitions(df.sparkSession)
+    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    key_cols = [F.col(k).asc_nulls_last() for k in keys]
+    order = F.col(value).desc_nulls_last()
+    numbered = materialize(
+        counts.repartitionByRange(n, *key_cols, order)
+        .sortWithinPartitions(*key_cols, order)
+        .withColumn("_pos", F.monotonically_increasing_id())
+    ).withColumn("_chunk", F.shiftright(F.col("_pos"), _POSITION_BITS))
+    in_chunk = Window.partitionBy(*keys, "_chunk").orderBy("_pos").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    local = numbered.withColumn("_before", F.coalesce(F.sum("_n").over(in_chunk), F.lit(0)))
+    chunk_totals = numbered.groupBy(*keys, "_chunk").agg(F.sum("_n").alias("_chunk_rows"))
+    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = chunk_totals.select(
+        *keys, "_chunk", F.coalesce(F.sum("_chunk_rows").over(earlier), F.lit(0)).alias("_offset")
+    )
+    cond = local["_chunk"] == offsets["_chunk"]
+    for k in keys:
+        cond = cond & local[k].eqNullSafe(offsets[k])
+    ranks = local.join(offsets, cond, "inner").select(
+        *[local[k] for k in keys],
+        local[value],
+        (offsets["_offset"] + local["_before"] + 1).cast("int").alias(out),
+    )
+    match = None
+    for c in [*keys, value]:
+        one = df[c].eqNullSafe(ranks[c])
+        match = one if match is None else match & one
+    return df.join(ranks, match, "inner").select(*[df[c] for c in df.columns], ranks[out])

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from layerhouse.functions.numeric import as_money, rounded_mean
 from layerhouse.operators.lookup import lookup_keys
+from layerhouse.operators.ordered import has_hot_key, rank_within
 
 
 def with_attributes(
@@ -171,11 +172,16 @@ def sales_trend_monthly(fact: DataFrame) -> DataFrame:
     ).orderBy("order_month")
 
 
-def product_performance(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
+def product_performance(
+    fact: DataFrame, dim_products: DataFrame, split_hot_categories: bool | None = None
+) -> DataFrame:
     """Orders, quantity and sales per product, ranked by sales within its category.
 
     ``sales_rank`` is 1 plus the number of products of the same category
-    (NULL being one category) with strictly higher sales.
+    (NULL being one category) with strictly higher sales.  When a category
+    holds more than one partition's share of the products (checked unless
+    ``split_hot_categories`` says), the rank is computed with the distributed
+    :func:`rank_within` instead of one window task per category.
     """
     per = fact.where(F.col("product_key").isNotNull()).groupBy("product_key").agg(
         F.count_distinct("order_number").alias("orders"),
@@ -194,5 +200,9 @@ def product_performance(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
         F.coalesce("quantity_sold", F.lit(0)).cast("bigint").alias("quantity_sold"),
         F.coalesce("total_sales", F.lit(0)).cast("bigint").alias("total_sales"),
     )
+    if split_hot_categories is None:
+        split_hot_categories = has_hot_key(dim_products, ["category"])
+    if split_hot_categories:
+        return rank_within(filled, ["category"], "total_sales", "sales_rank")
     w = Window.partitionBy("category").orderBy(F.col("total_sales").desc())
     return filled.withColumn("sales_rank", F.rank().over(w).cast("int"))

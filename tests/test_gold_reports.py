@@ -158,3 +158,9 @@ def test_gold_suite_matches_standalone_checks(spark, gold, scratch):
             assert violations is None and passed is None
         if violations is not None:
             assert passed == (violations == 0)
+
+
+def test_product_performance_split_path_matches(gold):
+    plain = reports.product_performance(gold.fact_sales, gold.dim_products, split_hot_categories=False)
+    split = reports.product_performance(gold.fact_sales, gold.dim_products, split_hot_categories=True)
+    assert _spark_rows(plain) == _spark_rows(split)

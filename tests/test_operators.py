@@ -160,3 +160,19 @@ def test_products_with_hot_key_match_plain_window(spark, odd):
     split = Counter(tuple(r) for r in clean_products(products, split_hot_keys=True).collect())
     assert plain == split
     assert os.path.isdir(odd)
+
+
+def test_rank_within_equals_window_rank(spark):
+    from pyspark.sql import Window
+
+    from layerhouse.operators.ordered import rank_within
+
+    rnd = random.Random(9)
+    rows = [
+        (i, "hot" if rnd.random() < 0.5 else rnd.choice(["a", "b", None]), rnd.choice([None, *range(40)]))
+        for i in range(1200)
+    ]
+    df = spark.createDataFrame(rows, "id long, g string, v long")
+    got = rank_within(df, ["g"], "v", "r", num_partitions=5)
+    want = df.withColumn("r", F.rank().over(Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())).cast("int"))
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
