@@ -17,7 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from layerhouse.operators.lookup import hot_keys
 from layerhouse.session import materialize, shuffle_partitions
 
 _POSITION_BITS = 33
@@ -69,11 +68,29 @@ def lead_within(
     return joined.select(*[local[c] for c in df.columns], result.alias(out))
 
 
-def has_hot_key(df: DataFrame, keys: Sequence[str], num_partitions: int | None = None) -> bool:
-    """Whether some ``keys`` value holds more than one partition's share of the rows."""
+# A group smaller than this is sorted by one task without trouble, however it compares to the rest.
+HOT_GROUP_MIN_ROWS = 1_000_000
+
+
+def has_hot_key(
+    df: DataFrame,
+    keys: Sequence[str],
+    num_partitions: int | None = None,
+    min_rows: int = HOT_GROUP_MIN_ROWS,
+) -> bool:
+    """Whether some ``keys`` group (NULL included) is too big for one task.
+
+    Too big means more than one partition's share of the rows and more than
+    ``min_rows`` rows.  One exact aggregation (partial before its shuffle)
+    returns a single row: the largest group and the total.  Meant for
+    dimension-sized inputs; for a fact,
+    :func:`layerhouse.operators.lookup.hot_keys` avoids shuffling every
+    distinct key.
+    """
     n = num_partitions or shuffle_partitions(df.sparkSession)
-    probe = df.select(F.xxhash64(*[F.col(k) for k in keys]).alias("_group"))
-    return bool(hot_keys(probe, "_group", max(1e-4, 1.0 / n)))
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    largest, total = sizes.agg(F.max("_n"), F.sum("_n")).first()
+    return bool(total) and largest > max(total / n, min_rows)
 
 
 def rank_within(

@@ -145,8 +145,9 @@ def test_lead_within_equals_window_with_a_hot_group(spark):
     got = lead_within(df, ["k"], order, "s", "nxt", num_partitions=6)
     want = df.withColumn("nxt", F.lead("s").over(Window.partitionBy("k").orderBy(*order)))
     assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
-    assert has_hot_key(df, ["k"])
-    assert not has_hot_key(spark.range(2000).withColumnRenamed("id", "k"), ["k"], 8)
+    assert has_hot_key(df, ["k"], min_rows=100)
+    assert not has_hot_key(df, ["k"])  # the hot group is still small enough for one task
+    assert not has_hot_key(spark.range(2000).withColumnRenamed("id", "k"), ["k"], 8, min_rows=100)
 
 
 def test_products_with_hot_key_match_plain_window(spark, odd):
