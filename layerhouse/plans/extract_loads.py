@@ -188,3 +188,21 @@ def load_bronze_files(wh: Warehouse, spark, sources: dict[str, str]) -> list[Aud
         audit.append(entry)
     wh.record(audit)
     return audit
+
+
+def bronze_tables_after(wh: Warehouse, load: BronzeLoad) -> dict[str, DataFrame]:
+    """The bronze tables to build silver from after ``load``.
+
+    A table written by this load is read from its new version; a table whose
+    write failed keeps its previously published rows.  A table with neither
+    stops the refresh.
+    """
+    tables = {}
+    for name in TABLE_ORDER:
+        if name in load.staged:
+            tables[name] = wh.read_staged(load.staged[name])
+        elif wh.has_table("bronze", name):
+            tables[name] = wh.table("bronze", name)
+        else:
+            raise RuntimeError(f"bronze table {name} failed to load and has no earlier version")
+    return tables

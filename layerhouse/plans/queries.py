@@ -489,11 +489,7 @@ def warehouse_refresh_from_extracts(spark: SparkSession, source_dir: str) -> Dat
     """Extracts -> bronze -> silver -> gold, each layer published, then the gold layer summary."""
     wh = Warehouse(spark)
     bronze = extract_loads.load_bronze(wh, _lines(spark, source_dir))
-    bronze_tables = {name: wh.read_staged(st) for name, st in bronze.staged.items()}
-    missing = [t for t in TABLE_ORDER if t not in bronze_tables]
-    if missing:
-        raise RuntimeError(f"bronze tables failed to load: {missing}")
-    loads.load_silver(wh, bronze_tables, DEFAULT_AS_OF)
+    loads.load_silver(wh, extract_loads.bronze_tables_after(wh, bronze), DEFAULT_AS_OF)
     _, gold = loads.publish_gold(wh, loads.silver_tables(wh))
     return qg.layer_summary(gold)
 
@@ -555,9 +551,7 @@ def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     wh = Warehouse(spark)
     bronze = extract_loads.load_bronze(wh, _lines(spark, source_dir))
-    bronze_tables = {name: wh.read_staged(st) for name, st in bronze.staged.items()}
-    if len(bronze_tables) == len(TABLE_ORDER):
-        loads.load_silver(wh, bronze_tables, DEFAULT_AS_OF)
-        loads.publish_gold(wh, loads.silver_tables(wh))
+    loads.load_silver(wh, extract_loads.bronze_tables_after(wh, bronze), DEFAULT_AS_OF)
+    loads.publish_gold(wh, loads.silver_tables(wh))
     log = wh.load_log()
     return log.where(log["run_id"] == wh.run_id)

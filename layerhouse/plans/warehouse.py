@@ -114,7 +114,8 @@ class Warehouse:
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {st.layer}")
             name = f"{st.layer}.{st.table}"
             if self.spark.catalog.tableExists(name):
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{st.path}'")
+                location = st.path.replace("\\", "\\\\").replace("'", "\\'")
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
                 self.spark.catalog.refreshTable(name)
             else:
                 self.spark.catalog.createTable(
@@ -125,6 +126,10 @@ class Warehouse:
         """The published version of ``layer.table``."""
         return self.spark.table(f"{layer}.{table}")
 
+    def has_table(self, layer: str, table: str) -> bool:
+        """Whether ``layer.table`` has a published version."""
+        return self.spark.catalog.tableExists(f"{layer}.{table}")
+
     def full_refresh(self, df: DataFrame, layer: str, table: str) -> StagedTable:
         """Replaces ``layer.table`` with ``df``: a new version is written, then published.
 

@@ -126,3 +126,17 @@ def test_refresh_audits_layers_and_files(spark, sf0001, scratch):
     assert files.where(F.col("status") == "loaded").count() == result.report.where(
         F.col("loaded_delivered_at").isNotNull()
     ).count()
+
+
+def test_refresh_continues_on_old_rows_of_a_failed_bronze_table(spark, sf0001, scratch):
+    from layerhouse.plans.extract_loads import bronze_tables_after, load_bronze
+
+    root = os.path.join(scratch, "wh-continue")
+    lines = read_table(spark, sf0001, "extract_lines")
+    first = load_bronze(Warehouse(spark, root), lines)
+    failing = FailingWarehouse(spark, root)
+    second = load_bronze(failing, lines)
+    tables = bronze_tables_after(failing, second)
+    assert set(tables) == set(TABLE_ORDER)
+    assert tables["erp_loc_a101"].count() == first.staged["erp_loc_a101"].rows
+    loads.load_silver(Warehouse(spark, root), tables)
