@@ -3,9 +3,12 @@
 Validation runs once over all delivered lines and is checkpointed (one row per
 delivery).  Each bronze table then takes the records of its paths' current
 deliveries; a full load selects those lines in one pass and checkpoints them,
-so the six typed parses never rescan every delivered line.  The per-path choice is a table of one row per file path; it is
-broadcast into the semi-join only when its exact row count is under
-``broadcast_max_rows``, otherwise the join is shuffled.
+so the six typed parses never rescan every delivered line.
+
+The per-path choice is a table of one row per file path.  It is broadcast
+into the semi-join only when its exact row count is under
+``broadcast_max_rows``; otherwise the join is shuffled on (path, delivery)
+and adaptive execution splits a skewed delivery.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ from layerhouse.plans.warehouse import (
 )
 from layerhouse.schemas import TABLE_ORDER
 from layerhouse.session import materialize
+from layerhouse.sources.csv_files import read_extract, rejected_files
 from layerhouse.sources.extracts import (
     current_deliveries,
     current_lines,
@@ -47,6 +51,7 @@ class ExtractPlan:
 
 
 def plan_extracts(lines: DataFrame) -> ExtractPlan:
+    """Validates every delivery and picks each path's current one (both checkpointed)."""
     validation = materialize(validate_deliveries(lines))
     current = materialize(current_deliveries(validation))
     return ExtractPlan(validation, current, current.count())
@@ -153,25 +158,24 @@ def _file_audit(current: DataFrame, audit: list[AuditEntry]) -> DataFrame:
     )
 
 
-
-def load_bronze_files(wh: Warehouse, spark, sources: dict[str, str]) -> list[AuditEntry]:
+def load_bronze_files(wh: Warehouse, sources: dict[str, str]) -> list[AuditEntry]:
     """Refreshes bronze tables from landing CSV files, ``sources`` mapping table -> path.
 
     A table whose files hold any bad row is not replaced (its published rows
     stay) and the others still load.  Returns the audit entries, which are
     also appended to the load log.
     """
-    from layerhouse.sources.csv_files import read_extract, rejected_files
 
     def load(table: str, path: str):
         def task():
             started = now()
             try:
-                extract = materialize(read_extract(spark, path, table))
-                bad = rejected_files(extract).collect()
-                if bad:
-                    files = ", ".join(r["_source_file"] for r in bad[:5])
-                    raise ValueError(f"bad rows in {len(bad)} file(s): {files}")
+                extract = materialize(read_extract(wh.spark, path, table))
+                rejected = rejected_files(extract)
+                n_rejected = rejected.count()
+                if n_rejected:
+                    shown = [r["_source_file"] for r in rejected.limit(5).collect()]
+                    raise ValueError(f"bad rows in {n_rejected} file(s), e.g. {', '.join(shown)}")
                 st = wh.stage(extract.drop("_source_file", "_bad"), "bronze", table)
             except Exception as exc:
                 return None, AuditEntry("bronze", table, "failed", None, started, now(), str(exc)[:2000])

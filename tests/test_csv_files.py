@@ -49,10 +49,10 @@ def test_bad_file_keeps_published_table(spark, scratch):
     _write(bad, "prd_info.csv", [HEADER, *GOOD, *BAD])
     _write(bad, "LOC_A101.csv", ["cid,cntry", "CU-1,DE"])
     wh = Warehouse(spark, root)
-    first = load_bronze_files(wh, spark, {"crm_prd_info": good})
+    first = load_bronze_files(wh, {"crm_prd_info": good})
     assert [e.status for e in first] == ["published"]
     second = load_bronze_files(
-        Warehouse(spark, root), spark, {"crm_prd_info": bad, "erp_loc_a101": os.path.join(bad, "LOC_A101.csv")}
+        Warehouse(spark, root), {"crm_prd_info": bad, "erp_loc_a101": os.path.join(bad, "LOC_A101.csv")}
     )
     assert {e.table_name: e.status for e in second} == {"crm_prd_info": "failed", "erp_loc_a101": "published"}
     assert Warehouse(spark, root).table("bronze", "crm_prd_info").count() == len(GOOD)
