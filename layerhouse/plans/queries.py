@@ -29,7 +29,6 @@ from layerhouse.plans.silver import (
 from layerhouse.plans.extract_loads import bronze_from_extracts
 from layerhouse.plans.warehouse import Warehouse
 from layerhouse.operators.heavy import heavy_hitters
-from layerhouse.schemas import FACT_SALES_COLUMNS, TABLE_ORDER
 from layerhouse.session import checkpoint_dir
 from layerhouse.streaming import (
     BronzeSalesFeed,
@@ -41,6 +40,7 @@ from layerhouse.streaming import (
     stream_table,
 )
 from layerhouse.streaming.extracts import bronze_sales_table, stream_lines
+from layerhouse.streaming.sales import fact_table
 from layerhouse.sources import read_bronze, read_table
 from layerhouse.sources.extracts import bad_lines, validate_deliveries
 
@@ -532,7 +532,7 @@ def stream_sales_to_fact(spark: SparkSession, source_dir: str) -> DataFrame:
         f"{root}/checkpoint",
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{root}/fact_sales").select(*FACT_SALES_COLUMNS)
+    return fact_table(spark, f"{root}/fact_sales")
 
 
 def stream_extracts_to_bronze_sales(spark: SparkSession, source_dir: str) -> DataFrame:

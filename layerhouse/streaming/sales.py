@@ -8,10 +8,10 @@ batch is replayed after a restart.  The totals are a batch aggregation over
 those partials, so they are exact, never count a line twice and include late
 lines for old dates.
 
-The fact stream looks each arriving line up in the dimensions (a stream-static
-left join; the dimensions are broadcast only when their exact row count is
-small) and appends to a Parquet file sink, whose commit log makes the output
-exactly-once across restarts.
+The fact stream keys each micro-batch against the dimensions with the same
+lookups as the batch fact (broadcast under a proven row count, else salted)
+and writes it to its own batch folder, so a replayed batch overwrites itself
+and the output holds every line exactly once across restarts.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from layerhouse.operators.keys import KeyedFrame
-from layerhouse.operators.lookup import DEFAULT_BROADCAST_MAX_ROWS
+from layerhouse.plans.gold import build_fact_sales
 from layerhouse.plans.silver import repair_sales
 from layerhouse.schemas import FACT_SALES_COLUMNS, bronze_schema
 
@@ -168,35 +168,12 @@ def daily_sales_result(spark: SparkSession, target: DailySales) -> DataFrame:
     )
 
 
-def _lookup(side: KeyedFrame, key: str, value: str, limit: int) -> DataFrame:
-    df = side.df.select(F.col(key).alias(f"_{key}"), value).where(F.col(f"_{key}").isNotNull())
-    return F.broadcast(df) if side.rows <= limit else df
-
+def _write_fact_batch(dim_products: KeyedFrame, dim_customer: KeyedFrame, output: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        facts = build_fact_sales(repair_sales(batch), dim_products, dim_customer)
+        facts.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
 
-def fact_stream(
-    raw_sales: DataFrame,
-    dim_products: KeyedFrame,
-    dim_customer: KeyedFrame,
-    broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
-) -> DataFrame:
-    """Arriving lines, repaired and keyed against the dimensions, as fact rows."""
-    sales = repair_sales(raw_sales)
-    products = _lookup(dim_products, "product_number", "product_key", broadcast_max_rows)
-    customers = _lookup(dim_customer, "customer_id", "customer_key", broadcast_max_rows)
-    joined = sales.join(
-        products, sales["sls_prd_key"] == products["_product_number"], "left"
-    ).join(customers, sales["sls_cust_id"] == customers["_customer_id"], "left")
-    return joined.select(
-        F.col("sls_ord_num").alias("order_number"),
-        "product_key",
-        "customer_key",
-        F.col("sls_order_dt").alias("order_date"),
-        F.col("sls_ship_dt").alias("shipping_date"),
-        F.col("sls_due_dt").alias("due_date"),
-        F.col("sls_sales").alias("sales_amount"),
-        F.col("sls_quantity").alias("quantity"),
-        F.col("sls_price").alias("price"),
-    ).select(*FACT_SALES_COLUMNS)
+    return write
 
 
 def start_sales_to_fact(
@@ -207,19 +184,23 @@ def start_sales_to_fact(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Starts the stream appending fact rows to the Parquet table at ``output``.
+    """Starts the stream that appends fact rows under ``output/batch_id=<n>``.
 
-    Read the table by its path (``spark.read.parquet(output)``): Spark then
-    reads only files listed in the sink's commit log, never a half-written
-    micro-batch.
+    Each micro-batch is keyed exactly as the batch fact is built
+    (``plans.gold.build_fact_sales``): a dimension is broadcast only under its
+    row limit, otherwise the join is shuffled with the batch's hot keys salted.
+    A replayed batch overwrites its own folder, so the table holds every line
+    once.  Read it with :func:`fact_table`.
     """
     writer = (
-        fact_stream(raw_sales, dim_products, dim_customer)
-        .writeStream.format("parquet")
-        .option("path", output)
+        raw_sales.writeStream.foreachBatch(_write_fact_batch(dim_products, dim_customer, output))
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def fact_table(spark: SparkSession, output: str) -> DataFrame:
+    """The fact rows appended so far by :func:`start_sales_to_fact`."""
+    return spark.read.parquet(output).select(*FACT_SALES_COLUMNS)

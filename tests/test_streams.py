@@ -27,7 +27,7 @@ from layerhouse.streaming.extracts import (
     start_bronze_sales_feed,
     stream_lines,
 )
-from layerhouse.streaming.sales import start_sales_to_fact
+from layerhouse.streaming.sales import fact_table, start_sales_to_fact
 
 
 def _bag(df):
@@ -86,7 +86,7 @@ def test_fact_stream_equals_batch_fact(spark, odd, scratch):
     raw = stream_table(spark, odd, "crm_sales_details")
     start_sales_to_fact(raw, products, customers, f"{root}/out", f"{root}/ck").awaitTermination()
     start_sales_to_fact(raw, products, customers, f"{root}/out", f"{root}/ck").awaitTermination()
-    streamed = spark.read.parquet(f"{root}/out")
+    streamed = fact_table(spark, f"{root}/out")
     cols = ["order_number", "order_date", "shipping_date", "due_date", "sales_amount", "quantity", "price"]
     assert _bag(streamed.select(*cols)) == _bag(gold.fact_sales.select(*cols))
     assert streamed.count() == gold.fact_sales.count()
