@@ -140,9 +140,7 @@ def start_bronze_sales_feed(
 def bronze_sales_table(spark: SparkSession, feed: BronzeSalesFeed) -> DataFrame:
     """The maintained table: each path's records from its most recently recorded current delivery."""
     current = spark.read.parquet(feed.folder("current"))
-    latest = current.withColumn(
-        "_newest", F.row_number().over(Window.partitionBy("file_path").orderBy(F.col("batch_id").desc()))
-    ).where((F.col("_newest") == 1) & F.col("loaded_delivered_at").isNotNull())
+    latest = _latest_per(current, ["file_path"]).where(F.col("loaded_delivered_at").isNotNull())
     chosen = latest.select(
         "file_path", F.col("loaded_delivered_at").alias("delivered_at"), "batch_id"
     )
