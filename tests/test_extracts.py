@@ -9,7 +9,7 @@ from datetime import datetime
 import pytest
 
 from layerhouse.plans.extract_loads import bronze_from_extracts
-from layerhouse.schemas import TABLE_ORDER
+from layerhouse.schemas import BRONZE_COLUMNS, TABLE_ORDER
 from layerhouse.sources.extracts import bad_lines, validate_deliveries
 from tests.brute_csv import parse_line, target_of
 
@@ -98,3 +98,44 @@ def test_delivered_tables(spark, data_root, folder):
     df = spark.read.parquet(os.path.join(data_root, folder, "extract_lines.parquet"))
     rows = [tuple(r) for r in df.select("file_path", "delivered_at", "line_no", "line").collect()]
     _check(spark, df, rows)
+
+
+def test_random_lines_agree_with_plain_python(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from layerhouse.sources.extracts import classified_lines, parse_records
+
+    # Made-up lines for the test, mostly malformed on purpose.
+    rnd = random.Random(23)
+    alphabet = ['"', ",", " ", "-", "0", "1", "9", "2020", "01", "12", "31", "x", '""']
+    paths = {"p/erp/CUST_AZ12.csv": "erp_cust_az12", "p/crm/prd_info.csv": "crm_prd_info"}
+    # Valid and invalid spellings per column type.
+    variants = {
+        "bigint": ["7", " 7 ", "-3", "", '""', "abc", "12.5", '"8"', "99999999999999999999"],
+        "int": ["7", " 7 ", "-3", "", '""', "abc", "2147483648", '"8"'],
+        "date": ["2020-01-31", "20200131", "", "2020-02-30", "2019-13-01", " 2020-01-31", '"2020-01-31"'],
+        "string": ["a", " b ", "", '""', '"x,y"', '"q""uote"', 'un"quoted', '"open'],
+    }
+    rows = []
+    for i in range(3000):
+        path = rnd.choice(list(paths))
+        if rnd.random() < 0.5:
+            n = rnd.randint(0, 24)
+            line = "".join(rnd.choice(alphabet) for _ in range(n))
+        else:
+            kinds = [kind for _, kind in BRONZE_COLUMNS[paths[path]]]
+            if rnd.random() < 0.1:
+                kinds = kinds[:-1] if rnd.random() < 0.5 else [*kinds, "string"]
+            line = ",".join(rnd.choice(variants[k]) if rnd.random() < 0.5 else variants[k][0] for k in kinds)
+        rows.append((path, datetime(2026, 1, 1), i + 2, line))
+    df = spark.createDataFrame(rows, LINE_SCHEMA)
+    flags = {r.line_no: r.bad for r in classified_lines(df).collect()}
+    for path, _, no, line in rows:
+        assert flags[no] == (parse_line(paths[path], line) is None), line
+    for path, table in paths.items():
+        good = classified_lines(df).where(~F.col("bad") & (F.col("target_table") == table))
+        got = Counter(tuple(r) for r in parse_records(good, table).collect())
+        want = Counter(parse_line(table, l) for p, _, _, l in rows if p == path and parse_line(table, l) is not None)
+        assert got == want, table
