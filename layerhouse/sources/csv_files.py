@@ -8,9 +8,12 @@ spaces around them, dates are ``YYYY-MM-DD`` or ``YYYYMMDD``.
 
 Spark's CSV reader maps both empty forms to NULL by default; a quoted empty
 field is therefore read as a marker string and turned back into ``""``.
-Records with the wrong number of fields are kept whole in a corrupt-record
-column, so a bad row is reported instead of silently padded or cut.  Files are
-split across tasks as usual (``multiLine`` stays off).
+Records with the wrong number of fields or an unclosed quote are kept whole in
+a corrupt-record column, so a bad row is reported instead of silently padded or
+cut; text after a closing quote fails the read.  One difference from the line
+rules remains: Spark's parser keeps a quote inside an unquoted field (``a"b``)
+as a literal character, where the line rules reject the line.  Files are split
+across tasks as usual (``multiLine`` stays off).
 """
 
 from __future__ import annotations
@@ -60,6 +63,7 @@ def read_extract(spark: SparkSession, path: str, table: str) -> DataFrame:
         .option("escape", '"')
         .option("emptyValue", _QUOTED_EMPTY)
         .option("mode", "PERMISSIVE")
+        .option("unescapedQuoteHandling", "RAISE_ERROR")
         .option("columnNameOfCorruptRecord", _CORRUPT)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
