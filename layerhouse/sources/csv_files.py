@@ -1,92 +1,62 @@
-"""Typed reads of CSV extract files from a landing folder.
+"""Typed reads of CSV extract files from a landing folder, under the delivered-line rules.
 
-Files have a header line, comma separators and ``"`` as quote and escape.
-Fields bind by position to the target table's columns.  The same value rules
-as for delivered lines apply (see ``sources.extracts``): an unquoted empty field
-is NULL while a quoted empty field is the empty string, integers may carry
-spaces around them, dates are ``YYYY-MM-DD`` or ``YYYYMMDD``.
-
-Spark's CSV reader maps both empty forms to NULL by default; a quoted empty
-field is therefore read as a marker string and turned back into ``""``.
-Records with the wrong number of fields or an unclosed quote are kept whole in
-a corrupt-record column, so a bad row is reported instead of silently padded or
-cut; text after a closing quote fails the read.  One difference from the line
-rules remains: Spark's parser keeps a quote inside an unquoted field (``a"b``)
-as a literal character, where the line rules reject the line.  Files are split
-across tasks as usual (``multiLine`` stays off).
+Files are read as text lines (Spark splits large files across tasks as usual).
+Each file's first line is its header: the first line of the file's first block,
+found with one row per file, which is broadcast into an anti-join when there
+are at most ``broadcast_max_files`` files.  Every other line is checked and
+typed with exactly the rules of delivered lines (``sources.extracts``):
+comma separated, ``"`` quotes and escapes, positional binding to the target
+table's columns, an unquoted empty field is NULL and a quoted empty field the
+empty string, integers may carry spaces around them, dates are ``YYYY-MM-DD``
+or ``YYYYMMDD``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from layerhouse.schemas import BRONZE_COLUMNS
+from layerhouse.sources.extracts import fields, line_ok, typed_value
 
-_QUOTED_EMPTY = "\u0000quoted-empty\u0000"
-_CORRUPT = "_corrupt_record"
-_INTEGER = "^-?[0-9]+$"
-_DASHED_DATE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_COMPACT_DATE = "^[0-9]{8}$"
-
-
-def _typed(value: Column, kind: str) -> Column:
-    if kind in ("int", "bigint"):
-        text = F.trim(value)
-        return F.when(text.rlike(_INTEGER), text.try_cast(kind)).cast(kind)
-    if kind == "date":
-        compact = F.concat_ws(
-            "-", F.substring(value, 1, 4), F.substring(value, 5, 2), F.substring(value, 7, 2)
-        )
-        text = F.when(value.rlike(_DASHED_DATE), value).when(value.rlike(_COMPACT_DATE), compact)
-        return text.try_cast("date")
-    return value
+DEFAULT_BROADCAST_MAX_FILES = 1_000_000
 
 
-def read_extract(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Rows of the CSV files at ``path`` typed as ``table``, with ``_source_file`` and ``_bad``.
+def read_extract(
+    spark: SparkSession, path: str, table: str, broadcast_max_files: int = DEFAULT_BROADCAST_MAX_FILES
+) -> DataFrame:
+    """Data lines of the CSV files at ``path`` typed as ``table``, with ``_source_file`` and ``_bad``.
 
-    ``_bad`` marks a row with the wrong number of fields or a value that does
-    not convert; callers decide whether one bad row rejects the file.
+    ``_bad`` marks a line that is not a good record of ``table``; callers
+    decide whether one bad line rejects the file.  ``path`` is a file, a
+    folder or a glob.
     """
-    columns = BRONZE_COLUMNS[table]
-    raw_schema = T.StructType(
-        [T.StructField(name, T.StringType()) for name, _ in columns]
-        + [T.StructField(_CORRUPT, T.StringType())]
+    lines = spark.read.text(path).select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("_source_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_pos"),
     )
-    raw = (
-        spark.read.schema(raw_schema)
-        .option("header", True)
-        .option("sep", ",")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("emptyValue", _QUOTED_EMPTY)
-        .option("mode", "PERMISSIVE")
-        .option("unescapedQuoteHandling", "RAISE_ERROR")
-        .option("columnNameOfCorruptRecord", _CORRUPT)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
+    headers = (
+        lines.where(F.col("_block") == 0)
+        .groupBy("_source_file")
+        .agg(F.min("_pos").alias("_pos"))
     )
-    values = {
-        name: F.when(F.col(name) == F.lit(_QUOTED_EMPTY), F.lit("")).otherwise(F.col(name))
-        for name, _ in columns
-    }
-    typed = [_typed(values[name], kind).alias(name) for name, kind in columns]
-    bad = F.col(_CORRUPT).isNotNull()
-    for name, kind in columns:
-        if kind != "string":
-            bad = bad | (values[name].isNotNull() & _typed(values[name], kind).isNull())
-    return raw.select(
-        *typed,
-        F.col("_metadata.file_path").alias("_source_file"),
-        bad.alias("_bad"),
+    if headers.count() <= broadcast_max_files:
+        headers = F.broadcast(headers)
+    data = lines.join(headers, ["_source_file", "_pos"], "left_anti").select(
+        "line", "_source_file", fields(F.col("line")).alias("_fields")
     )
+    parts = F.col("_fields")
+    typed = [
+        typed_value(F.get(parts, i), kind).alias(name)
+        for i, (name, kind) in enumerate(BRONZE_COLUMNS[table])
+    ]
+    return data.select(*typed, "_source_file", (~line_ok(parts, F.lit(table))).alias("_bad"))
 
 
 def rejected_files(extract: DataFrame) -> DataFrame:
-    """Files of a :func:`read_extract` result with at least one bad row, with their bad-row count."""
+    """Files of a :func:`read_extract` result with at least one bad line, with their bad-line count."""
     return (
         extract.groupBy("_source_file")
         .agg(F.count_if(F.col("_bad")).alias("bad_rows"))

@@ -57,3 +57,34 @@ def test_bad_file_keeps_published_table(spark, scratch):
     assert {e.table_name: e.status for e in second} == {"crm_prd_info": "failed", "erp_loc_a101": "published"}
     assert Warehouse(spark, root).table("bronze", "crm_prd_info").count() == len(GOOD)
     assert Warehouse(spark, root).table("bronze", "erp_loc_a101").count() == 1
+
+
+def test_split_files_follow_the_line_rules(spark, scratch):
+    import random
+
+    from layerhouse.schemas import BRONZE_COLUMNS
+
+    # Made-up landing lines for the test, many of them malformed on purpose.
+    rnd = random.Random(31)
+    variants = {
+        "bigint": ["7", " 7 ", "-3", "", '""', "abc", '"8"'],
+        "int": ["7", " 7 ", "-3", "", '""', "abc", "2147483648", '"8"'],
+        "date": ["2020-01-31", "20200131", "", "2020-02-30", " 2020-01-31", '"2020-01-31"'],
+        "string": ["a", " b ", "", '""', '"x,y"', '"q""uote"', 'un"quoted', '"open', 'a"b"c'],
+    }
+    kinds = [kind for _, kind in BRONZE_COLUMNS["crm_prd_info"]]
+    folder = os.path.join(scratch, "landing-split")
+    expected = []
+    for f in range(3):
+        lines = [",".join(rnd.choice(variants[k]) for k in kinds) for _ in range(150)]
+        _write(folder, f"prd_info_{f}.csv", [HEADER, *lines])
+        expected += lines
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        got = read_extract(spark, folder, "crm_prd_info").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(got) == len(expected)
+    assert sum(r["_bad"] for r in got) == sum(parse_line("crm_prd_info", line) is None for line in expected)
+    good = Counter(tuple(r)[:7] for r in got if not r["_bad"])
+    assert good == Counter(p for p in (parse_line("crm_prd_info", line) for line in expected) if p is not None)
