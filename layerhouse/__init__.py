@@ -10,6 +10,8 @@ Sub-packages:
 * ``plans`` -- the sales warehouse itself: silver and gold builds, reports,
   quality suites, staged loads and one job function per published query.
 * ``streaming`` -- Structured Streaming versions of the sales loads.
+
+``python -m layerhouse <job> <source_dir>`` runs one job from the command line.
 """
 
 __version__ = "0.1.0"
