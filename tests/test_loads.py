@@ -140,3 +140,16 @@ def test_refresh_continues_on_old_rows_of_a_failed_bronze_table(spark, sf0001, s
     assert set(tables) == set(TABLE_ORDER)
     assert tables["erp_loc_a101"].count() == first.staged["erp_loc_a101"].rows
     loads.load_silver(Warehouse(spark, root), tables)
+
+
+def test_full_refresh_and_append(spark, sf0001, scratch):
+    wh = Warehouse(spark, os.path.join(scratch, "wh-append"))
+    cats = read_bronze(spark, sf0001, ["erp_px_cat_g1v2"])["erp_px_cat_g1v2"]
+    st = wh.full_refresh(cats, "bronze", "erp_px_cat_g1v2")
+    assert wh.table("bronze", "erp_px_cat_g1v2").count() == st.rows
+    wh.append(cats.select("maintenance", "subcat", "cat", "id"), "bronze", "erp_px_cat_g1v2")
+    table = wh.table("bronze", "erp_px_cat_g1v2")
+    assert table.count() == 2 * st.rows
+    assert Counter(tuple(r) for r in table.collect()) == Counter(
+        {k: 2 * v for k, v in Counter(tuple(r) for r in cats.collect()).items()}
+    )
