@@ -2,14 +2,26 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from layerhouse.llm.decontaminate import find_leaks
 from layerhouse.llm.exact_dedup import exact_duplicates
+from layerhouse.llm.quality import classify_quality
 from layerhouse.llm.reshard import ROW_OVERHEAD, reshard
-from layerhouse.llm.secrets import find_secrets
+from layerhouse.llm.secret_scan import find_secrets
+from layerhouse.llm.sentencepiece_fst import encode_documents
+from layerhouse.llm.simhash import simhash_groups
 
 SHARDS = 40
+TOKENIZER_FILE = "piece_bpe_32k.model"
+
+
+def tokenizer_model() -> str:
+    """Path of the SentencePiece model in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -39,3 +51,23 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the secrets in its text."""
     return find_secrets(_table(spark, folder, "documents"))
+
+
+def near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its fingerprint and its group of near-duplicates."""
+    return simhash_groups(_table(spark, folder, "documents"), shingle_words=3, max_distance=3)
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as SentencePiece ids, with a check that they decode to its text."""
+    return encode_documents(_table(spark, folder, "documents"), tokenizer_model())
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that stand in a document, one row per document and item."""
+    return find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its quality score and whether it is kept."""
+    return classify_quality(_table(spark, folder, "documents"))
