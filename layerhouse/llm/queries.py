@@ -9,13 +9,22 @@ from pyspark.sql import functions as F
 
 from layerhouse.llm.decontaminate import find_leaks
 from layerhouse.llm.exact_dedup import exact_duplicates
+from layerhouse.llm.personal_data import find_personal_data
 from layerhouse.llm.quality import classify_quality
 from layerhouse.llm.reshard import ROW_OVERHEAD, reshard
 from layerhouse.llm.secret_scan import find_secrets
 from layerhouse.llm.sentencepiece_fst import encode_documents
 from layerhouse.llm.simhash import simhash_groups
+from layerhouse.llm.url_filter import UrlRule, judge_urls
 
 SHARDS = 40
+URL_RULES = (
+    UrlRule("allow", "org"),
+    UrlRule("block", "example.org", "/es/"),
+    UrlRule("block", "example.org", "/en/1"),
+    UrlRule("allow", "com", "/fr/"),
+    UrlRule("block", "com", "/de/"),
+)
 TOKENIZER_FILE = "piece_bpe_32k.model"
 
 
@@ -71,3 +80,13 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its quality score and whether it is kept."""
     return classify_quality(_table(spark, folder, "documents"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the personal data in its text."""
+    return find_personal_data(_table(spark, folder, "documents"))
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page with the verdict on its URL."""
+    return judge_urls(_table(spark, folder, "pages"), URL_RULES)
