@@ -31,7 +31,7 @@ def lookup_keys(
     lookup_key: str,
     values: Sequence[str],
     lookup_rows: int | None,
-    broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+    broadcast_max_rows: int | None = None,
     salt_buckets: int | None = None,
     how: str = "left",
 ) -> DataFrame:
@@ -40,6 +40,8 @@ def lookup_keys(
     ``how`` is ``"left"`` (keep unmatched fact rows with NULL values) or
     ``"inner"`` (drop them).
     """
+    if broadcast_max_rows is None:
+        broadcast_max_rows = DEFAULT_BROADCAST_MAX_ROWS
     if how not in ("left", "inner"):
         raise ValueError(f"unsupported join type {how!r}")
     side = lookup.select(F.col(lookup_key).alias("_lookup_key"), *values).where(
@@ -96,18 +98,17 @@ def _salted_join(
         "_salt", F.when(is_hot | F.col(fact_key).isNull(), spread).otherwise(F.lit(0))
     )
     side_hot = F.col("_lookup_key").isin(hot) if hot else F.lit(False)
-    salted_side = side.withColumn(
-        "_salt",
+    # The fact may have been built from this very dimension, so the looked-up columns get new names.
+    renamed = [F.col(v).alias(f"_looked_up_{i}") for i, v in enumerate(values)]
+    salted_side = side.select("_lookup_key", *renamed).withColumn(
+        "_side_salt",
         F.explode(
             F.when(side_hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
         ),
     )
-    cond = (F.col(fact_key) == F.col("_lookup_key")) & (
-        salted_fact["_salt"] == salted_side["_salt"]
-    )
-    joined = salted_fact.join(salted_side, cond, how)
-    keep = [salted_fact[c] for c in fact.columns] + [salted_side[v] for v in values]
-    return joined.select(*keep)
+    cond = (F.col(fact_key) == F.col("_lookup_key")) & (F.col("_salt") == F.col("_side_salt"))
+    looked_up = [F.col(f"_looked_up_{i}").alias(v) for i, v in enumerate(values)]
+    return salted_fact.join(salted_side, cond, how).select(*fact.columns, *looked_up)
 
 
 def left_join_on_key(

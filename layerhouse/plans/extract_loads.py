@@ -104,7 +104,7 @@ def load_bronze(
                 records = parse_records(chosen.where(F.col("_target") == F.lit(table)), table)
                 st = wh.stage(records, "bronze", table)
             except Exception as exc:
-                return None, AuditEntry("bronze", table, "failed", None, started, now(), str(exc)[:2000])
+                return None, AuditEntry("bronze", table, "failed", None, started, now(), str(exc))
             return st, AuditEntry("bronze", table, "published", st.rows, started, now())
 
         return task
@@ -119,7 +119,7 @@ def load_bronze(
                 wh.publish([st])
                 staged[table] = st
             except Exception as exc:
-                entry.status, entry.error = "failed", str(exc)[:2000]
+                entry.status, entry.error = "failed", str(exc)
         audit.append(entry)
     wh.record([*audit, layer_entry("bronze", audit)])
     wh.record_files(_file_audit(plan.current, audit))
@@ -172,13 +172,12 @@ def load_bronze_files(wh: Warehouse, sources: dict[str, str]) -> list[AuditEntry
             try:
                 extract = materialize(read_extract(wh.spark, path, table))
                 rejected = rejected_files(extract)
-                n_rejected = rejected.count()
-                if n_rejected:
-                    shown = [r["_source_file"] for r in rejected.limit(5).collect()]
-                    raise ValueError(f"bad rows in {n_rejected} file(s), e.g. {', '.join(shown)}")
+                names = [r["_source_file"] for r in rejected.collect()]
+                if names:
+                    raise ValueError(f"bad rows in {len(names)} file(s): {', '.join(sorted(names))}")
                 st = wh.stage(extract.drop("_source_file", "_bad"), "bronze", table)
             except Exception as exc:
-                return None, AuditEntry("bronze", table, "failed", None, started, now(), str(exc)[:2000])
+                return None, AuditEntry("bronze", table, "failed", None, started, now(), str(exc))
             return st, AuditEntry("bronze", table, "published", st.rows, started, now())
 
         return task

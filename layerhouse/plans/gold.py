@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from layerhouse.functions import prefer_source
 from layerhouse.operators import KeyedFrame, add_surrogate_key, current_rows, lookup_keys
-from layerhouse.operators.lookup import DEFAULT_BROADCAST_MAX_ROWS, left_join_on_key
+from layerhouse.operators.lookup import left_join_on_key
 from layerhouse.plans.warehouse import run_concurrently
 from layerhouse.schemas import FACT_SALES_COLUMNS
 
@@ -86,7 +86,7 @@ def build_fact_sales(
     sales: DataFrame,
     dim_products: KeyedFrame,
     dim_customer: KeyedFrame,
-    broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+    broadcast_max_rows: int | None = None,
 ) -> DataFrame:
     """One row per repaired sales line and dimension match, with both surrogate keys."""
     with_product = lookup_keys(

@@ -60,7 +60,7 @@ def _stage_all(
             try:
                 st = wh.stage(tables[name], layer, name)
             except Exception as exc:
-                return None, AuditEntry(layer, name, "failed", None, started, now(), str(exc)[:2000])
+                return None, AuditEntry(layer, name, "failed", None, started, now(), str(exc))
             return st, AuditEntry(layer, name, "staged", st.rows, started, now())
 
         return task

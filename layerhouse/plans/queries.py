@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from layerhouse.plans import extract_loads, loads
 from layerhouse.plans import gold_checks as qg
@@ -97,12 +98,28 @@ def silver_categories(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer dimension: CRM customers with ERP demographics and location, dense keys by id."""
-    return gold_layer(spark, source_dir).dim_customer
+    return gold_plan.build_dim_customer(
+        silver_customers(spark, source_dir),
+        silver_demographics(spark, source_dir),
+        silver_locations(spark, source_dir),
+    ).df
 
 
 def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product dimension: current versions with category details, dense keys by start date and number."""
-    return gold_layer(spark, source_dir).dim_products
+    return gold_plan.build_dim_products(
+        silver_products(spark, source_dir), silver_categories(spark, source_dir)
+    ).df
+
+
+def dim_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten rows of each dimension, for a quick look; the other dimension's columns are NULL."""
+    customers, products = dim_customer(spark, source_dir), dim_products(spark, source_dir)
+    shown = reports.preview(customers, 10).select(F.lit("dim_customer").alias("table_name"), "*")
+    return shown.unionByName(
+        reports.preview(products, 10).select(F.lit("dim_products").alias("table_name"), "*"),
+        allowMissingColumns=True,
+    )
 
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:

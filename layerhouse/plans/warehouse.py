@@ -167,21 +167,25 @@ class Warehouse:
         ]
         if rows:
             log = self.spark.createDataFrame(rows, AUDIT_SCHEMA)
-            log.coalesce(1).write.mode("append").parquet(f"{self.root}/_audit/load_log")
+            log.coalesce(1).write.parquet(self._log_folder("load_log"))
 
     def load_log(self) -> DataFrame:
         """Every audit entry recorded under this root."""
-        return self.spark.read.schema(AUDIT_SCHEMA).parquet(f"{self.root}/_audit/load_log")
+        log = self.spark.read.option("recursiveFileLookup", "true").schema(AUDIT_SCHEMA)
+        return log.parquet(f"{self.root}/_audit/load_log")
 
     def record_files(self, files: DataFrame) -> None:
         """Appends per-file audit rows (a DataFrame, written by the executors) to the file log."""
-        files.withColumn("run_id", _lit(self.run_id)).write.mode("append").parquet(
-            f"{self.root}/_audit/file_log"
-        )
+        files.withColumn("run_id", _lit(self.run_id)).write.parquet(self._log_folder("file_log"))
 
     def file_log(self) -> DataFrame:
         """Every per-file audit row recorded under this root."""
-        return self.spark.read.parquet(f"{self.root}/_audit/file_log")
+        log = self.spark.read.option("recursiveFileLookup", "true")
+        return log.parquet(f"{self.root}/_audit/file_log")
+
+    def _log_folder(self, log: str) -> str:
+        """A new folder per write: loads that end at the same time must not share temporary files."""
+        return f"{self.root}/_audit/{log}/{self.run_id}-{uuid.uuid4().hex}"
 
 
 def now() -> datetime:

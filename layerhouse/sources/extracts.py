@@ -24,13 +24,12 @@ from pyspark.sql import functions as F
 
 from layerhouse.schemas import BRONZE_COLUMNS, EXTRACT_FILES
 
-# A comma outside quotes: followed by an even number of quote characters.
-_FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-# One well-formed field: quoted with doubled inner quotes, or unquoted without quotes.
-_FIELD_SHAPE = '^(?:"(?:[^"]|"")*"|[^"]*)$'
-_INTEGER = "^-?[0-9]+$"
-_DASHED_DATE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_COMPACT_DATE = "^[0-9]{8}$"
+# One well-formed field: quoted with doubled inner quotes, or unquoted without quotes.  Possessive
+# repetition keeps the match from recursing, whatever the field's length.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_INTEGER = r"^-?[0-9]+\z"
+_DASHED_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_COMPACT_DATE = r"^[0-9]{8}\z"
 
 
 def target_table(file_path: Column) -> Column:
@@ -43,8 +42,10 @@ def target_table(file_path: Column) -> Column:
 
 
 def fields(line: Column) -> Column:
-    """The raw (still quoted) fields of a CSV line, as an array."""
-    return F.split(line, _FIELD_SPLIT, -1)
+    """The raw (still quoted) fields of a CSV line, as an array; NULL if a field is malformed."""
+    led = F.concat(F.lit(","), line)
+    found = F.regexp_extract_all(led, F.lit(f",({_FIELD})"), F.lit(1))
+    return F.when(led.rlike(rf"^(?:,{_FIELD})*+\z"), found)
 
 
 def _is_quoted(raw: Column) -> Column:
@@ -83,20 +84,19 @@ def typed_value(raw: Column, kind: str) -> Column:
 
 
 def field_ok(raw: Column, kind: Column) -> Column:
-    """Whether one raw field is well formed and converts to ``kind`` (NULL counts as converting).
+    """Whether one raw field converts to ``kind`` (NULL counts as converting).
 
     ``kind`` is a string column (``int``, ``bigint``, ``date`` or ``string``),
     so one compact expression serves every column of every target table.
     """
     value = field_value(raw)
-    converts = (
+    return (
         F.when(kind == F.lit("string"), F.lit(True))
         .when(value.isNull(), F.lit(True))
         .when(kind == F.lit("date"), typed_value(raw, "date").isNotNull())
         .when(kind == F.lit("int"), typed_value(raw, "int").isNotNull())
         .otherwise(typed_value(raw, "bigint").isNotNull())
     )
-    return raw.rlike(_FIELD_SHAPE) & converts
 
 
 def column_kinds(target: Column) -> Column:
