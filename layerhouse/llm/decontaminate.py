@@ -5,11 +5,8 @@ divided by the item's score with itself, so a passage that holds a whole item sc
 for it whatever the item's length, and one threshold serves all items.  Passages overlap
 by half and are twice as long as the longest item, so every item lies whole in one of them.
 
-Most passages are discarded on upper bounds alone.  Terms too common to matter together
-(they cannot reach half the threshold in any item) are left out of the first bound,
-which is a running sum over the text.  What remains is searched with block-max WAND:
-items lie in blocks with a largest weight per term, and only blocks whose bound reaches the
-threshold are scored.  Every passage and item above the threshold is then verified by
+The search is block-max WAND: items lie in blocks with a largest weight per term, and only
+blocks whose sum of largest weights reaches the threshold are scored.  Every passage and item above the threshold is then verified by
 five-word shingles: at least 80% of the question's and of the answer's must be in the passage.
 """
 
@@ -17,18 +14,20 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass, field
+from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 SHINGLE_WORDS = 5
 K1, B = 1.2, 0.75
-BLOCK_ITEMS = 16
+BLOCK_ITEMS = 4
 #: Characters of benchmark text that one index holds; a larger benchmark is searched in several parts.
 INDEX_CHARACTERS = 50_000_000
 
@@ -75,10 +74,7 @@ class BenchmarkIndex:
         mean = sum(n for n, *_ in items) / max(1, len(items))
         frequency = Counter(t for *_, w in items for t in set(w))
         self.terms = {t: k for k, t in enumerate(frequency)}
-        # term -> block -> [(item, weight)]
-        self.postings: list[dict[int, list[tuple[int, float]]]] = [defaultdict(list) for _ in self.terms]
-        common = np.zeros(len(items))
-        weights = []
+        postings: list[list[tuple[int, float]]] = [[] for _ in self.terms]
         for at, (n, _, _, words) in enumerate(items):
             weight = {
                 t: math.log(1 + (len(items) - frequency[t] + 0.5) / (frequency[t] + 0.5))
@@ -86,50 +82,42 @@ class BenchmarkIndex:
                 for t, c in Counter(words).items()
             }
             own = sum(weight.values())
-            weights.append({t: w / own for t, w in weight.items()})
-            for t, w in weights[-1].items():
-                self.postings[self.terms[t]][at // BLOCK_ITEMS].append((at, w))
-        self.block_max = [{b: max(w for _, w in p) for b, p in blocks.items()} for blocks in self.postings]
-        self.bound = np.array([max(b.values()) for b in self.block_max] + [0.0])
-        for t, _ in frequency.most_common():
-            added = common.copy()
-            for posts in self.postings[self.terms[t]].values():
-                for at, w in posts:
-                    added[at] += w
-            if added.max() > self.threshold / 2:
-                break
-            common = added
-            self.bound[self.terms[t]] = 0.0
-        self.rest = common.max(initial=0.0)
-
-    def search(self, words: Sequence[str]) -> list[tuple[int, float]]:
-        """All items that reach the threshold for the passage ``words``, by block-max WAND."""
-        found = [k for t in set(words) if (k := self.terms.get(t)) is not None]
-        bounds: dict[int, float] = defaultdict(float)
-        for k in found:
-            for block, most in self.block_max[k].items():
-                bounds[block] += most
-        scores: dict[int, float] = defaultdict(float)
-        for block in [b for b, most in bounds.items() if most >= self.threshold - 1e-9]:
-            for k in found:
-                for at, weight in self.postings[k].get(block, ()):
-                    scores[at] += weight
-        return [(at, score) for at, score in scores.items() if score >= self.threshold - 1e-9]
+            for t, w in weight.items():
+                postings[self.terms[t]].append((at, w / own))
+        # Per term: items and weights, and the blocks they are in with the largest weight of each.
+        self.items = [np.array([at for at, _ in p]) for p in postings]
+        self.weights = [np.array([w for _, w in p]) for p in postings]
+        starts = [np.unique(i // BLOCK_ITEMS, return_index=True) for i in self.items]
+        self.blocks = [blocks for blocks, _ in starts]
+        self.block_max = [np.maximum.reduceat(w, at) for w, (_, at) in zip(self.weights, starts, strict=True)]
+
+    def search(self, found: Collection[int]) -> list[tuple[int, float]]:
+        """All items that reach the threshold for a passage with the terms ``found``, by block-max WAND."""
+        if not found:
+            return []
+        bounds = np.bincount(
+            np.concatenate([self.blocks[k] for k in found]), np.concatenate([self.block_max[k] for k in found])
+        )
+        reached = bounds >= self.threshold - 1e-9
+        if not reached.any():
+            return []
+        items = np.concatenate([self.items[k] for k in found])
+        weights = np.concatenate([self.weights[k] for k in found])
+        inside = reached[items // BLOCK_ITEMS]
+        scores = np.bincount(items[inside], weights[inside])
+        return [(at, float(scores[at])) for at in np.nonzero(scores >= self.threshold - 1e-9)[0].tolist()]
 
     def leaks(self, text: str, overlap: float) -> list[tuple[int, float, float]]:
         """Items in ``text`` as (id, best score, overlap), where question and answer both overlap enough."""
         words = words_of(text)
         if not words or not self.ids:
             return []
-        missing = len(self.terms)
-        known = np.fromiter((self.terms.get(w, missing) for w in words), np.int64, len(words))
         step = self.longest
-        sums = np.add.reduceat(self.bound[known], range(0, len(words), step))
-        bounds = sums + np.append(sums[1:], 0.0) + self.rest
+        halves = [{*map(self.terms.get, words[at : at + step])} - {None} for at in range(0, len(words), step)]
         best: dict[int, tuple[float, float]] = {}
-        for at in np.nonzero(bounds >= self.threshold - 1e-9)[0].tolist():
+        for at, (first, second) in enumerate(zip_longest(halves, halves[1:], fillvalue=frozenset())):
             passage = words[at * step : (at + 2) * step]
-            for item, score in self.search(passage):
+            for item, score in self.search(first | second):
                 share = min(overlap_share(part, passage) for part in self.parts[item])
                 if share >= overlap:
                     best[item] = max(best.get(item, (0.0, 0.0)), (score, share))
@@ -169,13 +157,14 @@ def find_leaks(
     found = None
     for part in range(passes):
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(passes)) == part).collect()
-        leaks = _search_part(chosen, [r.id for r in rows], [r.text for r in rows], threshold, overlap, schema)
+        id_type = to_arrow_type(items.schema["id"].dataType)
+        leaks = _search_part(chosen, [r.id for r in rows], [r.text for r in rows], id_type, threshold, overlap, schema)
         found = found.unionAll(leaks) if found else leaks
     return found
 
 
 def _search_part(
-    docs: DataFrame, ids: list[int], texts: list[str], threshold: float, overlap: float, schema: str
+    docs: DataFrame, ids: list, texts: list[str], id_type: pa.DataType, threshold: float, overlap: float, schema: str
 ) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast((ids, texts))
 
@@ -192,7 +181,7 @@ def _search_part(
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).take(pa.array(at, pa.int64())),
-                    pa.array(items, pa.int64()) if not items or isinstance(items[0], int) else pa.array(items),
+                    pa.array(items, id_type),
                     pa.array(scores, pa.float64()),
                     pa.array(shares, pa.float64()),
                 ],
