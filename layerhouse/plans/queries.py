@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerhouse.plans import extract_loads, loads
+from layerhouse.plans import analysis, extract_loads, loads
 from layerhouse.plans import gold_checks as qg
 from layerhouse.plans import reports
 from layerhouse.plans import silver_checks as qs
@@ -172,6 +172,30 @@ def product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.product_performance(g.fact_sales, g.dim_products)
 
 
+def customer_retention_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many customers of each first-order month order again in later months."""
+    return analysis.customer_retention(
+        _bronze(spark, source_dir, "crm_sales_details"), _bronze(spark, source_dir, "crm_cust_info")
+    )
+
+
+def customer_source_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which sources know each customer number, and where CRM and ERP genders conflict."""
+    return analysis.customer_sources(
+        _bronze(spark, source_dir, "crm_cust_info"),
+        silver_demographics(spark, source_dir),
+        silver_locations(spark, source_dir),
+    )
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five products most often bought in the same order with each product."""
+    return analysis.bought_together(_bronze(spark, source_dir, "crm_sales_details"), silver_products(spark, source_dir))
+
+
+def sales_margin_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, cost and margin per category, at the cost of the version valid on the order date."""
+    return analysis.margin_by_category(silver_sales(spark, source_dir), silver_products(spark, source_dir))
 
 
 def approx_fact_profile(spark: SparkSession, source_dir: str) -> DataFrame:
