@@ -13,6 +13,7 @@ and adaptive execution splits a skewed delivery.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -28,7 +29,7 @@ from layerhouse.plans.warehouse import (
 )
 from layerhouse.schemas import TABLE_ORDER
 from layerhouse.session import materialize
-from layerhouse.sources.csv_files import read_extract, rejected_files
+from layerhouse.sources.csv_files import landing_lines, read_extract, rejected_files
 from layerhouse.sources.extracts import (
     current_deliveries,
     current_lines,
@@ -50,9 +51,9 @@ class ExtractPlan:
     paths: int
 
 
-def plan_extracts(lines: DataFrame) -> ExtractPlan:
-    """Validates every delivery and picks each path's current one (both checkpointed)."""
-    validation = materialize(validate_deliveries(lines))
+def plan_extracts(lines: DataFrame, validation: DataFrame | None = None) -> ExtractPlan:
+    """Validates every delivery, unless that is done, and picks each path's current one (both checkpointed)."""
+    validation = materialize(validate_deliveries(lines) if validation is None else validation)
     current = materialize(current_deliveries(validation))
     return ExtractPlan(validation, current, current.count())
 
@@ -81,16 +82,20 @@ class BronzeLoad:
 
 
 def load_bronze(
-    wh: Warehouse, lines: DataFrame, broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS
+    wh: Warehouse,
+    lines: DataFrame,
+    broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+    validation: DataFrame | None = None,
 ) -> BronzeLoad:
     """Refreshes the six bronze tables from the extracts, each on its own.
 
     A table whose write fails keeps its published rows and the others still
     load; every table's outcome and elapsed time goes to the load audit.  The
     result reports, per file path, the delivery loaded, its rows and the
-    number of rejected deliveries.
+    number of rejected deliveries.  ``validation`` is what ``validate_deliveries`` gives for
+    ``lines``, if that is known already.
     """
-    plan = plan_extracts(lines)
+    plan = plan_extracts(lines, validation)
     current = F.broadcast(plan.current) if plan.paths <= broadcast_max_rows else plan.current
     # The current deliveries' lines, selected in one pass over all lines and shared by the six parses.
     chosen = materialize(
@@ -201,11 +206,33 @@ def bronze_tables_after(wh: Warehouse, load: BronzeLoad) -> dict[str, DataFrame]
     stops the refresh.
     """
     tables = {}
+    published = {} if len(load.staged) == len(TABLE_ORDER) else wh.tables("bronze")
     for name in TABLE_ORDER:
         if name in load.staged:
             tables[name] = wh.read_staged(load.staged[name])
-        elif wh.has_table("bronze", name):
-            tables[name] = wh.table("bronze", name)
+        elif name in published:
+            tables[name] = published[name]
         else:
             raise RuntimeError(f"bronze table {name} failed to load and has no earlier version")
     return tables
+
+
+def land_folder(wh: Warehouse, folder: str) -> None:
+    """Takes in a folder of landing CSV files: stores their lines and every file's verdict.
+
+    Each file is one delivery, stamped with the time of this call.  A folder that was taken in before
+    adds nothing, so a stopped load can be repeated.  Only this folder's lines are validated.
+    """
+    arrived = landing_lines(wh.spark, folder).withColumn("delivered_at", F.lit(now()))
+    lines = arrived.select("file_path", "delivered_at", "line_no", "line")
+    part = f"folder-{uuid.uuid4().hex}"
+    stored = wh.stage(lines, "landing", "lines", part)
+    verdicts = wh.stage(validate_deliveries(wh.read_staged(stored)), "landing", "files", part)
+    wh.append_files(stored, folder)
+    wh.append_files(verdicts, folder)
+
+
+def load_landed(wh: Warehouse) -> BronzeLoad:
+    """Refreshes bronze from the landed files: each path holds the rows of its latest good file."""
+    landed = wh.tables("landing")
+    return load_bronze(wh, landed["lines"], validation=landed["files"])

@@ -7,13 +7,16 @@ rows and count are then read from that much smaller table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from layerhouse.operators.quality import RowRule, flag_column, flagged_rows
+from layerhouse.plans.extract_loads import bronze_tables_after, land_folder, load_landed
 from layerhouse.plans.gold import GoldLayer, build_gold
 from layerhouse.plans.gold_checks import (
     GOLD_CHECKS,
@@ -77,7 +80,13 @@ def _stage_all(
 
 def _publish(wh: Warehouse, load: LayerLoad) -> LayerLoad:
     wh.create_namespaces()
-    wh.publish(load.staged.values())
+    try:
+        wh.publish(load.staged.values())
+    except Exception as exc:
+        for e in load.audit:
+            e.status, e.error = "failed", f"not published: {exc}"
+        wh.record([*load.audit, layer_entry(load.audit[0].layer, load.audit)])
+        raise
     for e in load.audit:
         e.status = "published"
     wh.record([*load.audit, layer_entry(load.audit[0].layer, load.audit)])
@@ -96,9 +105,9 @@ def load_silver(
     return _publish(wh, _stage_all(wh, "silver", silver, TABLE_ORDER))
 
 
-def silver_tables(wh: Warehouse) -> dict[str, DataFrame]:
-    """The published silver tables."""
-    return {name: wh.table("silver", name) for name in TABLE_ORDER}
+def loaded_tables(wh: Warehouse, load: LayerLoad) -> dict[str, DataFrame]:
+    """The tables exactly as ``load`` wrote them, whatever other loads publish meanwhile."""
+    return {name: wh.read_staged(st) for name, st in load.staged.items()}
 
 
 def publish_gold(wh: Warehouse, silver: dict[str, DataFrame]) -> tuple[LayerLoad, GoldLayer]:
@@ -115,9 +124,7 @@ def publish_gold(wh: Warehouse, silver: dict[str, DataFrame]) -> tuple[LayerLoad
     }
     load = _publish(wh, _stage_all(wh, "gold", tables, list(tables)))
     published = GoldLayer(
-        wh.table("gold", "dim_customer"),
-        wh.table("gold", "dim_products"),
-        wh.table("gold", "fact_sales"),
+        *[wh.read_staged(load.staged[name]) for name in tables],
         gold.customer_rows,
         gold.product_rows,
     )
@@ -237,3 +244,58 @@ def gold_suite(wh: Warehouse, gold: GoldLayer) -> list[tuple]:
     passes = _rule_passes(wh, "gold", bases, gold_row_rules())
     checks = [(cid, name, kind, (lambda f=f: f(gold))) for cid, name, kind, f in GOLD_CHECKS]
     return run_suite(wh, "gold", checks, passes, GOLD_COUNT_COLUMNS)
+
+
+def load_fact_increments(wh: Warehouse, gold: GoldLayer, table: str = "fact_sales_by_year") -> list[tuple]:
+    """Loads the sales fact into ``gold.<table>`` year by year, oldest first and undated lines last.
+
+    The fact is computed and written once, partitioned by year; an increment then publishes the files of its
+    year.  Each is loaded twice, as after a stop, and the second load adds nothing.  Returns (year, rows
+    appended, sales appended, rows in the table) per increment.
+    """
+    fact = gold.fact_sales
+    prepared = f"{wh.path('gold', table)}/prepared"
+    fact.withColumn("order_year", F.year("order_date")).write.partitionBy("order_year").parquet(prepared)
+    schema = T.StructType([*fact.schema, T.StructField("order_year", T.IntegerType())])
+    written = wh.spark.read.schema(schema).parquet(prepared)
+    # One row per calendar year.
+    years = (
+        written.groupBy("order_year")
+        .agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("sales_amount"), F.lit(0)).cast("bigint").alias("sales"))
+        .orderBy(F.col("order_year").asc_nulls_last())
+        .collect()
+    )
+    wh.publish([wh.stage(fact.limit(0), "gold", table, "empty")])
+    report = []
+    for year in years:
+        folder = "__HIVE_DEFAULT_PARTITION__" if year.order_year is None else year.order_year
+        files = StagedTable("gold", table, f"{prepared}/order_year={folder}", fact.schema, year.rows, 0.0)
+        added = sum(wh.append_files(files, f"year {year.order_year}") for _ in range(2))
+        report.append((year.order_year, added, year.sales if added else 0, wh.table("gold", table).count()))
+    return report
+
+
+def refresh_from_landing(wh: Warehouse, folders: Sequence[str], as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Takes in folders of landing CSV files in order and refreshes bronze, silver and gold from them.
+
+    A file with a bad line is rejected whole, and its path keeps the rows it had.  ``as_of`` is the load date,
+    after which birth dates count as wrong.  Returns ``layer``, ``table_name`` and ``row_count`` of all fifteen tables, and for
+    bronze the files loaded and rejected so far.
+    """
+    for folder in folders:
+        land_folder(wh, folder)
+    bronze = load_landed(wh)
+    silver = load_silver(wh, bronze_tables_after(wh, bronze), as_of)
+    gold, _ = publish_gold(wh, loaded_tables(wh, silver))
+    rows = [(e.layer, e.table_name, e.rows_written) for e in [*bronze.audit, *silver.audit, *gold.audit]]
+    tables = wh.spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")
+    files = wh.table("landing", "files").groupBy(F.col("target_table").alias("table_name"), F.lit("bronze").alias("layer")).agg(
+        F.count_if("valid").alias("files_loaded"), F.count_if(~F.col("valid")).alias("files_rejected")
+    )
+    in_bronze = F.col("layer") == "bronze"
+    return tables.join(files, ["layer", "table_name"], "left").select(
+        "layer",
+        "table_name",
+        "row_count",
+        *[F.when(in_bronze, F.coalesce(c, F.lit(0))).alias(c) for c in ("files_loaded", "files_rejected")],
+    )

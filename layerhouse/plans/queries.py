@@ -7,6 +7,7 @@ layers they need from there; nothing is read from anywhere else.
 from __future__ import annotations
 
 import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -501,9 +502,9 @@ def load_bronze_from_extracts(spark: SparkSession, source_dir: str) -> DataFrame
 # Layer loads and suites.
 
 
-def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+def load_silver(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Writes and publishes the six silver tables as one unit; reports rows written per table."""
-    load = loads.load_silver(Warehouse(spark), read_bronze(spark, source_dir), DEFAULT_AS_OF)
+    load = loads.load_silver(Warehouse(spark), read_bronze(spark, source_dir), as_of)
     return spark.createDataFrame(loads.row_counts(load), "table_name string, rows_written bigint")
 
 
@@ -514,6 +515,13 @@ def build_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.gold_row_counts(gold.dim_customer, gold.dim_products, gold.fact_sales)
 
 
+def fact_sales_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loads the published fact in yearly increments that only append; reports rows and sales per increment."""
+    report = loads.load_fact_increments(Warehouse(spark), gold_layer(spark, source_dir))
+    columns = "order_year int, rows_appended bigint, sales_appended bigint, rows_total bigint"
+    return spark.createDataFrame(report, columns)
+
+
 def silver_quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     """Runs the twenty silver checks, stores their rows and reports pass or fail."""
     rows = loads.silver_suite(Warehouse(spark), silver_layer(spark, source_dir), DEFAULT_AS_OF)
@@ -526,13 +534,22 @@ def gold_quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, loads.SUITE_SCHEMA)
 
 
-def warehouse_refresh_from_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Extracts -> bronze -> silver -> gold, each layer published, then the gold layer summary."""
+def _refresh_from_extracts(spark: SparkSession, source_dir: str, as_of: date) -> tuple[Warehouse, GoldLayer]:
+    """Extracts -> bronze -> silver -> gold, each layer built from the tables that the one before wrote."""
     wh = Warehouse(spark)
     bronze = extract_loads.load_bronze(wh, _lines(spark, source_dir))
-    loads.load_silver(wh, extract_loads.bronze_tables_after(wh, bronze), DEFAULT_AS_OF)
-    _, gold = loads.publish_gold(wh, loads.silver_tables(wh))
-    return qg.layer_summary(gold)
+    silver = loads.load_silver(wh, extract_loads.bronze_tables_after(wh, bronze), as_of)
+    return wh, loads.publish_gold(wh, loads.loaded_tables(wh, silver))[1]
+
+
+def warehouse_refresh_from_extracts(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Refreshes and publishes every layer from the extracts, then summarises gold."""
+    return qg.layer_summary(_refresh_from_extracts(spark, source_dir, as_of)[1])
+
+
+def refresh_from_landing(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Takes in one folder of landing CSV files and refreshes every layer; reports rows and files per table."""
+    return loads.refresh_from_landing(Warehouse(spark), [source_dir], as_of)
 
 
 def approx_heavy_customers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -590,9 +607,6 @@ def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     One row per layer and table: status, rows written, start, end and elapsed
     seconds (and the error of a failed table).
     """
-    wh = Warehouse(spark)
-    bronze = extract_loads.load_bronze(wh, _lines(spark, source_dir))
-    loads.load_silver(wh, extract_loads.bronze_tables_after(wh, bronze), DEFAULT_AS_OF)
-    loads.publish_gold(wh, loads.silver_tables(wh))
+    wh, _ = _refresh_from_extracts(spark, source_dir, DEFAULT_AS_OF)
     log = wh.load_log()
     return log.where(log["run_id"] == wh.run_id)

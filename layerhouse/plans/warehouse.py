@@ -1,12 +1,14 @@
-"""Durable storage of the layers: staged writes, published together, with a load audit.
+"""Durable storage of the layers: staged writes, published in one step, with a load audit.
 
-A table is never overwritten in place.  Each load writes a new version under
-``<root>/<layer>/<table>/run=<run id>``; publishing switches the catalog table
-``<layer>.<table>`` to that folder (``ALTER TABLE ... SET LOCATION``).  A failed
-write therefore leaves the published version readable, and a set of tables
-is published only after every one of them was written.  Several switches are
-not one atomic commit: a reader running between two switches can see versions
-from two loads.
+A table is never overwritten in place.  Each load writes new files under
+``<root>/<layer>/<table>/run=<run id>``.  Publishing adds one small file to
+``<root>/_versions/<layer>`` that names the new files of all tables of the load, so
+readers see all of them or none, and a new session finds them without a catalog.
+An increment adds files to a table in the same way and leaves earlier ones alone.
+
+For SQL, each published table is also a view ``<layer>.<table>``.  Views are replaced one after
+another just before the version file is written; if anything fails they are set back.  A program
+that needs tables of one load together reads them with :meth:`Warehouse.tables`.
 
 Rows written are counted from the written files' footers.  Every load appends its per-table outcome (rows,
 start, end, elapsed seconds, status, error) to ``<root>/_audit/load_log``.
@@ -14,6 +16,7 @@ start, end, elapsed seconds, status, error) to ``<root>/_audit/load_log``.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -21,11 +24,11 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.functions import lit as _lit
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from layerhouse.session import warehouse_root
+from layerhouse.session import read_if_present, warehouse_root
 
 AUDIT_SCHEMA = T.StructType(
     [
@@ -41,6 +44,11 @@ AUDIT_SCHEMA = T.StructType(
     ]
 )
 
+VERSION_SCHEMA = (
+    "published_at bigint, run_id string, "
+    "tables array<struct<name: string, path: string, schema: string, rows: bigint, increment: string>>"
+)
+
 
 @dataclass
 class StagedTable:
@@ -91,14 +99,15 @@ class Warehouse:
     def path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}/run={self.run_id}"
 
-    def stage(self, df: DataFrame, layer: str, table: str) -> StagedTable:
-        """Writes ``df`` as a new version of ``layer.table`` and counts the rows written.
+    def stage(self, df: DataFrame, layer: str, table: str, part: str | None = None) -> StagedTable:
+        """Writes ``df`` as new files of ``layer.table`` and counts the rows written.
 
         The count comes from the written files' Parquet footers, so it is exact
-        even when tasks were retried after a lost executor.
+        even when tasks were retried after a lost executor.  Several writes of one table in
+        a run need different ``part`` names.
         """
         started = time.monotonic()
-        path = self.path(layer, table)
+        path = self.path(layer, table) + (f"/{part}" if part else "")
         df.write.mode("errorifexists").parquet(path)
         rows = self.spark.read.schema(df.schema).parquet(path).count()
         return StagedTable(layer, table, path, df.schema, rows, time.monotonic() - started)
@@ -109,26 +118,73 @@ class Warehouse:
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {layer}")
 
     def publish(self, staged: Iterable[StagedTable]) -> None:
-        """Points each catalog table at its staged version, creating namespace and table if needed."""
-        for st in staged:
-            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {st.layer}")
-            name = f"{st.layer}.{st.table}"
-            if self.spark.catalog.tableExists(name):
-                location = st.path.replace("\\", "\\\\").replace("'", "\\'")
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
-                self.spark.catalog.refreshTable(name)
-            else:
-                self.spark.catalog.createTable(
-                    name, path=st.path, source="parquet", schema=st.schema
-                )
+        """Replaces all ``staged`` tables (of one layer) by their new versions, in one step."""
+        staged = list(staged)
+        if staged:
+            self._switch(staged, {st.table: [st] for st in staged}, None)
+
+    def _switch(self, staged: list[StagedTable], parts: dict[str, list[StagedTable]], increment: str | None) -> None:
+        """Points the views at ``parts``, then writes the version file; on failure the views go back."""
+        (layer,) = {st.layer for st in staged}
+        self.create_namespaces([layer])
+        try:
+            for table, files in parts.items():
+                self._set_view(layer, table, files)
+            self._commit(layer, staged, increment)
+        except Exception:
+            before = self._published(layer)
+            for table in parts:
+                self._set_view(layer, table, before.get(table, []))
+            raise
+
+    def _set_view(self, layer: str, table: str, files: list[StagedTable]) -> None:
+        if not files:
+            self.spark.sql(f"DROP VIEW IF EXISTS {layer}.{table}")
+            return
+        reads = [f"SELECT * FROM parquet.`{st.path.replace('`', '``')}`" for st in files]
+        self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{table} AS {' UNION ALL '.join(reads)}")
+
+    def _commit(self, layer: str, staged: list[StagedTable], increment: str | None) -> None:
+        tables = [(st.table, st.path, st.schema.json(), st.rows, increment) for st in staged]
+        version = self.spark.createDataFrame([(time.time_ns(), self.run_id, tables)], VERSION_SCHEMA)
+        version.coalesce(1).write.parquet(f"{self.root}/_versions/{layer}/{self.run_id}-{uuid.uuid4().hex}")
+
+    def _live_rows(self, layer: str) -> list:
+        """The version entries in force: each table's last replacement and the increments after it.
+
+        Older versions are dropped on the executors, so what is returned does not grow with the number of loads.
+        """
+        log = read_if_present(self.spark, f"{self.root}/_versions/{layer}", VERSION_SCHEMA)
+        if log is None:
+            return []
+        entries = log.select(F.struct("published_at", "run_id").alias("at"), F.explode("tables").alias("t"))
+        replaced = F.max(F.when(F.col("t.increment").isNull(), F.col("at"))).over(Window.partitionBy("t.name"))
+        live = entries.withColumn("since", replaced).where("since is null or at >= since")
+        return live.select("at", "t.*").orderBy("at").collect()
+
+    def _published(self, layer: str) -> dict[str, list[StagedTable]]:
+        """The files of every published table; an increment that was published twice counts once."""
+        found: dict[str, dict[str | None, StagedTable]] = {}
+        for r in self._live_rows(layer):
+            schema = T.StructType.fromJson(json.loads(r.schema))
+            files = StagedTable(layer, r.name, r.path, schema, r.rows, 0.0)
+            found.setdefault(r.name, {}).setdefault(r.increment, files)
+        return {table: list(files.values()) for table, files in found.items()}
+
+    def _read(self, files: list[StagedTable]) -> DataFrame:
+        return self.spark.read.schema(files[0].schema).parquet(*[st.path for st in files])
+
+    def tables(self, layer: str) -> dict[str, DataFrame]:
+        """All published tables of ``layer``, as they were at one moment."""
+        return {table: self._read(files) for table, files in self._published(layer).items()}
 
     def table(self, layer: str, table: str) -> DataFrame:
         """The published version of ``layer.table``."""
-        return self.spark.table(f"{layer}.{table}")
+        return self.tables(layer)[table]
 
     def has_table(self, layer: str, table: str) -> bool:
         """Whether ``layer.table`` has a published version."""
-        return self.spark.catalog.tableExists(f"{layer}.{table}")
+        return table in self._published(layer)
 
     def full_refresh(self, df: DataFrame, layer: str, table: str) -> StagedTable:
         """Replaces ``layer.table`` with ``df``: a new version is written, then published.
@@ -139,11 +195,29 @@ class Warehouse:
         self.publish([st])
         return st
 
-    def append(self, df: DataFrame, layer: str, table: str) -> None:
-        """Appends ``df`` to the published ``layer.table``, matching columns by name."""
-        name = f"{layer}.{table}"
-        columns = self.spark.table(name).columns
-        df.select(*columns).write.insertInto(name)
+    def append(self, df: DataFrame, layer: str, table: str, increment: str | None = None) -> int:
+        """Adds ``df`` to ``layer.table`` (created if missing), matching columns by name; returns the rows added.
+
+        Earlier rows are not written again.  An ``increment`` that the table already has adds nothing, so a
+        load that was stopped can simply be repeated.
+        """
+        files = self._published(layer).get(table, [])
+        if increment is not None and self._has_increment(layer, table, increment):
+            return 0
+        name = uuid.uuid4().hex
+        columns = files[0].schema.names if files else df.columns
+        return self.append_files(self.stage(df.select(*columns), layer, table, f"part-{name}"), increment or name)
+
+    def append_files(self, st: StagedTable, increment: str) -> int:
+        """Adds files that are already written to their table, unless it has the ``increment``; returns the rows added."""
+        if self._has_increment(st.layer, st.table, increment):
+            return 0
+        files = self._published(st.layer).get(st.table, [])
+        self._switch([st], {st.table: [*files, st]}, increment)
+        return st.rows
+
+    def _has_increment(self, layer: str, table: str, increment: str) -> bool:
+        return any(r.name == table and r.increment == increment for r in self._live_rows(layer))
 
     def read_staged(self, st: StagedTable) -> DataFrame:
         """The rows of a staged version, with its schema."""
@@ -176,7 +250,7 @@ class Warehouse:
 
     def record_files(self, files: DataFrame) -> None:
         """Appends per-file audit rows (a DataFrame, written by the executors) to the file log."""
-        files.withColumn("run_id", _lit(self.run_id)).write.parquet(self._log_folder("file_log"))
+        files.withColumn("run_id", F.lit(self.run_id)).write.parquet(self._log_folder("file_log"))
 
     def file_log(self) -> DataFrame:
         """Every per-file audit row recorded under this root."""

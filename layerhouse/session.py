@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -39,6 +40,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def read_if_present(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet files below ``path``, or None if nothing was ever written there."""
+    reader = spark.read.option("recursiveFileLookup", "true") if schema else spark.read
+    try:
+        return (reader.schema(schema) if schema else reader).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def warehouse_root(spark: SparkSession) -> str:
     """Default storage root for published layers: ``<spark.sql.warehouse.dir>/layerhouse``."""
     base = spark.conf.get("spark.sql.warehouse.dir")

@@ -13,6 +13,8 @@ or ``YYYYMMDD``.
 
 from __future__ import annotations
 
+from urllib.parse import urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,3 +64,31 @@ def rejected_files(extract: DataFrame) -> DataFrame:
         .agg(F.count_if(F.col("_bad")).alias("bad_rows"))
         .where(F.col("bad_rows") > 0)
     )
+
+
+def landing_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all CSV files below ``folder`` as ``file_path``, ``line_no`` and ``line``.
+
+    ``file_path`` is relative to ``folder`` and ends in ``.csv``; a folder with such a name, as Spark writes it,
+    counts as one file.  Lines end in a line feed.  ``line_no`` is 1 for a file's header and 2 for all other
+    lines, as loads only need to tell these apart.
+    """
+    inside = urlsplit(folder).path.rstrip("/")
+    # Paths come URL-encoded, and Spark's own folder names are encoded once more.
+    name = F.col("_metadata.file_path")
+    for _ in range(2):
+        name = F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
+    lines = (
+        spark.read.option("recursiveFileLookup", "true")
+        .text(folder, lineSep="\n")
+        .select(
+            F.regexp_extract(name, rf"(?s)\Q{inside}\E/+(.+?\.csv)", 1).alias("file_path"),
+            F.col("value").alias("line"),
+            (F.col("_metadata.file_block_start") == 0).alias("_first_block"),
+            F.monotonically_increasing_id().alias("_pos"),
+        )
+    )
+    headers = lines.where("_first_block").groupBy("file_path").agg(F.min("_pos").alias("_header"))
+    return lines.join(headers, "file_path").select(
+        "file_path", F.when(F.col("_pos") == F.col("_header"), 1).otherwise(2).alias("line_no"), "line"
+    )

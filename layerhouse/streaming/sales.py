@@ -26,6 +26,7 @@ from layerhouse.operators.keys import KeyedFrame
 from layerhouse.plans.gold import build_fact_sales
 from layerhouse.plans.silver import repair_sales
 from layerhouse.schemas import FACT_SALES_COLUMNS, bronze_schema
+from layerhouse.session import read_if_present
 
 
 def stream_table(
@@ -100,11 +101,8 @@ def _merge_per_order(df: DataFrame) -> DataFrame:
 
 def _snapshot_batch(spark: SparkSession, target: DailySales) -> int | None:
     """Highest batch folded into a written snapshot, if any."""
-    try:
-        row = spark.read.parquet(target.snapshots).agg(F.max("upto")).first()
-    except Exception:
-        return None
-    return row[0] if row else None
+    snapshots = read_if_present(spark, target.snapshots)
+    return None if snapshots is None else snapshots.agg(F.max("upto")).first()[0]
 
 
 def _per_order(spark: SparkSession, target: DailySales) -> DataFrame:

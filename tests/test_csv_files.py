@@ -7,6 +7,7 @@ from collections import Counter
 from datetime import date
 
 from layerhouse.plans.extract_loads import load_bronze_files
+from layerhouse.plans.loads import refresh_from_landing
 from layerhouse.plans.warehouse import Warehouse
 from layerhouse.sources.csv_files import read_extract, rejected_files
 from tests.brute_csv import parse_line
@@ -88,3 +89,28 @@ def test_split_files_follow_the_line_rules(spark, scratch):
     assert sum(r["_bad"] for r in got) == sum(parse_line("crm_prd_info", line) is None for line in expected)
     good = Counter(tuple(r)[:7] for r in got if not r["_bad"])
     assert good == Counter(p for p in (parse_line("crm_prd_info", line) for line in expected) if p is not None)
+
+
+def test_landing_folders_refresh_the_warehouse(spark, scratch):
+    # Made-up landing files: the second folder has one good and one bad file, and leaves the rest alone.
+    samples = {
+        "crm/cust_info.csv": "1,CU1,Ann,Lee,S,F,2024-01-01",
+        "crm/prd_info.csv": GOOD[0],
+        "crm/sales_details.csv": "SO1,X,1,2024-01-01,2024-01-02,2024-01-03,10,1,10",
+        "erp/CUST_AZ12.csv": "NASCU1,2030-05-05,F",
+        "erp/LOC_A101.csv": "CU-1,DE",
+        "erp/PX_CAT_G1V2.csv": "AB_CD,a,b,Yes",
+    }
+    first, second = os.path.join(scratch, "land 1+", "day"), os.path.join(scratch, "land 2+", "day")
+    for name, line in samples.items():
+        _write(os.path.join(first, os.path.dirname(name)), os.path.basename(name), ["header", line])
+    _write(os.path.join(second, "crm"), "prd_info.csv", ["header", *GOOD])
+    _write(os.path.join(second, "erp"), "LOC_A101.csv", ["header", "CU-1,DE", "CU-2,US,one field too many"])
+    wh = Warehouse(spark, os.path.join(scratch, "wh-landing"))
+    refresh_from_landing(wh, [first], date(2031, 1, 1))
+    assert wh.table("silver", "erp_cust_az12").first().bdate == date(2030, 5, 5)
+    again = Warehouse(spark, wh.root)
+    found = {(r.layer, r.table_name): tuple(r)[2:] for r in refresh_from_landing(again, [first, second]).collect()}
+    assert again.table("silver", "erp_cust_az12").first().bdate is None
+    assert found["bronze", "crm_prd_info"] == (3, 2, 0) and found["bronze", "erp_loc_a101"] == (1, 1, 1)
+    assert found["bronze", "crm_cust_info"] == (1, 1, 0) and found["gold", "fact_sales"] == (1, None, None)

@@ -112,8 +112,8 @@ def test_refresh_audits_layers_and_files(spark, sf0001, scratch):
     wh = Warehouse(spark, root)
     result = load_bronze(wh, read_table(spark, sf0001, "extract_lines"))
     silver = {t: wh.read_staged(st) for t, st in result.staged.items()}
-    loads.load_silver(wh, silver)
-    loads.publish_gold(wh, loads.silver_tables(wh))
+    loaded = loads.load_silver(wh, silver)
+    loads.publish_gold(wh, loads.loaded_tables(wh, loaded))
     assert {r.namespace for r in spark.sql("SHOW NAMESPACES").collect()} >= {"bronze", "silver", "gold"}
     log = wh.load_log().where(F.col("run_id") == wh.run_id)
     layers = {r.layer: r for r in log.where(F.col("table_name") == "*").collect()}
@@ -153,3 +153,46 @@ def test_full_refresh_and_append(spark, sf0001, scratch):
     assert Counter(tuple(r) for r in table.collect()) == Counter(
         {k: 2 * v for k, v in Counter(tuple(r) for r in cats.collect()).items()}
     )
+    assert spark.table("bronze.erp_px_cat_g1v2").count() == 2 * st.rows
+    assert wh.append(cats, "bronze", "erp_px_cat_g1v2", "2026-01") == st.rows
+    assert wh.append(cats, "bronze", "erp_px_cat_g1v2", "2026-01") == 0
+    assert wh.table("bronze", "erp_px_cat_g1v2").count() == 3 * st.rows
+
+
+@pytest.mark.parametrize("failing_step", ["_commit", "_set_view"])
+def test_failed_publishing_leaves_every_old_table(spark, sf0001, scratch, failing_step, monkeypatch):
+    root = os.path.join(scratch, f"wh-publish{failing_step}")
+    bronze = read_bronze(spark, sf0001)
+    loads.load_silver(Warehouse(spark, root), bronze)
+    before = _counts(Warehouse(spark, root), "silver", TABLE_ORDER)
+    real, calls = getattr(Warehouse, failing_step), []
+
+    def fails_once(self, *args):
+        calls.append(args)
+        if len(calls) == (1 if failing_step == "_commit" else 4):
+            raise OSError("made-up failure while publishing")
+        return real(self, *args)
+
+    monkeypatch.setattr(Warehouse, failing_step, fails_once)
+    with pytest.raises(OSError):
+        loads.load_silver(Warehouse(spark, root), {t: df.limit(3) for t, df in bronze.items()})
+    assert _counts(Warehouse(spark, root), "silver", TABLE_ORDER) == before
+    assert {t: spark.table(f"silver.{t}").count() for t in TABLE_ORDER} == before
+    # A new session has an empty catalog but finds the tables.
+    assert _counts(Warehouse(spark.newSession(), root), "silver", TABLE_ORDER) == before
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_fact_increments_add_up_to_the_fact(spark, data_root, scratch, folder):
+    gold = build_gold(build_silver(read_bronze(spark, os.path.join(data_root, folder))))
+    wh = Warehouse(spark, os.path.join(scratch, f"wh-increments-{folder}"))
+    report = loads.load_fact_increments(wh, gold)
+    fact = Counter(tuple(r) for r in gold.fact_sales.collect())
+    assert Counter(tuple(r) for r in wh.table("gold", "fact_sales_by_year").collect()) == fact
+    total, years = 0, []
+    for year, rows, sales, rows_total in report:
+        lines = [r for r in fact.elements() if (r[3].year if r[3] else None) == year]
+        total += rows
+        assert (rows, sales, rows_total) == (len(lines), sum(r[6] or 0 for r in lines), total)
+        years.append((year is None, year or 0))
+    assert years == sorted(years) and total == sum(fact.values())
