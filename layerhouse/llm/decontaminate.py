@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
+from layerhouse.llm.text import without_ids
+
 SHINGLE_WORDS = 5
 K1, B = 1.2, 0.75
 BLOCK_ITEMS = 4
@@ -194,5 +196,4 @@ def _search_part(
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` without the documents that hold a benchmark item; rows with a NULL id always stay."""
     dropped = find_leaks(docs, benchmark, id_column=id_column, text_column=text_column)
-    dropped = dropped.select(F.col("doc_id").alias("_dropped_id"))
-    return docs.join(dropped, F.col(id_column) == F.col("_dropped_id"), "left_anti")
+    return without_ids(docs, dropped.select("doc_id"), id_column)

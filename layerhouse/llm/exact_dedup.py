@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from layerhouse.llm.text import ascii_lower
+from layerhouse.llm.text import ascii_lower, without_ids
 from layerhouse.session import materialize
 
 MIN_CHUNK, MAX_CHUNK = 1024, 8192
@@ -108,5 +108,4 @@ def drop_exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
     """
     groups = exact_duplicates(docs, id_column, text_column)
     dropped = groups.where(~F.col("kept") & ~F.col("doc_id").eqNullSafe(F.col("keep_id")))
-    dropped = dropped.select(F.col("doc_id").alias("_dropped_id"))
-    return docs.join(dropped, F.col(id_column) == F.col("_dropped_id"), "left_anti")
+    return without_ids(docs, dropped.select("doc_id"), id_column)

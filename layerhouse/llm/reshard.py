@@ -125,25 +125,30 @@ def reshard(spark: SparkSession, path: str, shards: int, text_column: str = "tex
     folder, one subfolder per shard.  Columns of the table that are called ``shard`` or ``slot``
     give way.  Rows that repeat are rows of their own; an empty table gives an empty result.
     """
-    table = spark.read.parquet(path)
-    table = table.drop("shard", "slot")
-    located = table.select(
-        *table.columns, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index")
+    stored = spark.read.parquet(path).drop("shard", "slot")
+    # Columns go by number until the result, as the table may use any of the names below.
+    numbered = [f"c{at}" for at in range(len(stored.columns))]
+    table = stored.select(
+        *[F.col(f"`{name}`").alias(number) for name, number in zip(stored.columns, numbered, strict=True)],
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.row_index").alias("_index"),
     )
-    size = F.coalesce(F.octet_length(text_column), F.lit(0)).cast("bigint") + ROW_OVERHEAD
-    cuts = plan_blocks(located.select("_file", "_index", size.alias("_size")), shards)
+    text = numbered[stored.columns.index(text_column)]
+    size = F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint") + ROW_OVERHEAD
+    cuts = plan_blocks(table.select("_file", "_index", size.alias("_size")), shards)
     ranges = F.broadcast(cuts.select("_file", "_first", "_last", "_shard", "_slot"))
     placed = (
-        located.join(ranges, "_file")
+        table.join(ranges, "_file")
         .where("_index between _first and _last")
-        .withColumn("slot", F.expr("_slot + _index - _first"))
-        .withColumnRenamed("_shard", "shard")
-        .select(*table.columns, "slot", "_file", "shard")
+        .select("_file", *numbered, F.expr("_slot + _index - _first").alias("slot"), F.col("_shard").alias("shard"))
     )
+
+    def named(rows: DataFrame) -> DataFrame:
+        return rows.drop("_file").toDF(*stored.columns, "slot", "shard")
+
     whole = [r._file for r in cuts.groupBy("_file").agg(F.count(F.lit(1)).alias("n")).where("n = 1").collect()]
     target = f"{checkpoint_dir(spark)}/shards-{uuid.uuid4().hex}"
     moved = placed.where(~F.col("_file").isin(whole)) if whole else placed
-    moved.drop("_file").write.partitionBy("shard").parquet(target)
-    schema = placed.drop("_file").schema
-    written = spark.read.schema(schema).parquet(target)
-    return written.unionByName(placed.where(F.col("_file").isin(whole)).drop("_file")) if whole else written
+    named(moved).write.partitionBy("shard").parquet(target)
+    written = spark.read.schema(named(placed).schema).parquet(target)
+    return written.unionByName(named(placed.where(F.col("_file").isin(whole)))) if whole else written

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layerhouse.llm.components import connected_components
+from layerhouse.llm.text import without_ids
 from layerhouse.session import materialize
 
 BITS = 64
@@ -158,5 +159,5 @@ def drop_near_duplicates(
     always stay.
     """
     groups = simhash_groups(docs, shingle_words, max_distance, id_column, text_column)
-    dropped = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_dropped_id"))
-    return docs.join(dropped, F.col(id_column) == F.col("_dropped_id"), "left_anti")
+    dropped = groups.where("doc_id <> component_id").select("doc_id")
+    return without_ids(docs, dropped, id_column)

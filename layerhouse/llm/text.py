@@ -1,8 +1,8 @@
-"""Column helpers for whole texts."""
+"""Helpers for tables of whole texts."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Letters outside A-Z that have a lower-case form, and code points this Java version does not know yet.
@@ -20,3 +20,8 @@ def ascii_lower(text: Column) -> Column:
         F.transform(parts, lambda s: F.when(s.rlike(_OTHER_CAPITAL), s).otherwise(F.lower(s))), ""
     )
     return F.when(text.rlike(_OTHER_CAPITAL), joined).otherwise(F.lower(text))
+
+
+def without_ids(docs: DataFrame, ids: DataFrame, id_column: str) -> DataFrame:
+    """``docs`` without the rows whose id is in ``ids`` (one column); rows with a NULL id stay."""
+    return docs.join(ids.toDF(id_column), id_column, "left_anti")
