@@ -6,7 +6,7 @@ layers they need from there; nothing is read from anywhere else.
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -558,17 +558,29 @@ def approx_heavy_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return heavy_hitters(sales, "sls_cust_id", 0.01, "line_count")
 
 
-# Streams, each run to the end of its input with a fresh checkpoint under the session's
-# checkpoint folder.
+# Streams, each run to the end of its input.  A further run with the same source goes on where the last one
+# ended and reads new files only.
 
 
-def _stream_root(spark: SparkSession, name: str) -> str:
-    return f"{checkpoint_dir(spark).rstrip('/')}/layerhouse-streams/{name}-{uuid.uuid4().hex[:12]}"
+def _stream_root(spark: SparkSession, name: str, source_dir: str, version: object = "") -> str:
+    """The folder of a stream's progress and rows: one per source folder and ``version``.
+
+    It lies in the folder that the setting ``spark.layerhouse.streams.dir`` names, which makes a stream outlast the
+    application, or else in the application's checkpoint folder.
+    """
+    base = spark.conf.get("spark.layerhouse.streams.dir", None) or f"{checkpoint_dir(spark)}/layerhouse-streams"
+    place = hashlib.sha256(f"{source_dir.rstrip('/')}\n{version}".encode()).hexdigest()[:16]
+    return f"{base.rstrip('/')}/{name}-{place}"
+
+
+def _content_hash(df: DataFrame) -> int | None:
+    """A number that changes with the rows of ``df``, whatever their order."""
+    return df.agg(F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()[0]
 
 
 def stream_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily sales totals kept by a stream over the sales lines."""
-    target = DailySales(_stream_root(spark, "daily_sales"))
+    target = DailySales(_stream_root(spark, "daily_sales", source_dir))
     query = start_daily_sales(stream_table(spark, source_dir, "crm_sales_details"), target)
     query.awaitTermination()
     return daily_sales_result(spark, target)
@@ -581,7 +593,9 @@ def stream_sales_to_fact(spark: SparkSession, source_dir: str) -> DataFrame:
         silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]
     )
     products = gold_plan.build_dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
-    root = _stream_root(spark, "sales_to_fact")
+    # Changed dimensions have other keys, so the fact is then keyed again from the start.
+    keys = (_content_hash(products.df), _content_hash(customers.df))
+    root = _stream_root(spark, "sales_to_fact", source_dir, keys)
     query = start_sales_to_fact(
         stream_table(spark, source_dir, "crm_sales_details"),
         products,
@@ -595,7 +609,7 @@ def stream_sales_to_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_extracts_to_bronze_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """The bronze sales table kept by a stream over delivered extract lines."""
-    feed = BronzeSalesFeed(_stream_root(spark, "bronze_sales"))
+    feed = BronzeSalesFeed(_stream_root(spark, "bronze_sales", source_dir))
     query = start_bronze_sales_feed(stream_lines(spark, source_dir), feed)
     query.awaitTermination()
     return bronze_sales_table(spark, feed)

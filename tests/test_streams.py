@@ -7,6 +7,7 @@ import shutil
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from layerhouse.plans import queries
@@ -140,3 +141,30 @@ def test_extract_stream_waits_for_missing_lines(spark, scratch):
         start_bronze_sales_feed(stream_lines(spark, os.path.dirname(folder)), feed).awaitTermination()
         seen.append(sorted(r.sls_ord_num for r in bronze_sales_table(spark, feed).collect()))
     assert seen == [["SO1"], ["SO1"], ["SO2", "SO3"]]
+
+
+@pytest.mark.parametrize("job", ["stream_daily_sales", "stream_sales_to_fact"])
+def test_a_second_run_reads_new_files_only(spark, sf0001, tmp_path, job):
+    from layerhouse.schemas import TABLE_ORDER
+
+    folder = str(tmp_path)
+    tables = read_bronze(spark, sf0001)
+    for name in TABLE_ORDER:
+        rows = tables[name].limit(50) if name == "crm_sales_details" else tables[name]
+        rows.write.parquet(f"{folder}/{name}.parquet")
+    spark.conf.set("spark.layerhouse.streams.dir", f"{folder}/streams")
+    try:
+        getattr(queries, job)(spark, folder).collect()
+        tables["crm_sales_details"].limit(7).write.mode("append").parquet(f"{folder}/crm_sales_details.parquet")
+        found = getattr(queries, job)(spark, folder)
+    finally:
+        spark.conf.unset("spark.layerhouse.streams.dir")
+    batch = {"stream_daily_sales": "partials", "stream_sales_to_fact": "fact_sales"}[job]
+    batches = spark.read.parquet(f"{folder}/streams/*/{batch}/batch_id=*").inputFiles()
+    assert {f.split("batch_id=")[1][0] for f in batches} == {"0", "1"}
+    if job == "stream_daily_sales":
+        assert found.agg({"line_items": "sum"}).first()[0] == 57
+        second = spark.read.parquet(*[f for f in batches if "batch_id=1" in f])
+        assert second.agg({"lines": "sum"}).first()[0] == 7
+    else:
+        assert sorted(map(str, found.collect())) == sorted(map(str, queries.fact_sales(spark, folder).collect()))
