@@ -3,10 +3,11 @@
 Generators propose candidate spans, which may overlap.  The strict ones (e-mail and IP addresses,
 card and phone numbers) have a check of their own, and what passes always counts.  The broad
 ones (any number of seven or more digits, any written-out mailbox) find far too much; gradient-boosted trees
-score their candidates by format and surroundings.  They learn from the candidates
-themselves: one that shares text with a checked span is personal data, one that does not
-most likely is not.  The score from which candidates are taken is set on held-out
-candidates so that the wanted share of them is right.
+score their candidates by format and surroundings.  They learn from checked e-mail addresses and phone
+numbers, rewritten into forms that the strict generators miss (``ann (at) host (dot) org``, no plus),
+and from candidates that have none of these forms, which are most likely harmless.  Candidates of these
+forms teach nothing, as they may be personal data.  The score from which candidates are taken is set
+on held-out examples so that the wanted share of them is right.
 
 All steps are column expressions and Spark ML.  Texts are not shuffled: after the
 generators only candidates with a few characters around them go on.
@@ -14,6 +15,8 @@ generators only candidates with a few characters around them go on.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -41,8 +44,24 @@ _PATTERNS = {
 CHECKED_KINDS = ("email", "ip", "card", "phone")
 _ANY = r"[0-9@]|[(\[]at[)\]]"
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
+# Checked spans in forms that only the broad patterns find, by checked and broad kind.
+_REWRITTEN = {
+    ("email", "mailbox"): (
+        "concat(substring_index(value, '@', 1), ' (at) ', replace(substring_index(value, '@', -1), '.', ' (dot) '))",
+        "replace(value, '@', ' @ ')",
+    ),
+    ("phone", "number"): (
+        "substring(value, 2)",
+        r"regexp_replace(value, r'^\+(?:[0-9]{1,3}(?:[\x20.-]+|(?=\()))?', '')",
+    ),
+}
+# Whether a broad candidate has such a form: any mailbox, or a number as long as a phone number that stands alone.
+_HAS_FORM = (
+    "kind = 'mailbox' or length(digits) between 9 and 15"
+    " and not before rlike '[A-Za-z0-9]$' and not after rlike '^[A-Za-z0-9]'"
+)
 _FEATURES = (
-    "length(value)", "length(digits)", "length(value) - length(digits)", "cast(luhn_check(digits) as int)",
+    "cast(kind = 'mailbox' as int)", "length(value)", "length(digits)", "length(value) - length(digits)", "cast(luhn_check(digits) as int)",
     "length(value) - length(replace(value, '.', ''))", "length(value) - length(replace(value, '-', ''))",
     "length(value) - length(replace(value, ' ', ''))", "cast(contains(value, '(') as int)",
     "cast(startswith(value, '+') as int)", "cast(contains(value, '@') as int)",
@@ -112,15 +131,31 @@ def _with_overlap(spans: DataFrame) -> DataFrame:
     )
 
 
+def _rewritten(candidates: DataFrame) -> DataFrame:
+    """The checked e-mail addresses and phone numbers as broad candidates, once per form of ``_REWRITTEN``."""
+    forms = [
+        candidates.where(F.col("valid") & (F.col("kind") == checked))
+        .select(F.lit(broad).alias("kind"), F.explode(F.array(*map(F.expr, values))).alias("value"), "before", "after")
+        .where(F.col("value").rlike(f"^(?:{_PATTERNS[broad]})$"))
+        for (checked, broad), values in _REWRITTEN.items()
+    ]
+    return reduce(DataFrame.unionAll, forms).withColumn("digits", F.regexp_replace("value", "[^0-9]", ""))
+
+
+def _with_features(spans: DataFrame) -> DataFrame:
+    columns = [f"f{i}" for i in range(len(_FEATURES))]
+    numbers = spans.select("*", *[F.expr(f"double({f})").alias(c) for f, c in zip(_FEATURES, columns, strict=True)])
+    return VectorAssembler(inputCols=columns, outputCol="features").transform(numbers)
+
+
 def _select_broad(candidates: DataFrame, sample: int, precision: float) -> DataFrame:
     """The broad candidates that the trees take for personal data and no valid span covers."""
-    scored = VectorAssembler(inputCols=[f"f{i}" for i in range(len(_FEATURES))], outputCol="features").transform(
-        candidates.where("valid is null and kind is not null").select(
-            "*", F.col("covered").cast("double").alias("label"), *[F.expr(f"double({f})").alias(f"f{i}") for i, f in enumerate(_FEATURES)]
-        )
-    )
+    open_ = candidates.where("valid is null and kind is not null and not covered")
+    made = _rewritten(candidates)
+    harmless = open_.where(f"not ({_HAS_FORM})").select(made.columns)
+    examples = _with_features(made.withColumn("label", F.lit(1.0)).unionAll(harmless.withColumn("label", F.lit(0.0))))
     chosen = materialize(
-        scored.select("features", "label", F.xxhash64("value", "before", "after").alias("order"))
+        examples.select("features", "label", F.xxhash64("value", "before", "after").alias("order"))
         .orderBy("order").limit(sample).select("features", "label", F.expr("order % 3 = 0").alias("held_out"))
     )
     training = chosen.where("not held_out")
@@ -138,7 +173,7 @@ def _select_broad(candidates: DataFrame, sample: int, precision: float) -> DataF
             threshold = row.bin / 100
     if threshold is None:
         return candidates.limit(0)
-    return model.transform(scored.where("not covered")).where(score >= threshold).select(candidates.columns)
+    return model.transform(_with_features(open_)).where(score >= threshold).select(candidates.columns)
 
 
 def find_personal_data(
