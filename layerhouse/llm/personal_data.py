@@ -6,8 +6,8 @@ ones (any number of seven or more digits, any written-out mailbox) find far too
 score their candidates by format and surroundings.  They learn from checked e-mail addresses and phone
 numbers, rewritten into forms that the strict generators miss (``ann (at) host (dot) org``, no plus),
 and from candidates that have none of these forms, which are most likely harmless.  Candidates of these
-forms teach nothing, as they may be personal data.  The score from which candidates are taken is set
-on held-out examples so that the wanted share of them is right.
+forms teach nothing, as they may be personal data.  The trees are fitted on a bounded sample of different
+examples; the score from which candidates are taken is set on all of them, so that the wanted share is right.
 
 All steps are column expressions and Spark ML.  Texts are not shuffled: after the
 generators only candidates with a few characters around them go on.
@@ -20,12 +20,12 @@ from functools import reduce
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from layerhouse.session import materialize
 
-#: Most candidates that the trees are trained and calibrated on.
+#: Most examples that the trees are fitted on, half of them personal data.
 SAMPLE_CANDIDATES = 20_000
 PRECISION = 0.95
 
@@ -150,30 +150,47 @@ def _with_features(spans: DataFrame) -> DataFrame:
 
 def _select_broad(candidates: DataFrame, sample: int, precision: float) -> DataFrame:
     """The broad candidates that the trees take for personal data and no valid span covers."""
-    open_ = candidates.where("valid is null and kind is not null and not covered")
+    open_ = candidates.where("valid is null and kind is not null and not covered").withColumn("has_form", F.expr(_HAS_FORM))
     made = _rewritten(candidates)
-    harmless = open_.where(f"not ({_HAS_FORM})").select(made.columns)
-    examples = _with_features(made.withColumn("label", F.lit(1.0)).unionAll(harmless.withColumn("label", F.lit(0.0))))
-    chosen = materialize(
-        examples.select("features", "label", F.xxhash64("value", "before", "after").alias("order"))
-        .orderBy("order").limit(sample).select("features", "label", F.expr("order % 3 = 0").alias("held_out"))
-    )
-    training = chosen.where("not held_out")
-    if training.select("label").distinct().count() < 2:
+    harmless = open_.where("not has_form").select(made.columns)
+    examples = made.withColumn("label", F.lit(1.0)).unionAll(harmless.withColumn("label", F.lit(0.0)))
+    # Copies count once here: one number in a text that many documents share must not fill the sample.
+    different = examples.withColumn("order", F.xxhash64("kind", "value", "before", "after")).dropDuplicates(["label", "order"])
+    halves = [different.where(F.col("label") == label).orderBy("order").limit(max(1, sample // 2)) for label in (0, 1)]
+    training = materialize(_with_features(halves[0].unionAll(halves[1])).select("features", "label"))
+    labels = {row.label for row in training.select("label").distinct().collect()}
+    if 1 not in labels:
         return candidates.limit(0)
+    if 0 not in labels:
+        return open_.select(candidates.columns)
     model = GBTClassifier(maxIter=10, maxDepth=3, seed=1).fit(training)
     score = vector_to_array("probability")[1]
-    # One row per hundredth of the score.
-    bins = model.transform(chosen.where("held_out")).groupBy(F.floor(score * 100).alias("bin"))
-    right = total = 0
-    threshold = None
-    for row in bins.agg(F.sum("label").alias("right"), F.count(F.lit(1)).alias("n")).orderBy(F.desc("bin")).collect():
-        right, total = right + row.right, total + row.n
-        if right >= precision * total:
-            threshold = row.bin / 100
+    # One row per hundredth of the score, over every example and every candidate that can be added.
+    judged = made.withColumn("role", F.lit("made")).unionAll(
+        open_.select(*made.columns, F.when(F.col("has_form"), "unknown").otherwise("harmless").alias("role"))
+    )
+    bins = model.transform(_with_features(judged)).groupBy(F.floor(score * 100).alias("bin"))
+    counts = bins.agg(*[F.count_if(F.col("role") == role).alias(role) for role in ("made", "unknown", "harmless")])
+    threshold = _threshold(counts.orderBy(F.desc("bin")).collect(), precision)
     if threshold is None:
         return candidates.limit(0)
-    return model.transform(_with_features(open_)).where(score >= threshold).select(candidates.columns)
+    return model.transform(_with_features(open_)).where(F.floor(score * 100) >= threshold).select(candidates.columns)
+
+
+def _threshold(bins: list[Row], precision: float) -> int | None:
+    """The lowest of ``bins`` (highest score first) from which on the share ``precision`` is right, or None.
+
+    Candidates of unknown truth count as right only up to the number of rewritten spans with such scores,
+    so many of them with low scores do not make up for harmless ones.
+    """
+    made = unknown = harmless = 0
+    threshold = None
+    for row in bins:
+        made, unknown, harmless = made + row.made, unknown + row.unknown, harmless + row.harmless
+        right = min(made, unknown)
+        if right and right >= precision * (right + harmless):
+            threshold = row.bin
+    return threshold
 
 
 def find_personal_data(
@@ -188,8 +205,8 @@ def find_personal_data(
     Returns ``doc_id``, counts of the four checked kinds, ``spans`` (``kind:start:end`` in characters, end
     exclusive, by start) and ``base_sha256`` (digest of the checked kinds' spans).  Of each kind the
     leftmost match is taken first, and the search goes on behind it.  NULL and empty texts have no spans.
-    Ids may be NULL or repeat; other columns are ignored.  If the broad candidates are all
-    alike, there is nothing to learn and none is added.
+    Ids may be NULL or repeat; other columns are ignored.  Without any
+    checked e-mail address or phone number there is nothing to learn from, and no broad candidate is added.
     """
     candidates = materialize(_with_overlap(candidate_spans(docs, id_column, text_column)))
     added = _select_broad(candidates, sample, precision)
