@@ -7,7 +7,9 @@ by half and are twice as long as the longest item, so every item lies whole in o
 
 The search is block-max WAND: items lie in blocks with a largest weight per term, and only
 blocks whose sum of largest weights reaches the threshold are scored.  Every passage and item above the threshold is then verified by
-five-word shingles: at least 80% of the question's and of the answer's must be in the passage.
+five-word shingles: at least 80% of the question's and of the answer's must be in the passage.  One changed
+word breaks five shingles, so an item also counts if 80% of its words stand in order in one stretch,
+among them more than half of the question's and of the answer's.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ import re
 from collections import Counter
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass, field
+from difflib import SequenceMatcher
 from itertools import zip_longest
 
 import numpy as np
@@ -58,6 +61,39 @@ def overlap_share(part: Sequence[str], passage: Sequence[str]) -> float:
     return sum(w in inside for w in wanted) / len(wanted)
 
 
+def edited_share(parts: Sequence[Sequence[str]], passage: Sequence[str], least: float) -> float:
+    """Share of the item's words that stand in order in one stretch of ``passage``, or 0 if that is below ``least``.
+
+    It is also 0 where half of a part's words or more are missing: a question with another answer is not the item.
+    """
+    item = [word for part in parts for word in part]
+    needed = least * len(item) - 1e-9
+    there = set(passage)
+    if sum(word in there for word in item) < needed:
+        return 0.0
+    places: dict[str, list[int]] = {}
+    for at, word in enumerate(item):
+        places.setdefault(word, []).append(at)
+    starts = Counter(at - place for at, word in enumerate(passage) for place in places.get(word, ()))
+    slack = math.ceil((1 - least) * len(item))
+    tried: set[int] = set()
+    best = 0.0
+    for start, same in starts.most_common():
+        if same * (slack + 1) < needed:
+            break  # Words left out or put in spread a copy over at most this many starts.
+        if start // (slack + 1) in tried:
+            continue
+        tried.add(start // (slack + 1))
+        stretch = passage[max(0, start - slack) : max(0, start + len(item) + slack)]
+        blocks = SequenceMatcher(None, item, stretch, autojunk=False).get_matching_blocks()
+        kept = [at for a, _, size in blocks for at in range(a, a + size)]
+        first = sum(at < len(parts[0]) for at in kept)
+        counts = [first, len(kept) - first][: len(parts)]
+        if len(kept) >= needed and all(2 * n > len(part) for n, part in zip(counts, parts, strict=True)):
+            best = max(best, len(kept) / len(item))
+    return best
+
+
 @dataclass
 class BenchmarkIndex:
     """Inverted index of benchmark items in blocks, for relative BM25 scores from 0 to 1."""
@@ -110,7 +146,7 @@ class BenchmarkIndex:
         return [(at, float(scores[at])) for at in np.nonzero(scores >= self.threshold - 1e-9)[0].tolist()]
 
     def leaks(self, text: str, overlap: float) -> list[tuple[int, float, float]]:
-        """Items in ``text`` as (id, best score, overlap), where question and answer both overlap enough."""
+        """Items in ``text`` as (id, best score, overlap), where question and answer both overlap enough or few words differ."""
         words = words_of(text)
         if not words or not self.ids:
             return []
@@ -121,6 +157,8 @@ class BenchmarkIndex:
             passage = words[at * step : (at + 2) * step]
             for item, score in self.search(first | second):
                 share = min(overlap_share(part, passage) for part in self.parts[item])
+                if share < overlap:
+                    share = edited_share(self.parts[item], passage, overlap)
                 if share >= overlap:
                     best[item] = max(best.get(item, (0.0, 0.0)), (score, share))
         return [(self.ids[item], score, share) for item, (score, share) in sorted(best.items())]
@@ -141,7 +179,7 @@ def find_leaks(
 
     One row per document row and item; documents without an item give no row.  ``threshold`` is the
     least BM25 score as a share of the item's own, ``overlap`` the least share of the question's and of
-    the answer's shingles.  NULL texts and texts without words hold nothing and are in nothing.  Ids
+    the answer's shingles, or else of the item's words in order.  NULL texts and texts without words hold nothing and are in nothing.  Ids
     may be NULL or repeat; other columns are ignored.  Each worker holds an index of at most
     ``index_characters`` of benchmark text (or of one item, if that is longer); a larger
     benchmark is searched in several passes over ``docs``.
