@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from layerhouse.llm.text import without_ids
+from layerhouse.session import materialize
 
 SHINGLE_WORDS = 5
 K1, B = 1.2, 0.75
@@ -94,13 +95,27 @@ def edited_share(parts: Sequence[Sequence[str]], passage: Sequence[str], least:
     return best
 
 
+@dataclass
+class BenchmarkStatistics:
+    """What BM25 weights and passages need to know of all items; ``frequency`` is the number of items per term."""
+
+    items: int
+    words: int
+    longest: int
+    frequency: dict[str, int]
+
+
 @dataclass
 class BenchmarkIndex:
-    """Inverted index of benchmark items in blocks, for relative BM25 scores from 0 to 1."""
+    """Inverted index of benchmark items in blocks, for relative BM25 scores from 0 to 1.
+
+    An index of a part of the benchmark is given the ``statistics`` of the whole, for the terms of its part.
+    """
 
     ids: list[int]
     texts: list[str]
     threshold: float = 0.5
+    statistics: BenchmarkStatistics | None = None
     terms: dict[str, int] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
@@ -108,14 +123,19 @@ class BenchmarkIndex:
         items.sort(key=lambda item: item[0])
         self.ids = [i for _, i, _, _ in items]
         self.parts = [[w for p in question_and_answer(t) if (w := words_of(p))] for _, _, t, _ in items]
-        self.longest = max((n for n, *_ in items), default=0)
-        mean = sum(n for n, *_ in items) / max(1, len(items))
-        frequency = Counter(t for *_, w in items for t in set(w))
+        whole = self.statistics or BenchmarkStatistics(
+            len(items),
+            sum(n for n, *_ in items),
+            max((n for n, *_ in items), default=0),
+            Counter(t for *_, w in items for t in set(w)),
+        )
+        self.longest, frequency = whole.longest, whole.frequency
+        mean = whole.words / max(1, whole.items)
         self.terms = {t: k for k, t in enumerate(frequency)}
         postings: list[list[tuple[int, float]]] = [[] for _ in self.terms]
         for at, (n, _, _, words) in enumerate(items):
             weight = {
-                t: math.log(1 + (len(items) - frequency[t] + 0.5) / (frequency[t] + 0.5))
+                t: math.log(1 + (whole.items - frequency[t] + 0.5) / (frequency[t] + 0.5))
                 * c * (K1 + 1) / (c + K1 * (1 - B + B * n / mean))
                 for t, c in Counter(words).items()
             }
@@ -194,22 +214,55 @@ def find_leaks(
         f"doc_id {chosen.schema['doc_id'].dataType.simpleString()},"
         f" item_id {items.schema['id'].dataType.simpleString()}, score double, overlap double"
     )
+    items = items.withColumn("part", F.pmod(F.xxhash64("id", "text"), F.lit(passes)))
+    statistics = _statistics_by_part(items, passes) if passes > 1 else [None]
     found = None
-    for part in range(passes):
-        rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(passes)) == part).collect()
+    for part, whole in enumerate(statistics):
+        rows = items.where(F.col("part") == part).collect()
         id_type = to_arrow_type(items.schema["id"].dataType)
-        leaks = _search_part(chosen, [r.id for r in rows], [r.text for r in rows], id_type, threshold, overlap, schema)
+        leaks = _search_part(chosen, [r.id for r in rows], [r.text for r in rows], id_type, threshold, overlap, schema, whole)
         found = found.unionAll(leaks) if found else leaks
     return found
 
 
+def _statistics_by_part(items: DataFrame, parts: int) -> Iterator[BenchmarkStatistics]:
+    """The statistics of all ``items`` for each part, with the frequencies of the part's terms."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = [words_of(text.as_py()) for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column(0),
+                    pa.array(map(len, words), pa.int64()),
+                    pa.array([list(set(w)) for w in words], pa.list_(pa.string())),
+                ],
+                ["part", "words", "terms"],
+            )
+
+    counted = items.select("part", "text").mapInArrow(count, "part long, words long, terms array<string>").where("words > 0")
+    items_, words, longest = counted.agg(F.count("*"), F.sum("words"), F.max("words")).first()
+    terms = counted.select("part", F.explode("terms").alias("term")).groupBy("term")
+    frequency = materialize(terms.agg(F.count("*").alias("n"), F.collect_set("part").alias("parts")))
+    for part in range(parts):
+        rows = frequency.where(F.array_contains("parts", F.lit(part).cast("long"))).collect()
+        yield BenchmarkStatistics(items_, words or 0, longest or 0, {r.term: r.n for r in rows})
+
+
 def _search_part(
-    docs: DataFrame, ids: list, texts: list[str], id_type: pa.DataType, threshold: float, overlap: float, schema: str
+    docs: DataFrame,
+    ids: list,
+    texts: list[str],
+    id_type: pa.DataType,
+    threshold: float,
+    overlap: float,
+    schema: str,
+    whole: BenchmarkStatistics | None,
 ) -> DataFrame:
-    sent = docs.sparkSession.sparkContext.broadcast((ids, texts))
+    sent = docs.sparkSession.sparkContext.broadcast((ids, texts, threshold, whole))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = BenchmarkIndex(*sent.value, threshold)
+        index = BenchmarkIndex(*sent.value)
         for batch in batches:
             rows = [
                 (at, *leak)
