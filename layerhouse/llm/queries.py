@@ -15,6 +15,7 @@ from layerhouse.llm.reshard import ROW_OVERHEAD, reshard
 from layerhouse.llm.secret_scan import find_secrets
 from layerhouse.llm.sentencepiece_fst import encode_documents
 from layerhouse.llm.simhash import simhash_groups
+from layerhouse.llm.token_counts import count_tokens
 from layerhouse.llm.url_filter import UrlRule, judge_urls
 
 SHARDS = 40
@@ -26,11 +27,12 @@ URL_RULES = (
     UrlRule("block", "com", "/de/"),
 )
 TOKENIZER_FILE = "piece_bpe_32k.model"
+VOCABULARY_FILE = "byte_bpe_50k.json"
 
 
-def tokenizer_model() -> str:
-    """Path of the SentencePiece model in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def tokenizer_model(file: str = TOKENIZER_FILE) -> str:
+    """Path of a tokenizer file, by default the SentencePiece model, in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], file)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -90,3 +92,8 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every page with the verdict on its URL."""
     return judge_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its number of tokens under the byte-level vocabulary."""
+    return count_tokens(_table(spark, folder, "documents"), tokenizer_model(VOCABULARY_FILE))

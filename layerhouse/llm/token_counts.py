@@ -31,6 +31,8 @@ TOKEN_LIMIT = 512
 _NONE = np.iinfo(np.int32).max
 #: Pre-tokens that a worker remembers before it starts afresh, and the longest such pre-token.
 _KEPT, _KEPT_LENGTH = 600_000, 64
+#: Characters of text that a worker cuts into pre-tokens at a time.
+_AT_ONCE = 4_000_000
 
 
 def _byte_names() -> list[str]:
@@ -146,6 +148,16 @@ class TokenCounter(dict):
 
     def count(self, texts: Sequence[str]) -> list[int]:
         """The number of tokens of each text; the string of an added token counts as that one token."""
+        totals: list[int] = []
+        start = size = 0
+        for at, text in enumerate(texts):
+            size += len(text)
+            if size >= _AT_ONCE or at == len(texts) - 1:
+                totals += self._count(texts[start : at + 1])
+                start, size = at + 1, 0
+        return totals
+
+    def _count(self, texts: Sequence[str]) -> list[int]:
         parts = [self.added.split(text) for text in texts]
         words = [[w for part in split for w in self.pre_tokens(part)] for split in parts]
         if len(self) > _KEPT:
