@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from layerhouse.llm.decontaminate import find_leaks
 from layerhouse.llm.exact_dedup import exact_duplicates
+from layerhouse.llm.lexical_search import best_documents
 from layerhouse.llm.personal_data import find_personal_data
 from layerhouse.llm.quality import classify_quality
 from layerhouse.llm.reshard import ROW_OVERHEAD, reshard
@@ -97,3 +98,8 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its number of tokens under the byte-level vocabulary."""
     return count_tokens(_table(spark, folder, "documents"), tokenizer_model(VOCABULARY_FILE))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that rank highest for each benchmark item."""
+    return best_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
