@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from layerhouse.llm.decontaminate import find_leaks
 from layerhouse.llm.exact_dedup import exact_duplicates
 from layerhouse.llm.lexical_search import best_documents
+from layerhouse.llm.manifest import build_manifest, row_digest
 from layerhouse.llm.personal_data import find_personal_data
 from layerhouse.llm.quality import classify_quality
 from layerhouse.llm.reshard import ROW_OVERHEAD, reshard
@@ -103,3 +104,13 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 documents that rank highest for each benchmark item."""
     return best_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's proof in the manifest of all documents, tried on texts of which half have lost their line breaks."""
+    changed = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(2)) == 0
+    text = F.when(changed, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    before = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    docs = _table(spark, folder, "documents")
+    claimed = {"claimed": row_digest(*before, text)}
+    return build_manifest(docs, row_digest(*before, F.col("text")), "source", "doc_id", claimed).check("claimed")
