@@ -1,11 +1,12 @@
 """Merkle manifest of a table: one digest for all rows, and for each row a proof that leads up to it.
 
 Rows are the leaves, one tree per group of rows and one tree over the groups' roots.  Three neighbours have one
-parent, whose digest covers theirs.  Inner nodes are stored level by level as rows that
-name their parent.  To check rows that may have been changed, a recursive query climbs from every leaf to the
-root: each step looks up the parent, adds the siblings to the proof and folds the digest seen so far with them.
+parent, whose digest covers theirs.  Built nodes are stored as rows that name their parent; to keep the steps
+few, a row is a page: a node with all nodes up to four levels below it.  To check rows that may have
+been changed, a recursive query climbs from every leaf to the root, page by page: it appends the siblings to the
+proof and folds the digest seen so far with them.
 
-Near the root all leaves meet in a few nodes.  A node is therefore stored once per block of leaves below it, and
+Near the root all leaves meet in a few pages.  A page is therefore stored once per block of leaves below it, and
 a leaf asks for the copy of its own block, so no key of a join has more than ``BLOCK`` leaves.
 """
 
@@ -23,35 +24,48 @@ from layerhouse.operators.keys import add_surrogate_key
 from layerhouse.session import materialize
 
 CHILDREN = 3
+#: Levels of digests in a page, and nodes on its lowest level.
+LEVELS = 4
+PAGE = CHILDREN**LEVELS
 BLOCK = 4096
-#: A node's name is its place on its level times this, plus the level; the upper tree's levels start at half of it.
-_LEVELS = 128
-_NODES = "node long, parent long, slot int, members binary, subroot binary, block long"
+#: A page's name is its place on its level times this, plus the level; the upper tree's levels start at half of it.
+_HEIGHTS = 64
+_PAGES = "page long, parent long, slot int, levels array<binary>, subroot binary, block long"
 _ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
-#: One step up from every leaf that has a parent; ``members`` are the 32-byte digests of a node's children.
+#: One page up from every leaf that has a parent.  A level is one string of 32-byte digests.
 _CLIMB = """
-WITH RECURSIVE climb (position, node, slot, digest, siblings, subroot, step) AS (
-    SELECT position, node, slot, claimed, CAST(NULL AS BINARY), subroot, 0 FROM {leaves}
+WITH RECURSIVE climb (position, page, slot, digest, siblings, subroot, step) AS (
+    SELECT position, page, slot, claimed, CAST(NULL AS BINARY), subroot, 0 FROM {leaves}
     UNION ALL
-    SELECT
-        position,
-        parent,
-        parent_slot,
-        unhex(sha2(lower(hex(concat(before, digest, after))), 256)),
-        concat(before, after),
-        node_subroot,
-        step + 1
+    SELECT position, parent, parent_slot, up.digest, up.siblings, page_subroot, step + 1
     FROM (
         SELECT
             c.position,
-            c.digest,
             c.step,
-            n.parent,
-            n.slot AS parent_slot,
-            n.subroot AS node_subroot,
-            substring(n.members, 1, 32 * c.slot) AS before,
-            substring(n.members, 32 * c.slot + 33) AS after
-        FROM climb c JOIN {nodes} n ON c.node = n.node AND c.position DIV {block} = n.block
+            p.parent,
+            p.slot AS parent_slot,
+            p.subroot AS page_subroot,
+            aggregate(
+                p.levels,
+                named_struct('digest', c.digest, 'slot', c.slot, 'siblings', X''),
+                (below, level) -> named_struct(
+                    'digest',
+                    unhex(sha2(lower(hex(concat(
+                        substring(level, 96 * (below.slot DIV 3) + 1, 32 * (below.slot % 3)),
+                        below.digest,
+                        substring(level, 32 * below.slot + 33, 64 - 32 * (below.slot % 3))
+                    ))), 256)),
+                    'slot',
+                    CAST(below.slot DIV 3 AS INT),
+                    'siblings',
+                    concat(
+                        below.siblings,
+                        substring(level, 96 * (below.slot DIV 3) + 1, 32 * (below.slot % 3)),
+                        substring(level, 32 * below.slot + 33, 64 - 32 * (below.slot % 3))
+                    )
+                )
+            ) AS up
+        FROM climb c JOIN {pages} p ON c.page = p.page AND c.position DIV {block} = p.block
     )
 )
 SELECT * FROM climb
@@ -85,10 +99,10 @@ def _any_number_of_rows(spark: SparkSession) -> Iterator[None]:
 
 @dataclass(frozen=True)
 class Manifest:
-    """``leaves`` has a row per table row, ``nodes`` the inner nodes, and ``root`` the digest of everything (None if empty)."""
+    """``leaves`` has a row per table row, ``pages`` the nodes above, and ``root`` the digest of everything (None if empty)."""
 
     leaves: DataFrame
-    nodes: DataFrame
+    pages: DataFrame
     root: str | None
 
     def check(self, claimed: str) -> DataFrame:
@@ -98,9 +112,9 @@ class Manifest:
         left to right), ``folded_root`` (what ``claimed`` leads to) and ``verified``.
         """
         spark = self.leaves.sparkSession
-        start = self.leaves.select("position", "node", "slot", F.col(claimed).alias("claimed"), "subroot")
+        start = self.leaves.select("position", "page", "slot", F.col(claimed).alias("claimed"), "subroot")
         with _any_number_of_rows(spark):
-            steps = spark.sql(_CLIMB, leaves=start, nodes=self.nodes, block=BLOCK)
+            steps = spark.sql(_CLIMB, leaves=start, pages=self.pages, block=BLOCK)
             sibling = F.when(F.col("siblings").isNotNull(), F.struct("step", "siblings"))
             proofs = materialize(
                 steps.groupBy("position").agg(
@@ -111,7 +125,7 @@ class Manifest:
             )
         root = F.lit(self.root).cast("string")
         path = F.array_join(F.transform("siblings", lambda s: _hex(s["siblings"])), "")
-        kept = [c for c in self.leaves.columns if c not in {"position", "node", "slot", "digest", "subroot", claimed}]
+        kept = [c for c in self.leaves.columns if c not in {"position", "page", "slot", "digest", "subroot", claimed}]
         return (
             self.leaves.drop("subroot")
             .join(proofs, "position")
@@ -127,41 +141,68 @@ class Manifest:
         )
 
 
-def _name(number: Column, level: int) -> Column:
-    return number * _LEVELS + level
+def _name(number: Column, height: int) -> Column:
+    return number * _HEIGHTS + height
 
 
-def _with_parents(level: DataFrame, height: int, groups: int) -> DataFrame:
-    """Nodes with the name of their ``node`` above and their ``slot`` in it; the root has neither.
+def _with_pages(nodes: DataFrame, height: int, groups: int) -> DataFrame:
+    """Nodes with the name of the ``page`` above them and their ``slot`` in it; the root has neither.
 
     ``place`` is a node's place among the ``size`` nodes of its group on this level.  A group's last
     node goes on in the tree over all groups.
     """
     inside = F.col("size") > 1
-    above = _name(F.col("start") + F.expr(f"place div {CHILDREN}") * CHILDREN ** (height + 1), height + 1)
+    above = _name(F.col("start") + F.expr(f"place div {PAGE}") * PAGE ** (height + 1), height + 1)
     over = F.lit(groups > 1)
-    return level.select(
+    return nodes.select(
         "*",
-        F.when(inside, above).when(over, _name(F.expr(f"rank div {CHILDREN}"), _LEVELS // 2 + 1)).alias("node"),
-        F.when(inside, F.col("place") % CHILDREN).when(over, F.col("rank") % CHILDREN).cast("int").alias("slot"),
+        F.when(inside, above).when(over, _name(F.expr(f"rank div {PAGE}"), _HEIGHTS // 2 + 1)).alias("page"),
+        F.when(inside, F.col("place") % PAGE).when(over, F.col("rank") % PAGE).cast("int").alias("slot"),
     )
 
 
-def _join_children(children: DataFrame, *carried: Column) -> DataFrame:
-    """One row per ``node`` of ``children`` with its members' digests, its own digest and the leaves below it."""
-    slots = [F.coalesce(F.max(F.when(F.col("slot") == s, F.col("digest"))), F.lit(b"")) for s in range(CHILDREN)]
+def _level_above(level: Column) -> Column:
+    """The digests of every three neighbours of a level; the last ones may be fewer."""
+    runs = F.sequence(F.lit(0), F.floor((F.octet_length(level) - 1) / (32 * CHILDREN)).cast("int"))
+    width = F.lit(32 * CHILDREN)
+    digests = F.transform(runs, lambda run: F.sha2(_hex(F.substring(level, run * width + 1, width)), 256))
+    return F.unhex(F.array_join(digests, ""))
+
+
+def _fill_pages(nodes: DataFrame, size: Column, *carried: Column) -> DataFrame:
+    """One row per ``page`` of ``nodes``: its levels, its own digest and the leaves below it.
+
+    A page of a tree with more than ``PAGE`` nodes has all levels, even if it is the last with a single node;
+    a tree's only page ends where one node is left.
+    """
+
+    def grow(levels: Column, _: Column) -> Column:
+        top = F.element_at(levels, -1)
+        unfinished = (F.col("size") > PAGE) | (F.octet_length(top) > 32)
+        return F.when(unfinished, F.concat(levels, F.array(_level_above(top)))).otherwise(levels)
+
+    in_order = F.transform(F.array_sort(F.collect_list(F.struct("slot", "digest"))), lambda node: F.hex(node["digest"]))
+    filled = nodes.groupBy(F.col("page").alias("name")).agg(
+        F.unhex(F.array_join(in_order, "")).alias("lowest"),
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+        F.max(size).alias("size"),
+        *carried,
+    )
+    levels = F.aggregate(F.sequence(F.lit(1), F.lit(LEVELS)), F.array("lowest"), grow)
     return (
-        children.groupBy(F.col("node").alias("name"))
-        .agg(F.concat(*slots).alias("members"), F.min("first").alias("first"), F.max("last").alias("last"), *carried)
-        .withColumn("digest", _digest(_hex(F.col("members"))))
+        filled.withColumn("levels", levels)
+        .withColumn("digest", F.element_at("levels", -1))
+        .withColumn("levels", F.slice("levels", 1, F.size("levels") - 1))
+        .drop("lowest")
     )
 
 
-def _stored(level: DataFrame, subroot: Column) -> DataFrame:
-    """Nodes as a manifest keeps them, one copy per block of leaves."""
+def _stored(pages: DataFrame, subroot: Column) -> DataFrame:
+    """Pages as a manifest keeps them, one copy per block of leaves."""
     copies = F.explode(F.expr(f"sequence(first div {BLOCK}, last div {BLOCK})")).alias("block")
-    return level.select(
-        F.col("name").alias("node"), F.col("node").alias("parent"), "slot", "members", subroot.cast("binary").alias("subroot"), copies
+    return pages.select(
+        F.col("name").alias("page"), F.col("page").alias("parent"), "slot", "levels", subroot.cast("binary").alias("subroot"), copies
     )
 
 
@@ -199,32 +240,33 @@ def build_manifest(
     placed = ordered.df.join(by_block, inside).withColumns(
         {"place": F.col("position") - F.col("start"), "first": F.col("position"), "last": F.col("position")}
     )
-    leaves = materialize(_with_parents(placed, 0, groups.rows))
+    leaves = materialize(_with_pages(placed, 0, groups.rows))
     level, height, tops = leaves, 0, []
-    stored = [rows.sparkSession.createDataFrame([], _NODES)]
-    tree, top_columns = ["start", "size", "rank", "place"], ["rank", "first", "last", "digest"]
+    stored = [rows.sparkSession.createDataFrame([], _PAGES)]
+    top_columns = ["rank", "first", "last", "digest"]
     largest = groups.df.agg(F.max("size")).first()[0] or 1
     tops.append(level.where("size = 1").select(*top_columns))
     while largest > 1:
-        height, largest = height + 1, -(-largest // CHILDREN)
-        joined = _join_children(level.where("size > 1"), *[F.min(c).alias(c) for c in tree])
-        joined = joined.withColumns({"size": F.expr(f"(size + {CHILDREN - 1}) div {CHILDREN}"), "place": F.expr(f"place div {CHILDREN}")})
-        level = materialize(_with_parents(joined, height, groups.rows))
+        height, largest = height + 1, -(-largest // PAGE)
+        place = F.expr(f"min(place) div {PAGE}").alias("place")
+        filled = _fill_pages(level.where("size > 1"), F.col("size"), F.min("start").alias("start"), F.min("rank").alias("rank"), place)
+        joined = filled.withColumn("size", F.expr(f"(size + {PAGE - 1}) div {PAGE}"))
+        level = materialize(_with_pages(joined, height, groups.rows))
         tops.append(level.where("size = 1").select(*top_columns))
         stored.append(_stored(level, F.when(F.col("size") == 1, F.col("digest"))))
     top = reduce(DataFrame.unionByName, tops)
-    count, height = groups.rows, _LEVELS // 2
+    count, height = groups.rows, _HEIGHTS // 2
     while count > 1:
         height += 1
-        count = -(-count // CHILDREN)
-        children = top.withColumns({"node": _name(F.expr(f"rank div {CHILDREN}"), height), "slot": F.col("rank") % CHILDREN})
-        joined = _join_children(children, F.expr(f"min(rank) div {CHILDREN}").alias("rank"))
-        more, above = F.lit(count > 1), _name(F.expr(f"rank div {CHILDREN}"), height + 1)
+        children = top.withColumns({"page": _name(F.expr(f"rank div {PAGE}"), height), "slot": F.col("rank") % PAGE})
+        filled = _fill_pages(children, F.lit(count), F.expr(f"min(rank) div {PAGE}").alias("rank"))
+        count = -(-count // PAGE)
+        more, above = F.lit(count > 1), _name(F.expr(f"rank div {PAGE}"), height + 1)
         top = materialize(
-            joined.withColumns({"node": F.when(more, above), "slot": F.when(more, F.col("rank") % CHILDREN).cast("int")})
+            filled.withColumns({"page": F.when(more, above), "slot": F.when(more, F.col("rank") % PAGE).cast("int")})
         )
         stored.append(_stored(top, F.lit(None)))
     root = top.select(_hex(F.col("digest"))).first()
     subroot = F.when(F.col("size") == 1, F.col("digest")).alias("subroot")
-    leaves = leaves.select("position", "node", "slot", "digest", subroot, F.col("id").alias(id_column), *extra)
+    leaves = leaves.select("position", "page", "slot", "digest", subroot, F.col("id").alias(id_column), *extra)
     return Manifest(leaves, reduce(DataFrame.unionByName, stored), root[0] if root else None)

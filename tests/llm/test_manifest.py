@@ -67,7 +67,7 @@ def _same(spark, rows):
 def test_groups_of_many_sizes(spark, monkeypatch, block):
     monkeypatch.setattr(manifest, "BLOCK", block)
     pick = random.Random(3)
-    sizes = {None: 2, "": 1, "a": 30, "Z": 3, "é": 9, "zz": 10, "\U0001f600": 4, "￮": 1}
+    sizes = {None: 2, "": 1, "a": 30, "Z": 3, "é": 9, "zz": 10, "page": 82, "pages": 250, "\U0001f600": 4, "￮": 1}
     rows = [(pick.randrange(10**6), g, f"{n}\n", pick.choice([f"{n}\n", f"{n}"])) for g, size in sizes.items() for n in range(size)]
     # NULL ids and texts, repeated rows and a repeated id.
     rows += [(None, "a", None, None), (None, None, "x", "y"), (5, "b", "same", "same"), (5, "b", "same", "same"), (5, "b", "t", "t")]
@@ -79,3 +79,7 @@ def test_small_tables(spark):
     _same(spark, [(1, "a", "only", "only")])
     _same(spark, [(1, "a", "long " * 300_000, "long"), (2, "a", "", None)])
     _same(spark, [(1, "a", "x", "x"), (2, "b", "x", "y")])
+
+
+def test_many_groups(spark):
+    _same(spark, [(i, f"group {i % 90}", f"{i}", f"{i % 95}") for i in range(100)])
