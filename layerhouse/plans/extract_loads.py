@@ -228,8 +228,7 @@ def land_folder(wh: Warehouse, folder: str) -> None:
     part = f"folder-{uuid.uuid4().hex}"
     stored = wh.stage(lines, "landing", "lines", part)
     verdicts = wh.stage(validate_deliveries(wh.read_staged(stored)), "landing", "files", part)
-    wh.append_files(stored, folder)
-    wh.append_files(verdicts, folder)
+    wh.append_files([stored, verdicts], folder)
 
 
 def load_landed(wh: Warehouse) -> BronzeLoad:

@@ -4,7 +4,8 @@ A table is never overwritten in place.  Each load writes new files under
 ``<root>/<layer>/<table>/run=<run id>``.  Publishing adds one small file to
 ``<root>/_versions/<layer>`` that names the new files of all tables of the load, so
 readers see all of them or none, and a new session finds them without a catalog.
-An increment adds files to a table in the same way and leaves earlier ones alone.
+An increment adds files to a table in the same way and leaves earlier ones alone.  A new version of a table may
+also keep some of its files: merges (``plans.merge``) replace only files with changed rows, and ``compact`` only small ones.
 
 For SQL, each published table is also a view ``<layer>.<table>``.  Views are replaced one after
 another just before the version file is written; if anything fails they are set back.  A program
@@ -17,11 +18,12 @@ start, end, elapsed seconds, status, error) to ``<root>/_audit/load_log``.
 from __future__ import annotations
 
 import json
+import re
 import time
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -45,14 +47,22 @@ AUDIT_SCHEMA = T.StructType(
 )
 
 VERSION_SCHEMA = (
-    "published_at bigint, run_id string, "
-    "tables array<struct<name: string, path: string, schema: string, rows: bigint, increment: string>>"
+    "published_at bigint, run_id string, tables array<struct<name: string, path: string, schema: string, "
+    "rows: bigint, increment: string, low: string, contains: array<string>, covers: bigint>>"
 )
 
 
-@dataclass
+#: Rows that a file should hold when small ones are joined or large ones split.
+FILE_ROWS = 5_000_000
+
+
+@dataclass(frozen=True)
 class StagedTable:
-    """A table version written but not necessarily published."""
+    """Files of a table, written but not necessarily published.
+
+    ``low`` is the smallest key in them, as JSON, if the table is kept in key order.  ``contains`` names increments
+    whose rows they hold since they were merged or joined.
+    """
 
     layer: str
     table: str
@@ -60,6 +70,17 @@ class StagedTable:
     schema: T.StructType
     rows: int
     seconds: float
+    low: str | None = None
+    contains: tuple[str, ...] = ()
+
+
+@dataclass(frozen=True)
+class TableVersion:
+    """The files of a table at one moment, the increments they hold, and when the newest was published."""
+
+    files: list[StagedTable]
+    increments: frozenset[str]
+    at: int
 
 
 @dataclass
@@ -95,62 +116,91 @@ class Warehouse:
         if self.root is None:
             self.root = warehouse_root(self.spark)
         self.root = self.root.rstrip("/")
+        self._written: dict[str, tuple[tuple[str, str], float]] = {}
 
     def path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}/run={self.run_id}"
 
-    def stage(self, df: DataFrame, layer: str, table: str, part: str | None = None) -> StagedTable:
+    def stage(
+        self, df: DataFrame, layer: str, table: str, part: str | None = None, partition_by: str | None = None
+    ) -> StagedTable:
         """Writes ``df`` as new files of ``layer.table`` and counts the rows written.
 
         The count comes from the written files' Parquet footers, so it is exact
         even when tasks were retried after a lost executor.  Several writes of one table in
-        a run need different ``part`` names.
+        a run need different ``part`` names.  The column ``partition_by`` only decides which folder a row goes to.
         """
         started = time.monotonic()
         path = self.path(layer, table) + (f"/{part}" if part else "")
-        df.write.mode("errorifexists").parquet(path)
-        rows = self.spark.read.schema(df.schema).parquet(path).count()
-        return StagedTable(layer, table, path, df.schema, rows, time.monotonic() - started)
+        df.write.mode("errorifexists").parquet(path, partitionBy=partition_by)
+        self._written[path] = (layer, table), time.time()
+        schema = df.drop(partition_by).schema if partition_by else df.schema
+        rows = self.spark.read.schema(schema).parquet(path).count()
+        return StagedTable(layer, table, path, schema, rows, time.monotonic() - started)
 
     def create_namespaces(self, layers: Iterable[str] = ("bronze", "silver", "gold")) -> None:
         """Creates the layer namespaces in the session catalog if they do not exist."""
         for layer in layers:
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {layer}")
 
-    def publish(self, staged: Iterable[StagedTable]) -> None:
-        """Replaces all ``staged`` tables (of one layer) by their new versions, in one step."""
+    def publish(self, staged: Iterable[StagedTable], covers: int | None = None) -> None:
+        """Replaces all ``staged`` tables (of one layer) by their new versions, in one step.
+
+        A table may come as several sets of files.  If they were made from an earlier version, ``covers`` is that version's
+        ``at``: increments published since then stay in the table.
+        """
         staged = list(staged)
         if staged:
-            self._switch(staged, {st.table: [st] for st in staged}, None)
-
-    def _switch(self, staged: list[StagedTable], parts: dict[str, list[StagedTable]], increment: str | None) -> None:
+            parts: dict[str, list[StagedTable]] = {}
+            for st in staged:
+                parts.setdefault(st.table, []).append(st)
+            self._switch(staged, parts, None, covers)
+
+    def _switch(
+        self, staged: list[StagedTable], parts: dict[str, list[StagedTable]], increment: str | None, covers: int | None = None
+    ) -> None:
         """Points the views at ``parts``, then writes the version file; on failure the views go back."""
         (layer,) = {st.layer for st in staged}
         self.create_namespaces([layer])
         try:
             for table, files in parts.items():
                 self._set_view(layer, table, files)
-            self._commit(layer, staged, increment)
+            self._commit(layer, staged, increment, covers)
         except Exception:
             before = self._published(layer)
             for table in parts:
-                self._set_view(layer, table, before.get(table, []))
+                self._set_view(layer, table, before[table].files if table in before else [])
             raise
 
     def _set_view(self, layer: str, table: str, files: list[StagedTable]) -> None:
+        """One scan over all files, named by a pattern, so that the view stays simple after many increments."""
         if not files:
             self.spark.sql(f"DROP VIEW IF EXISTS {layer}.{table}")
             return
-        reads = [f"SELECT * FROM parquet.`{st.path.replace('`', '``')}`" for st in files]
-        self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{table} AS {' UNION ALL '.join(reads)}")
-
-    def _commit(self, layer: str, staged: list[StagedTable], increment: str | None) -> None:
-        tables = [(st.table, st.path, st.schema.json(), st.rows, increment) for st in staged]
+        folder, *paths = (re.sub(r"([\\{}\[\]*?,])", r"\\\1", p) for p in (self.root, *(st.path for st in files)))
+        inside = [path.removeprefix(f"{folder}/") for path in paths]
+        pattern = f"{folder}/{inside[0] if len(inside) == 1 else '{' + ','.join(inside) + '}'}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{table} AS SELECT * FROM parquet.`{pattern.replace('`', '``')}`")
+
+    def register_views(self, layers: Iterable[str] = ("bronze", "silver", "gold")) -> list[tuple[str, str]]:
+        """Makes every published table readable as ``layer.table`` in this session; returns their names."""
+        names = []
+        for layer in layers:
+            self.create_namespaces([layer])
+            for table, version in self._published(layer).items():
+                self._set_view(layer, table, version.files)
+                names.append((layer, table))
+        return names
+
+    def _commit(self, layer: str, staged: list[StagedTable], increment: str | None, covers: int | None) -> None:
+        tables = [
+            (st.table, st.path, st.schema.json(), st.rows, increment, st.low, list(st.contains), covers) for st in staged
+        ]
         version = self.spark.createDataFrame([(time.time_ns(), self.run_id, tables)], VERSION_SCHEMA)
         version.coalesce(1).write.parquet(f"{self.root}/_versions/{layer}/{self.run_id}-{uuid.uuid4().hex}")
 
     def _live_rows(self, layer: str) -> list:
-        """The version entries in force: each table's last replacement and the increments after it.
+        """The version entries in force: each table's last replacement and the increments that it does not cover.
 
         Older versions are dropped on the executors, so what is returned does not grow with the number of loads.
         """
@@ -158,25 +208,43 @@ class Warehouse:
         if log is None:
             return []
         entries = log.select(F.struct("published_at", "run_id").alias("at"), F.explode("tables").alias("t"))
-        replaced = F.max(F.when(F.col("t.increment").isNull(), F.col("at"))).over(Window.partitionBy("t.name"))
-        live = entries.withColumn("since", replaced).where("since is null or at >= since")
-        return live.select("at", "t.*").orderBy("at").collect()
-
-    def _published(self, layer: str) -> dict[str, list[StagedTable]]:
-        """The files of every published table; an increment that was published twice counts once."""
-        found: dict[str, dict[str | None, StagedTable]] = {}
+        replaces = F.col("t.increment").isNull()
+        covered = F.struct("at", F.coalesce("t.covers", "at.published_at").alias("covers"))
+        last = F.max(F.when(replaces, covered)).over(Window.partitionBy("t.name"))
+        in_force = F.when(replaces, F.col("at") == F.col("last.at")).otherwise(
+            F.col("last").isNull() | (F.col("at.published_at") > F.col("last.covers"))
+        )
+        return entries.withColumn("last", last).where(in_force).select("at", "t.*").orderBy("at").collect()
+
+    def _published(self, layer: str) -> dict[str, TableVersion]:
+        """Every published table; an increment that was published twice counts once."""
+        found: dict[str, dict[str, StagedTable]] = {}
+        increments: dict[str, set[str]] = {}
+        newest: dict[str, int] = {}
         for r in self._live_rows(layer):
             schema = T.StructType.fromJson(json.loads(r.schema))
-            files = StagedTable(layer, r.name, r.path, schema, r.rows, 0.0)
-            found.setdefault(r.name, {}).setdefault(r.increment, files)
-        return {table: list(files.values()) for table, files in found.items()}
-
-    def _read(self, files: list[StagedTable]) -> DataFrame:
+            contains = tuple(r.contains or ())
+            files = StagedTable(layer, r.name, r.path, schema, r.rows, 0.0, r.low, contains)
+            if r.increment not in increments.setdefault(r.name, set()):
+                found.setdefault(r.name, {})[r.path] = files
+            increments[r.name].update(contains, [r.increment] if r.increment else [])
+            newest[r.name] = r.at.published_at
+        return {
+            table: TableVersion(list(files.values()), frozenset(increments[table]), newest[table])
+            for table, files in found.items()
+        }
+
+    def version(self, layer: str, table: str) -> TableVersion:
+        """The published version of ``layer.table``; one without files if there is none."""
+        return self._published(layer).get(table, TableVersion([], frozenset(), 0))
+
+    def read_files(self, files: Sequence[StagedTable]) -> DataFrame:
+        """The rows of one or more sets of files of a table."""
         return self.spark.read.schema(files[0].schema).parquet(*[st.path for st in files])
 
     def tables(self, layer: str) -> dict[str, DataFrame]:
         """All published tables of ``layer``, as they were at one moment."""
-        return {table: self._read(files) for table, files in self._published(layer).items()}
+        return {table: self.read_files(version.files) for table, version in self._published(layer).items()}
 
     def table(self, layer: str, table: str) -> DataFrame:
         """The published version of ``layer.table``."""
@@ -201,23 +269,59 @@ class Warehouse:
         Earlier rows are not written again.  An ``increment`` that the table already has adds nothing, so a
         load that was stopped can simply be repeated.
         """
-        files = self._published(layer).get(table, [])
-        if increment is not None and self._has_increment(layer, table, increment):
+        version = self.version(layer, table)
+        if increment in version.increments:
             return 0
         name = uuid.uuid4().hex
-        columns = files[0].schema.names if files else df.columns
-        return self.append_files(self.stage(df.select(*columns), layer, table, f"part-{name}"), increment or name)
+        columns = version.files[0].schema.names if version.files else df.columns
+        return self.append_files([self.stage(df.select(*columns), layer, table, f"part-{name}")], increment or name)
+
+    def append_files(self, staged: Sequence[StagedTable], increment: str) -> int:
+        """Adds files that are already written to their tables (of one layer), in one step; returns the rows added.
 
-    def append_files(self, st: StagedTable, increment: str) -> int:
-        """Adds files that are already written to their table, unless it has the ``increment``; returns the rows added."""
-        if self._has_increment(st.layer, st.table, increment):
+        A table that has the ``increment`` is left as it is.
+        """
+        before = self._published(staged[0].layer)
+        new = [st for st in staged if st.table not in before or increment not in before[st.table].increments]
+        if new:
+            earlier = {st.table: before[st.table].files if st.table in before else [] for st in new}
+            self._switch(new, {st.table: [*earlier[st.table], st] for st in new}, increment)
+        return sum(st.rows for st in new)
+
+    def compact(self, layer: str, table: str, file_rows: int = FILE_ROWS) -> int:
+        """Joins all sets of files with fewer than ``file_rows`` rows into files of about that size; returns how many it joined.
+
+        Larger ones, and tables kept in key order, stay as they are.  Readers find the table complete at any time, and
+        increments appended meanwhile are kept.
+        """
+        version = self.version(layer, table)
+        small = [st for st in version.files if st.rows < file_rows and st.low is None]
+        if len(small) < 2:
             return 0
-        files = self._published(st.layer).get(st.table, [])
-        self._switch([st], {st.table: [*files, st]}, increment)
-        return st.rows
+        count = -(-sum(st.rows for st in small) // file_rows) or 1
+        joined = self.stage(self.read_files(small).coalesce(count), layer, table, f"joined-{uuid.uuid4().hex}")
+        joined = replace(joined, contains=tuple(sorted(version.increments)))
+        self.publish([joined, *(st for st in version.files if st not in small)], version.at)
+        return len(small)
+
+    def remove_old_files(self, layer: str, table: str, min_age_seconds: float = 0) -> int:
+        """Deletes files of ``layer.table`` that no longer belong to it, if they were written that long ago.
 
-    def _has_increment(self, layer: str, table: str, increment: str) -> bool:
-        return any(r.name == table and r.increment == increment for r in self._live_rows(layer))
+        Only files that this object wrote are deleted.  Returns the number of folders removed.
+        """
+        in_use = [f"{st.path}/" for st in self.version(layer, table).files]
+        old = [
+            path
+            for path, (owner, written) in self._written.items()
+            if owner == (layer, table)
+            and time.time() - written >= min_age_seconds
+            and not any(used.startswith(f"{path}/") for used in in_use)
+        ]
+        for path in old:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+            del self._written[path]
+        return len(old)
 
     def read_staged(self, st: StagedTable) -> DataFrame:
         """The rows of a staged version, with its schema."""
