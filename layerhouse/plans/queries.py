@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerhouse.plans import analysis, extract_loads, loads
+from layerhouse.plans import analysis, deliveries, extract_loads, loads
 from layerhouse.plans import gold_checks as qg
 from layerhouse.plans import reports
 from layerhouse.plans import silver_checks as qs
@@ -499,6 +499,21 @@ def load_bronze_from_extracts(spark: SparkSession, source_dir: str) -> DataFrame
     return extract_loads.load_bronze(Warehouse(spark), _lines(spark, source_dir)).report
 
 
+def extract_delivery_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Records that each valid delivery of an extract file adds, removes or changes."""
+    return deliveries.delivery_changes(_lines(spark, source_dir))
+
+
+def customers_merge_from_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer table after all customer deliveries were merged into it, each customer with its load date."""
+    return deliveries.merge_customer_deliveries(Warehouse(spark), _lines(spark, source_dir), restart=True)
+
+
+def sales_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The months that each sales delivery restates, with lines and sales before and after it."""
+    return deliveries.restate_sales(Warehouse(spark), _lines(spark, source_dir), restart=True)
+
+
 # Layer loads and suites.
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layerhouse.functions import (
@@ -46,16 +46,19 @@ ERP_ID_PREFIX = "NAS"
 
 def clean_customers(crm_cust_info: DataFrame) -> DataFrame:
     """Latest record per ``cst_id`` (NULL date newest), names trimmed, codes decoded."""
-    latest = keep_latest(crm_cust_info, ["cst_id"], "cst_create_date")
-    return latest.select(
-        F.col("cst_id"),
-        F.col("cst_key"),
-        strip_spaces("cst_firstname").alias("cst_firstname"),
-        strip_spaces("cst_lastname").alias("cst_lastname"),
-        decode_codes("cst_marital_status", MARITAL_STATUS).alias("cst_marital_status"),
-        decode_codes("cst_gndr", GENDER_CODES).alias("cst_gndr"),
-        F.col("cst_create_date"),
-    )
+    return keep_latest(crm_cust_info, ["cst_id"], "cst_create_date").select("cst_id", *customer_columns())
+
+
+def customer_columns(place: str = "") -> list[Column]:
+    """The silver columns of a customer record other than its id; ``place`` is a prefix such as ``record.``."""
+    return [
+        F.col(f"{place}cst_key").alias("cst_key"),
+        strip_spaces(f"{place}cst_firstname").alias("cst_firstname"),
+        strip_spaces(f"{place}cst_lastname").alias("cst_lastname"),
+        decode_codes(f"{place}cst_marital_status", MARITAL_STATUS).alias("cst_marital_status"),
+        decode_codes(f"{place}cst_gndr", GENDER_CODES).alias("cst_gndr"),
+        F.col(f"{place}cst_create_date").alias("cst_create_date"),
+    ]
 
 
 def clean_products(crm_prd_info: DataFrame, split_hot_keys: bool | None = None) -> DataFrame:

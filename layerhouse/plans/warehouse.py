@@ -167,7 +167,7 @@ class Warehouse:
                 self._set_view(layer, table, files)
             self._commit(layer, staged, increment, covers)
         except Exception:
-            before = self._published(layer)
+            before = self.versions(layer)
             for table in parts:
                 self._set_view(layer, table, before[table].files if table in before else [])
             raise
@@ -187,7 +187,7 @@ class Warehouse:
         names = []
         for layer in layers:
             self.create_namespaces([layer])
-            for table, version in self._published(layer).items():
+            for table, version in self.versions(layer).items():
                 self._set_view(layer, table, version.files)
                 names.append((layer, table))
         return names
@@ -216,7 +216,7 @@ class Warehouse:
         )
         return entries.withColumn("last", last).where(in_force).select("at", "t.*").orderBy("at").collect()
 
-    def _published(self, layer: str) -> dict[str, TableVersion]:
+    def versions(self, layer: str) -> dict[str, TableVersion]:
         """Every published table; an increment that was published twice counts once."""
         found: dict[str, dict[str, StagedTable]] = {}
         increments: dict[str, set[str]] = {}
@@ -236,7 +236,7 @@ class Warehouse:
 
     def version(self, layer: str, table: str) -> TableVersion:
         """The published version of ``layer.table``; one without files if there is none."""
-        return self._published(layer).get(table, TableVersion([], frozenset(), 0))
+        return self.versions(layer).get(table, TableVersion([], frozenset(), 0))
 
     def read_files(self, files: Sequence[StagedTable]) -> DataFrame:
         """The rows of one or more sets of files of a table."""
@@ -244,7 +244,7 @@ class Warehouse:
 
     def tables(self, layer: str) -> dict[str, DataFrame]:
         """All published tables of ``layer``, as they were at one moment."""
-        return {table: self.read_files(version.files) for table, version in self._published(layer).items()}
+        return {table: self.read_files(version.files) for table, version in self.versions(layer).items()}
 
     def table(self, layer: str, table: str) -> DataFrame:
         """The published version of ``layer.table``."""
@@ -252,7 +252,7 @@ class Warehouse:
 
     def has_table(self, layer: str, table: str) -> bool:
         """Whether ``layer.table`` has a published version."""
-        return table in self._published(layer)
+        return table in self.versions(layer)
 
     def full_refresh(self, df: DataFrame, layer: str, table: str) -> StagedTable:
         """Replaces ``layer.table`` with ``df``: a new version is written, then published.
@@ -281,7 +281,7 @@ class Warehouse:
 
         A table that has the ``increment`` is left as it is.
         """
-        before = self._published(staged[0].layer)
+        before = self.versions(staged[0].layer)
         new = [st for st in staged if st.table not in before or increment not in before[st.table].increments]
         if new:
             earlier = {st.table: before[st.table].files if st.table in before else [] for st in new}

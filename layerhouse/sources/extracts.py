@@ -207,7 +207,7 @@ def parse_records(lines: DataFrame, table: str, keep_source: bool = False) -> Da
         typed_value(F.get(parts, i), kind).alias(name)
         for i, (name, kind) in enumerate(BRONZE_COLUMNS[table])
     ]
-    source = [F.col("file_path"), F.col("delivered_at")] if keep_source else []
+    source = [F.col("file_path"), F.col("delivered_at"), F.col("line_no")] if keep_source else []
     return split.select(*cols, *source)
 
 
