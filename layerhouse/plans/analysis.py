@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from layerhouse.functions import decode_codes
+from layerhouse.functions import decode_codes, split_product_number
+from layerhouse.operators.ordered import rank_within
 from layerhouse.plans.silver import GENDER_CODES
 
 
@@ -146,3 +147,138 @@ def margin_by_category(sales: DataFrame, products: DataFrame) -> DataFrame:
         )
         .withColumn("margin", F.col("total_sales") - F.col("total_cost"))
     )
+
+
+def _known_buyers(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """Dated sales lines whose customer id ``customers`` has."""
+    known = customers.select(F.col("cst_id").alias("sls_cust_id"))
+    return sales.where("sls_order_dt is not null").join(known, "sls_cust_id", "left_semi")
+
+
+def active_customers(sales: DataFrame, customers: DataFrame, days: int = 90) -> DataFrame:
+    """For every day from the first to the last order: the different customers with an order in the last ``days`` days.
+
+    An order keeps its customer active for ``days`` days.  Periods that meet are merged for each customer; a day's number is
+    then the sum of all periods begun and ended until then, so no day is joined to orders.
+    """
+    dates = (
+        sales.where("sls_order_dt is not null and sls_cust_id is not null")
+        .groupBy("sls_cust_id")
+        .agg(F.array_sort(F.collect_set("sls_order_dt")).alias("dates"))
+        .join(customers.select(F.col("cst_id").alias("sls_cust_id")), "sls_cust_id", "left_semi")
+    )
+    apart = F.lit(days)
+    begins = F.filter("dates", lambda d, i: (i == 0) | (F.datediff(d, F.get("dates", i - 1)) > apart))
+    ends = F.filter("dates", lambda d, i: (i == F.size("dates") - 1) | (F.datediff(F.get("dates", i + 1), d) > apart))
+    changes = F.concat(
+        F.transform(begins, lambda d: F.struct(d.alias("day"), F.lit(1).alias("change"))),
+        F.transform(ends, lambda d: F.struct(F.date_add(d, days).alias("day"), F.lit(-1).alias("change"))),
+    )
+    per_day = dates.select(F.explode(changes).alias("c")).groupBy("c.day").agg(F.sum("c.change").alias("change"))
+    # From here on there is one row per calendar day at most.
+    calendar = per_day.agg(F.min("day").alias("first"), F.date_sub(F.max("day"), days).alias("last"))
+    every = calendar.where("first is not null").select(F.explode(F.sequence("first", "last")).alias("day"))
+    running = F.sum(F.coalesce("change", F.lit(0))).over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0))
+    return every.join(per_day, "day", "left").select("day", running.cast("bigint").alias("active_customers"))
+
+
+def rfm_scores(silver_sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """Scores from 1 to 5 for each customer's last order, number of orders and sales, among all buying customers.
+
+    A score is 1 plus the whole part of five times the share of customers with a lower value.
+    """
+    lines = _known_buyers(silver_sales, customers)
+    orders = (
+        lines.groupBy("sls_cust_id", "sls_ord_num")
+        .agg(F.max("sls_order_dt").alias("last"), F.sum("sls_sales").alias("sales"))
+        .groupBy(F.col("sls_cust_id").alias("customer_id"))
+        .agg(
+            F.max("last").alias("last_order_date"),
+            F.count("sls_ord_num").alias("orders"),
+            F.coalesce(F.sum("sales"), F.lit(0)).alias("total_sales"),
+        )
+    )
+    scored = orders.select("*", F.lit(True).alias("_all"))
+    values = {"recency_score": F.unix_date("last_order_date"), "frequency_score": F.col("orders"), "value_score": F.col("total_sales")}
+    for score, value in values.items():
+        # Ranks count higher values, so the lower ones are counted on the negated value.
+        ranked = rank_within(scored.withColumn("_negated", -value), ["_all"], "_negated", "_rank")
+        scored = ranked.withColumn(score, F.col("_rank") - 1).drop("_negated", "_rank")
+    total = scored.groupBy("_all").agg(F.count(F.lit(1)).alias("_customers"))
+    share = [(1 + F.floor(5 * F.col(s) / F.col("_customers"))).cast("int").alias(s) for s in values]
+    return scored.join(F.broadcast(total), "_all").select("customer_id", "last_order_date", "orders", "total_sales", *share)
+
+
+def version_overlaps(versions: DataFrame) -> DataFrame:
+    """Pairs of versions of one product number, under different raw keys, that are valid on the same day.
+
+    ``versions`` has the raw ``prd_key`` and the derived ``prd_end_dt``.  Versions meet in the calendar years that they are
+    valid in, and a pair is taken in the year in which its later version starts.
+    """
+    valid = versions.where("prd_start_dt is not null and (prd_end_dt is null or prd_end_dt >= prd_start_dt)").select(
+        split_product_number("prd_key").alias("product_number"), "prd_key", "prd_start_dt", "prd_end_dt"
+    )
+    # No pair starts after the last start, so versions without end need no later years.
+    last = F.lit(valid.agg(F.max(F.year("prd_start_dt"))).first()[0])
+    years = F.sequence(F.year("prd_start_dt"), F.least(F.year("prd_end_dt"), last))
+    first = valid.withColumn("year", F.explode(years)).alias("a")
+    second = first.alias("b")
+    starts = F.greatest("a.prd_start_dt", "b.prd_start_dt")
+    ends = F.least("a.prd_end_dt", "b.prd_end_dt")
+    pairs = first.join(
+        second,
+        (F.col("a.product_number") == F.col("b.product_number"))
+        & (F.col("a.year") == F.col("b.year"))
+        & (F.col("a.prd_key") < F.col("b.prd_key"))
+        & (F.year(starts) == F.col("a.year"))
+        & (ends.isNull() | (starts <= ends)),
+    )
+    return pairs.select(
+        "a.product_number",
+        F.col("a.prd_key").alias("first_key"),
+        F.col("b.prd_key").alias("second_key"),
+        starts.alias("valid_from"),
+        ends.alias("valid_to"),
+    )
+
+
+def near_customer_numbers(crm_cust_info: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """Customer numbers without a partner in an ERP source, beside that source's own that are one character away.
+
+    ``demographics`` and ``locations`` are the silver tables.  Two numbers differ in one place if they are equal without the
+    character there, and one has a character more if it equals the other without it.  So numbers are joined on
+    such shortened forms, and no number is compared with all others.
+    """
+    crm = _latest_customer_rows(crm_cust_info).select(F.col("cst_key").alias("number"), F.lit(True).alias("in_crm"))
+    sources = {"demographics": demographics, "locations": locations}
+    known = crm.withColumn("source", F.explode(F.array(*[F.lit(s) for s in sources])))
+    for source, table in sources.items():
+        known = known.unionByName(
+            table.select(F.col("cid").alias("number"), F.lit(False).alias("in_crm"), F.lit(source).alias("source"))
+        )
+    alone = (
+        known.where("number is not null")
+        .groupBy("source", "number")
+        .agg(F.min("in_crm").alias("only_crm"), F.max("in_crm").alias("in_crm"))
+        .where("only_crm = in_crm")
+    )
+    number = F.col("number")
+    places = F.when(F.length(number) > 0, F.sequence(F.lit(1), F.length(number))).otherwise(F.array())
+
+    def without(place):
+        return F.concat(F.substring(number, F.lit(1), place - 1), F.substring(number, place + 1, F.length(number)))
+
+    def forms(side: DataFrame, name: str, whole: int, shorter: int) -> DataFrame:
+        """Rows to join on: ``place`` is where a character is left out; 0 and -1 stand for any place on one side only."""
+        replaced = F.transform(places, lambda p: F.struct(p.alias("place"), without(p).alias("form")))
+        removed = F.transform(F.array_distinct(F.transform(places, without)), lambda f: F.struct(F.lit(shorter).alias("place"), f.alias("form")))
+        itself = F.array(F.struct(F.lit(whole).alias("place"), number.alias("form")))
+        return side.select("source", number.alias(name), F.explode(F.concat(replaced, removed, itself)).alias("key")).select(
+            "source", name, "key.*"
+        )
+
+    left = forms(alone.where("in_crm"), "crm_number", 0, -1)
+    right = forms(alone.where("not in_crm"), "erp_number", -1, 0)
+    pairs = left.join(right, ["source", "place", "form"]).select("source", "crm_number", "erp_number")
+    candidates = F.count(F.lit(1)).over(Window.partitionBy("source", "erp_number"))
+    return pairs.withColumn("candidates", candidates)

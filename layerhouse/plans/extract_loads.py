@@ -14,7 +14,7 @@ and adaptive execution splits a skewed delivery.
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -228,7 +228,7 @@ def land_folder(wh: Warehouse, folder: str) -> None:
     part = f"folder-{uuid.uuid4().hex}"
     stored = wh.stage(lines, "landing", "lines", part)
     verdicts = wh.stage(validate_deliveries(wh.read_staged(stored)), "landing", "files", part)
-    wh.append_files([stored, verdicts], folder)
+    wh.append_files([replace(st, increment=folder) for st in (stored, verdicts)])
 
 
 def load_landed(wh: Warehouse) -> BronzeLoad:

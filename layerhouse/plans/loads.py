@@ -269,8 +269,8 @@ def load_fact_increments(wh: Warehouse, gold: GoldLayer, table: str = "fact_sale
     report = []
     for year in years:
         folder = "__HIVE_DEFAULT_PARTITION__" if year.order_year is None else year.order_year
-        files = StagedTable("gold", table, f"{prepared}/order_year={folder}", fact.schema, year.rows, 0.0)
-        added = sum(wh.append_files([files], f"year {year.order_year}") for _ in range(2))
+        files = StagedTable("gold", table, f"{prepared}/order_year={folder}", fact.schema, year.rows, 0.0, f"year {year.order_year}")
+        added = sum(wh.append_files([files]) for _ in range(2))
         report.append((year.order_year, added, year.sales if added else 0, wh.table("gold", table).count()))
     return report
 

@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerhouse.plans import analysis, deliveries, extract_loads, loads
+from layerhouse.plans import analysis, catalog, cube, deliveries, extract_loads, key_register, loads, maintenance
 from layerhouse.plans import gold_checks as qg
 from layerhouse.plans import reports
 from layerhouse.plans import silver_checks as qs
@@ -26,12 +26,13 @@ from layerhouse.plans.silver import (
     clean_locations,
     clean_products,
     copy_categories,
+    product_versions,
     repair_sales,
 )
 from layerhouse.plans.extract_loads import bronze_from_extracts
 from layerhouse.plans.warehouse import Warehouse
 from layerhouse.operators.heavy import heavy_hitters
-from layerhouse.session import checkpoint_dir
+from layerhouse.session import checkpoint_dir, warehouse_root
 from layerhouse.streaming import (
     BronzeSalesFeed,
     DailySales,
@@ -199,6 +200,37 @@ def sales_margin_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     return analysis.margin_by_category(silver_sales(spark, source_dir), silver_products(spark, source_dir))
 
 
+def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, customers, quantity and sales by country, product line and year, with every subtotal."""
+    return cube.sales_cube(gold_layer(spark, source_dir))
+
+
+def active_customers_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many customers ordered within the last 90 days, for every day."""
+    return analysis.active_customers(
+        _bronze(spark, source_dir, "crm_sales_details"), _bronze(spark, source_dir, "crm_cust_info")
+    )
+
+
+def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every buying customer's scores for recency, frequency and value."""
+    return analysis.rfm_scores(silver_sales(spark, source_dir), _bronze(spark, source_dir, "crm_cust_info"))
+
+
+def product_version_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products that are valid under two product keys on the same day."""
+    return analysis.version_overlaps(product_versions(_bronze(spark, source_dir, "crm_prd_info")))
+
+
+def customer_number_near_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Links between CRM and ERP customers that may be lost because their numbers differ by one character."""
+    return analysis.near_customer_numbers(
+        _bronze(spark, source_dir, "crm_cust_info"),
+        silver_demographics(spark, source_dir),
+        silver_locations(spark, source_dir),
+    )
+
+
 def approx_fact_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact profile with sketch-based distinct counts, for speed at scale."""
     return qg.fact_profile(gold_layer(spark, source_dir).fact_sales, approximate=True)
@@ -537,6 +569,25 @@ def fact_sales_incremental_load(spark: SparkSession, source_dir: str) -> DataFra
     return spark.createDataFrame(report, columns)
 
 
+def customer_keys_across_loads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The register of customer keys after one load per year; a key once given never changes."""
+    return key_register.register_customers_by_year(Warehouse(spark), _bronze(spark, source_dir, "crm_cust_info"))
+
+
+def published_fact_maintenance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, sales and files of the published fact after monthly appends, after joining small files and after cleaning."""
+    wh = Warehouse(spark)
+    wh.root = f"{warehouse_root(spark)}/maintenance/{wh.run_id}"
+    return maintenance.maintain_fact(wh, fact_sales(spark, source_dir))
+
+
+def warehouse_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refreshes the warehouse from the extracts and lists every column of its tables, as a new session reads them."""
+    wh = Warehouse(spark, f"{warehouse_root(spark)}/catalog")
+    _refresh_from_extracts(spark, source_dir, DEFAULT_AS_OF, wh)
+    return catalog.data_catalog(wh)
+
+
 def silver_quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     """Runs the twenty silver checks, stores their rows and reports pass or fail."""
     rows = loads.silver_suite(Warehouse(spark), silver_layer(spark, source_dir), DEFAULT_AS_OF)
@@ -549,9 +600,11 @@ def gold_quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, loads.SUITE_SCHEMA)
 
 
-def _refresh_from_extracts(spark: SparkSession, source_dir: str, as_of: date) -> tuple[Warehouse, GoldLayer]:
+def _refresh_from_extracts(
+    spark: SparkSession, source_dir: str, as_of: date, wh: Warehouse | None = None
+) -> tuple[Warehouse, GoldLayer]:
     """Extracts -> bronze -> silver -> gold, each layer built from the tables that the one before wrote."""
-    wh = Warehouse(spark)
+    wh = wh or Warehouse(spark)
     bronze = extract_loads.load_bronze(wh, _lines(spark, source_dir))
     silver = loads.load_silver(wh, extract_loads.bronze_tables_after(wh, bronze), as_of)
     return wh, loads.publish_gold(wh, loads.loaded_tables(wh, silver))[1]

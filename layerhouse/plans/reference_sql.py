@@ -41,5 +41,5 @@ def available() -> list[str]:
 def reference_sql(name: str) -> str:
     """A self-contained SQL statement for query ``name`` over the bronze tables."""
     ctes = ",\n".join(f"{layer} AS (\n{_body(layer)}\n)" for layer in LAYERS)
-    final = f"SELECT * FROM {name}" if name in LAYERS else _body(name)
+    final = f"SELECT * FROM {name}" if name in LAYERS else f"SELECT * FROM (\n{_body(name)}\n) AS result"
     return f"WITH {ctes}\n{final}"

@@ -61,16 +61,12 @@ def customer_columns(place: str = "") -> list[Column]:
     ]
 
 
-def clean_products(crm_prd_info: DataFrame, split_hot_keys: bool | None = None) -> DataFrame:
-    """Splits the product key, defaults costs, decodes lines and derives validity ends.
-
-    Everything is computed in one ``select`` over the raw row: the validity
-    window partitions by the raw, unsplit ``prd_key`` although the output
-    column of the same name holds the split product number.  When a raw key
-    may hold more than one partition's share of the versions (checked with a
-    frequent-items sketch unless ``split_hot_keys`` says), the next start is
-    found with the distributed :func:`lead_within` instead of one window task
-    per key.
+def product_versions(crm_prd_info: DataFrame, split_hot_keys: bool | None = None) -> DataFrame:
+    """The raw product versions with ``prd_end_dt`` derived from the next version of the same ``prd_key``.
+
+    When a raw key may hold more than one partition's share of the versions (checked with an exact count unless
+    ``split_hot_keys`` says), the next start is found with the distributed :func:`lead_within` instead of one
+    window task per key.
     """
     if split_hot_keys is None:
         split_hot_keys = has_hot_key(crm_prd_info, ["prd_key"])
@@ -81,7 +77,12 @@ def clean_products(crm_prd_info: DataFrame, split_hot_keys: bool | None = None)
     else:
         raw = crm_prd_info
         end = derive_validity_end(["prd_key"], "prd_start_dt", tiebreak=["prd_id"])
-    return raw.select(
+    return raw.select(*[c for c in crm_prd_info.columns if c != "prd_end_dt"], end.alias("prd_end_dt"))
+
+
+def clean_products(crm_prd_info: DataFrame, split_hot_keys: bool | None = None) -> DataFrame:
+    """Splits the product key, defaults costs, decodes lines and derives validity ends (see :func:`product_versions`)."""
+    return product_versions(crm_prd_info, split_hot_keys).select(
         F.col("prd_id"),
         split_category_id("prd_key").alias("cat_id"),
         split_product_number("prd_key").alias("prd_key"),
@@ -89,7 +90,7 @@ def clean_products(crm_prd_info: DataFrame, split_hot_keys: bool | None = None)
         fill_default("prd_cost", 0).cast("int").alias("prd_cost"),
         decode_codes("prd_line", PRODUCT_LINES).alias("prd_line"),
         F.col("prd_start_dt"),
-        end.alias("prd_end_dt"),
+        F.col("prd_end_dt"),
     )
 
 

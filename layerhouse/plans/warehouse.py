@@ -60,7 +60,7 @@ FILE_ROWS = 5_000_000
 class StagedTable:
     """Files of a table, written but not necessarily published.
 
-    ``low`` is the smallest key in them, as JSON, if the table is kept in key order.  ``contains`` names increments
+    ``increment`` names files that are to be added to the table rather than replace it.  ``low`` is the smallest key in them, as JSON, if the table is kept in key order.  ``contains`` names increments
     whose rows they hold since they were merged or joined.
     """
 
@@ -70,6 +70,7 @@ class StagedTable:
     schema: T.StructType
     rows: int
     seconds: float
+    increment: str | None = None
     low: str | None = None
     contains: tuple[str, ...] = ()
 
@@ -154,18 +155,16 @@ class Warehouse:
             parts: dict[str, list[StagedTable]] = {}
             for st in staged:
                 parts.setdefault(st.table, []).append(st)
-            self._switch(staged, parts, None, covers)
+            self._switch(staged, parts, covers)
 
-    def _switch(
-        self, staged: list[StagedTable], parts: dict[str, list[StagedTable]], increment: str | None, covers: int | None = None
-    ) -> None:
+    def _switch(self, staged: list[StagedTable], parts: dict[str, list[StagedTable]], covers: int | None = None) -> None:
         """Points the views at ``parts``, then writes the version file; on failure the views go back."""
         (layer,) = {st.layer for st in staged}
         self.create_namespaces([layer])
         try:
             for table, files in parts.items():
                 self._set_view(layer, table, files)
-            self._commit(layer, staged, increment, covers)
+            self._commit(layer, staged, covers)
         except Exception:
             before = self.versions(layer)
             for table in parts:
@@ -192,9 +191,9 @@ class Warehouse:
                 names.append((layer, table))
         return names
 
-    def _commit(self, layer: str, staged: list[StagedTable], increment: str | None, covers: int | None) -> None:
+    def _commit(self, layer: str, staged: list[StagedTable], covers: int | None) -> None:
         tables = [
-            (st.table, st.path, st.schema.json(), st.rows, increment, st.low, list(st.contains), covers) for st in staged
+            (st.table, st.path, st.schema.json(), st.rows, st.increment, st.low, list(st.contains), covers) for st in staged
         ]
         version = self.spark.createDataFrame([(time.time_ns(), self.run_id, tables)], VERSION_SCHEMA)
         version.coalesce(1).write.parquet(f"{self.root}/_versions/{layer}/{self.run_id}-{uuid.uuid4().hex}")
@@ -224,7 +223,7 @@ class Warehouse:
         for r in self._live_rows(layer):
             schema = T.StructType.fromJson(json.loads(r.schema))
             contains = tuple(r.contains or ())
-            files = StagedTable(layer, r.name, r.path, schema, r.rows, 0.0, r.low, contains)
+            files = StagedTable(layer, r.name, r.path, schema, r.rows, 0.0, low=r.low, contains=contains)
             if r.increment not in increments.setdefault(r.name, set()):
                 found.setdefault(r.name, {})[r.path] = files
             increments[r.name].update(contains, [r.increment] if r.increment else [])
@@ -274,18 +273,21 @@ class Warehouse:
             return 0
         name = uuid.uuid4().hex
         columns = version.files[0].schema.names if version.files else df.columns
-        return self.append_files([self.stage(df.select(*columns), layer, table, f"part-{name}")], increment or name)
+        staged = self.stage(df.select(*columns), layer, table, f"part-{name}")
+        return self.append_files([replace(staged, increment=increment or name)])
 
-    def append_files(self, staged: Sequence[StagedTable], increment: str) -> int:
+    def append_files(self, staged: Sequence[StagedTable]) -> int:
         """Adds files that are already written to their tables (of one layer), in one step; returns the rows added.
 
-        A table that has the ``increment`` is left as it is.
+        Each has the name of its ``increment``; those that their table already has are left out.
         """
         before = self.versions(staged[0].layer)
-        new = [st for st in staged if st.table not in before or increment not in before[st.table].increments]
+        new = [st for st in staged if st.table not in before or st.increment not in before[st.table].increments]
         if new:
-            earlier = {st.table: before[st.table].files if st.table in before else [] for st in new}
-            self._switch(new, {st.table: [*earlier[st.table], st] for st in new}, increment)
+            parts = {st.table: list(before[st.table].files) if st.table in before else [] for st in new}
+            for st in new:
+                parts[st.table].append(st)
+            self._switch(new, parts)
         return sum(st.rows for st in new)
 
     def compact(self, layer: str, table: str, file_rows: int = FILE_ROWS) -> int:

@@ -46,3 +46,12 @@ def test_query_matches_reference(spark, data_root, folder_name, name):
     cols, want = _duck(folder, reference_sql(name))
     assert df.columns == cols
     assert got == want, (got - want, want - got)
+
+
+@pytest.mark.parametrize("name", ["dim_customer", "dim_products"])
+def test_dimension_rows_match_reference(spark, odd, name):
+    """Every column but the surrogate key, whose order among equal rows is open."""
+    df = getattr(queries, name)(spark, odd)
+    cols, want = _duck(odd, reference_sql(name))
+    assert df.columns == cols
+    assert Counter(tuple(r)[1:] for r in df.collect()) == Counter(r[1:] for r in want.elements())
