@@ -29,7 +29,7 @@ from layerhouse.plans.warehouse import (
 )
 from layerhouse.schemas import TABLE_ORDER
 from layerhouse.session import materialize
-from layerhouse.sources.csv_files import landing_lines, read_extract, rejected_files
+from layerhouse.sources.csv_files import landing_files, landing_lines, read_extract, rejected_files
 from layerhouse.sources.extracts import (
     current_deliveries,
     current_lines,
@@ -40,6 +40,8 @@ from layerhouse.sources.extracts import (
 )
 
 DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
+#: Rejected files that an error names.
+NAMED_FILES = 20
 
 
 @dataclass
@@ -177,9 +179,10 @@ def load_bronze_files(wh: Warehouse, sources: dict[str, str]) -> list[AuditEntry
             try:
                 extract = materialize(read_extract(wh.spark, path, table))
                 rejected = rejected_files(extract)
-                names = [r["_source_file"] for r in rejected.collect()]
-                if names:
-                    raise ValueError(f"bad rows in {len(names)} file(s): {', '.join(sorted(names))}")
+                count = rejected.count()
+                if count:
+                    some = [r["_source_file"] for r in rejected.orderBy("_source_file").limit(NAMED_FILES).collect()]
+                    raise ValueError(f"bad rows in {count} file(s): {', '.join(some)}{' ...' if count > len(some) else ''}")
                 st = wh.stage(extract.drop("_source_file", "_bad"), "bronze", table)
             except Exception as exc:
                 return None, AuditEntry("bronze", table, "failed", None, started, now(), str(exc))
@@ -217,18 +220,29 @@ def bronze_tables_after(wh: Warehouse, load: BronzeLoad) -> dict[str, DataFrame]
     return tables
 
 
-def land_folder(wh: Warehouse, folder: str) -> None:
-    """Takes in a folder of landing CSV files: stores their lines and every file's verdict.
+def land_folder(wh: Warehouse, folder: str) -> int:
+    """Takes in the new files of a folder of landing CSV files: stores their lines and verdicts; returns the number of files.
 
-    Each file is one delivery, stamped with the time of this call.  A folder that was taken in before
-    adds nothing, so a stopped load can be repeated.  Only this folder's lines are validated.
+    Each file is one delivery, stamped with the time of this call.  A file that was taken in before and has kept its size
+    and time adds nothing.  Lines and verdicts are published together, so a load that was stopped is simply repeated.
     """
-    arrived = landing_lines(wh.spark, folder).withColumn("delivered_at", F.lit(now()))
-    lines = arrived.select("file_path", "delivered_at", "line_no", "line")
-    part = f"folder-{uuid.uuid4().hex}"
-    stored = wh.stage(lines, "landing", "lines", part)
-    verdicts = wh.stage(validate_deliveries(wh.read_staged(stored)), "landing", "files", part)
-    wh.append_files([replace(st, increment=folder) for st in (stored, verdicts)])
+    found = landing_files(wh.spark, folder).withColumn("folder", F.lit(folder.rstrip("/")))
+    landed = wh.version("landing", "files")
+    if landed.files:
+        identity = ["folder", "file_path", "fingerprint"]
+        found = found.join(wh.read_files(landed.files).select(*identity), identity, "left_anti")
+    new = materialize(found)
+    # As many names as Spark itself keeps for a table of these files.
+    names = [r.name for r in new.select(F.explode("data_files").alias("name")).collect()]
+    if not names:
+        return 0
+    arrived = landing_lines(wh.spark, folder, names).withColumn("delivered_at", F.lit(now()))
+    part = f"files-{uuid.uuid4().hex}"
+    stored = wh.stage(arrived.select("file_path", "delivered_at", "line_no", "line"), "landing", "lines", part)
+    verdicts = validate_deliveries(wh.read_staged(stored)).join(new.drop("data_files"), "file_path")
+    files = wh.stage(verdicts, "landing", "files", part)
+    wh.append_files([replace(st, increment=part) for st in (stored, files)])
+    return files.rows
 
 
 def load_landed(wh: Warehouse) -> BronzeLoad:

@@ -44,8 +44,10 @@ from layerhouse.streaming import (
 )
 from layerhouse.streaming.extracts import bronze_sales_table, stream_lines
 from layerhouse.streaming.sales import fact_table
+from layerhouse.streaming.sessions import SessionFeed, start_user_sessions, stream_events, user_sessions
 from layerhouse.sources import read_bronze, read_table
 from layerhouse.sources.extracts import bad_lines, validate_deliveries
+from layerhouse.sources.files import source_generation
 
 
 def _bronze(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -630,15 +632,19 @@ def approx_heavy_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 # ended and reads new files only.
 
 
-def _stream_root(spark: SparkSession, name: str, source_dir: str, version: object = "") -> str:
+def _stream_root(spark: SparkSession, name: str, source_dir: str, table: str, version: object = "") -> str:
     """The folder of a stream's progress and rows: one per source folder and ``version``.
 
+    If a file of the source ``table`` is gone or has changed since the last run, the stream starts afresh in a new folder.
     It lies in the folder that the setting ``spark.layerhouse.streams.dir`` names, which makes a stream outlast the
     application, or else in the application's checkpoint folder.
     """
     base = spark.conf.get("spark.layerhouse.streams.dir", None) or f"{checkpoint_dir(spark)}/layerhouse-streams"
-    place = hashlib.sha256(f"{source_dir.rstrip('/')}\n{version}".encode()).hexdigest()[:16]
-    return f"{base.rstrip('/')}/{name}-{place}"
+    source, base = source_dir.rstrip("/"), base.rstrip("/")
+    memory = hashlib.sha256(source.encode()).hexdigest()[:16]
+    generation = source_generation(spark, f"{source}/{table}.parquet", f"{base}/{name}-{memory}-files")
+    place = hashlib.sha256(f"{source}\n{version}\n{generation}".encode()).hexdigest()[:16]
+    return f"{base}/{name}-{place}"
 
 
 def _content_hash(df: DataFrame) -> int | None:
@@ -648,7 +654,7 @@ def _content_hash(df: DataFrame) -> int | None:
 
 def stream_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily sales totals kept by a stream over the sales lines."""
-    target = DailySales(_stream_root(spark, "daily_sales", source_dir))
+    target = DailySales(_stream_root(spark, "daily_sales", source_dir, "crm_sales_details"))
     query = start_daily_sales(stream_table(spark, source_dir, "crm_sales_details"), target)
     query.awaitTermination()
     return daily_sales_result(spark, target)
@@ -663,7 +669,7 @@ def stream_sales_to_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     products = gold_plan.build_dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
     # Changed dimensions have other keys, so the fact is then keyed again from the start.
     keys = (_content_hash(products.df), _content_hash(customers.df))
-    root = _stream_root(spark, "sales_to_fact", source_dir, keys)
+    root = _stream_root(spark, "sales_to_fact", source_dir, "crm_sales_details", keys)
     query = start_sales_to_fact(
         stream_table(spark, source_dir, "crm_sales_details"),
         products,
@@ -677,12 +683,19 @@ def stream_sales_to_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_extracts_to_bronze_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """The bronze sales table kept by a stream over delivered extract lines."""
-    feed = BronzeSalesFeed(_stream_root(spark, "bronze_sales", source_dir))
+    feed = BronzeSalesFeed(_stream_root(spark, "bronze_sales", source_dir, "extract_lines"))
     query = start_bronze_sales_feed(stream_lines(spark, source_dir), feed)
     query.awaitTermination()
     return bronze_sales_table(spark, feed)
 
 
+def stream_user_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each user's sessions, kept by a stream over the events; late events count as if they had come on time."""
+    feed = SessionFeed(_stream_root(spark, "user_sessions", source_dir, "events"))
+    start_user_sessions(stream_events(spark, source_dir), feed).awaitTermination()
+    return user_sessions(spark, feed)
+
+
 def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Runs the warehouse refresh from the extracts and returns that run's load audit.
 

@@ -13,12 +13,15 @@ or ``YYYYMMDD``.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from layerhouse.schemas import BRONZE_COLUMNS
+from layerhouse.session import materialize
 from layerhouse.sources.extracts import fields, line_ok, typed_value
 
 DEFAULT_BROADCAST_MAX_FILES = 1_000_000
@@ -66,29 +69,52 @@ def rejected_files(extract: DataFrame) -> DataFrame:
     )
 
 
-def landing_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all CSV files below ``folder`` as ``file_path``, ``line_no`` and ``line``.
-
-    ``file_path`` is relative to ``folder`` and ends in ``.csv``; a folder with such a name, as Spark writes it,
-    counts as one file.  Lines end in a line feed.  ``line_no`` is 1 for a file's header and 2 for all other
-    lines, as loads only need to tell these apart.
-    """
+def _landed_name(folder: str) -> Column:
+    """The path of a file below ``folder`` up to ``.csv``: a folder with such a name, as Spark writes it, is one file."""
     inside = urlsplit(folder).path.rstrip("/")
     # Paths come URL-encoded, and Spark's own folder names are encoded once more.
     name = F.col("_metadata.file_path")
     for _ in range(2):
         name = F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
-    lines = (
-        spark.read.option("recursiveFileLookup", "true")
-        .text(folder, lineSep="\n")
-        .select(
-            F.regexp_extract(name, rf"(?s)\Q{inside}\E/+(.+?\.csv)", 1).alias("file_path"),
-            F.col("value").alias("line"),
-            (F.col("_metadata.file_block_start") == 0).alias("_first_block"),
-            F.monotonically_increasing_id().alias("_pos"),
-        )
+    return F.regexp_extract(name, rf"(?s)\Q{inside}\E/+(.+?\.csv)", 1)
+
+
+def landing_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV files below ``folder``: ``file_path``, the data files in it, and a ``fingerprint`` of their names, sizes and times."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    parts = F.array_sort(F.collect_list(F.struct("path", "length", "modificationTime")))
+    return (
+        files.groupBy(_landed_name(folder).alias("file_path"))
+        .agg(parts.alias("parts"))
+        .where("file_path <> ''")
+        .select("file_path", F.col("parts.path").alias("data_files"), F.sha2(F.to_json("parts"), 256).alias("fingerprint"))
+    )
+
+
+def landing_lines(
+    spark: SparkSession, folder: str, data_files: Sequence[str], broadcast_max_blocks: int = DEFAULT_BROADCAST_MAX_FILES
+) -> DataFrame:
+    """The lines of some data files below ``folder`` as ``file_path``, ``line_no`` (from 1) and ``line``.
+
+    Lines end in a line feed.  Large files are read in blocks by several tasks.  A line's number is its place in its block plus
+    the lines of the blocks before, which are counted first: one row per block, broadcast unless there are very many.
+    """
+    escaped = [re.sub(r"([\\{}\[\]*?])", r"\\\1", path) for path in data_files]
+    lines = spark.read.text(escaped, lineSep="\n").select(
+        _landed_name(folder).alias("file_path"),
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("value").alias("line"),
+        F.monotonically_increasing_id().alias("_pos"),
     )
-    headers = lines.where("_first_block").groupBy("file_path").agg(F.min("_pos").alias("_header"))
-    return lines.join(headers, "file_path").select(
-        "file_path", F.when(F.col("_pos") == F.col("_header"), 1).otherwise(2).alias("line_no"), "line"
+    before = Window.partitionBy("file_path").orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = materialize(
+        lines.groupBy("file_path", "_file", "_block")
+        .agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+        .withColumn("_before", F.coalesce(F.sum("_lines").over(before), F.lit(0)))
+        .select("_file", "_block", "_first", "_before")
     )
+    if blocks.count() <= broadcast_max_blocks:
+        blocks = F.broadcast(blocks)
+    number = F.col("_before") + F.col("_pos") - F.col("_first") + 1
+    return lines.join(blocks, ["_file", "_block"]).select("file_path", number.cast("int").alias("line_no"), "line")

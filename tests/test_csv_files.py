@@ -6,7 +6,9 @@ import os
 from collections import Counter
 from datetime import date
 
-from layerhouse.plans.extract_loads import load_bronze_files
+import pytest
+
+from layerhouse.plans.extract_loads import land_folder, load_bronze_files, load_landed
 from layerhouse.plans.loads import refresh_from_landing
 from layerhouse.plans.warehouse import Warehouse
 from layerhouse.sources.csv_files import read_extract, rejected_files
@@ -114,3 +116,35 @@ def test_landing_folders_refresh_the_warehouse(spark, scratch):
     assert again.table("silver", "erp_cust_az12").first().bdate is None
     assert found["bronze", "crm_prd_info"] == (3, 2, 0) and found["bronze", "erp_loc_a101"] == (1, 1, 1)
     assert found["bronze", "crm_cust_info"] == (1, 1, 0) and found["gold", "fact_sales"] == (1, None, None)
+
+
+def test_stopped_landing_loads_are_repeated(spark, scratch, monkeypatch):
+    # Made-up landing files; the bad line is the fourth.
+    folder = os.path.join(scratch, "land-again")
+    _write(os.path.join(folder, "erp"), "LOC_A101.csv", ["header", "CU-1,DE", "CU-2,US", "CU-3,US,one field too many", "CU-4,US"])
+    _write(os.path.join(folder, "site [1]"), "LOC_A101.csv", ["header", *[f"CU-{i},DE" for i in range(500)]])
+    wh = Warehouse(spark, os.path.join(scratch, "wh-land-again"))
+    real = Warehouse._commit
+
+    def stopped(*args):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(Warehouse, "_commit", stopped)
+    with pytest.raises(KeyboardInterrupt):
+        land_folder(wh, folder)
+    monkeypatch.setattr(Warehouse, "_commit", real)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        assert land_folder(Warehouse(spark, wh.root), folder) == 2
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert land_folder(wh, folder) == 0
+    verdicts = {r.file_path: (r.data_lines, r.first_bad_line) for r in wh.table("landing", "files").collect()}
+    assert verdicts == {"erp/LOC_A101.csv": (4, 4), "site [1]/LOC_A101.csv": (500, None)}
+    numbers = wh.table("landing", "lines").where("file_path like 'site%'").orderBy("line_no").collect()
+    assert [(r.line_no, r.line) for r in numbers[1:]] == [(i + 2, f"CU-{i},DE") for i in range(500)]
+    # A file that is new in a known folder, and one that has changed, are loaded.
+    _write(os.path.join(folder, "more"), "LOC_A101.csv", ["header", "CU-9,US"])
+    _write(os.path.join(folder, "erp"), "LOC_A101.csv", ["header", "CU-1,DE"])
+    assert land_folder(wh, folder) == 2
+    assert load_landed(wh).staged["erp_loc_a101"].rows == 502
