@@ -159,10 +159,8 @@ def _select_broad(candidates: DataFrame, sample: int, precision: float) -> DataF
     halves = [different.where(F.col("label") == label).orderBy("order").limit(max(1, sample // 2)) for label in (0, 1)]
     training = materialize(_with_features(halves[0].unionAll(halves[1])).select("features", "label"))
     labels = {row.label for row in training.select("label").distinct().collect()}
-    if 1 not in labels:
+    if len(labels) < 2:
         return candidates.limit(0)
-    if 0 not in labels:
-        return open_.select(candidates.columns)
     model = GBTClassifier(maxIter=10, maxDepth=3, seed=1).fit(training)
     score = vector_to_array("probability")[1]
     # One row per hundredth of the score, over every example and every candidate that can be added.
@@ -206,7 +204,8 @@ def find_personal_data(
     exclusive, by start) and ``base_sha256`` (digest of the checked kinds' spans).  Of each kind the
     leftmost match is taken first, and the search goes on behind it.  NULL and empty texts have no spans.
     Ids may be NULL or repeat; other columns are ignored.  Without any
-    checked e-mail address or phone number there is nothing to learn from, and no broad candidate is added.
+    checked e-mail address or phone number, or without any harmless candidate, there is nothing to learn from, and
+    no broad candidate is added.
     """
     candidates = materialize(_with_overlap(candidate_spans(docs, id_column, text_column)))
     added = _select_broad(candidates, sample, precision)

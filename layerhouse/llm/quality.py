@@ -120,14 +120,16 @@ def hashed_features(text: str) -> np.ndarray:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Posteriors of the vote patterns, and the weights of the linear scorer."""
+    """Posteriors of the vote patterns, and the weights of the linear scorer (None if there was nothing to train it on)."""
 
     posteriors: dict[str, float]
-    weights: np.ndarray
+    weights: np.ndarray | None
     bias: float
 
     def score(self, text: str) -> float:
         """The probability that ``text`` is good; an empty text has the score of no evidence."""
+        if self.weights is None:
+            return self.posteriors.get(votes(statistics(text)), 0.5)
         return float(1 / (1 + np.exp(-(hashed_features(text) @ self.weights + self.bias))))
 
 
@@ -157,7 +159,7 @@ def fit_quality_model(docs: DataFrame, text_column: str = "text", sample: int =
     """Estimates the labellers over all of ``docs`` and trains the scorer on at most ``sample`` of them.
 
     The sample takes the documents with the smallest text hashes, evenly from likely good and
-    likely bad ones.  If one kind is missing, every document scores as the other.
+    likely bad ones.  If one kind is missing, documents score by the posteriors of their votes.
     """
     voted = _texts_with_votes(docs, text_column).select("votes", F.xxhash64("text").alias("order"))
     voted = materialize(voted)
@@ -165,7 +167,7 @@ def fit_quality_model(docs: DataFrame, text_column: str = "text", sample: int =
     posteriors = estimate_posteriors(counts)
     likely = {True: [p for p, x in posteriors.items() if x > 0.5], False: [p for p, x in posteriors.items() if x <= 0.5]}
     if not likely[True] or not likely[False]:
-        return QualityModel(posteriors, np.zeros(FEATURES, np.float32), 5.0 if likely[True] or not posteriors else -5.0)
+        return QualityModel(posteriors, None, 0.0)
     chosen = {
         r.order: posteriors[r.votes]
         for patterns in likely.values()

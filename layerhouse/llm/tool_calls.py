@@ -7,13 +7,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from layerhouse.operators.keys import add_surrogate_key
 from layerhouse.session import materialize
 
 #: Argument name -> (JSON type, whether it is required); types as in JSON Schema.
 ToolSchema = Mapping[str, tuple[str, bool]]
 _JSON_TYPES = {
     "string": "STRING",
-    "integer": "BIGINT",
+    "integer": "BIGINT|DOUBLE|FLOAT|DECIMAL.*",
     "number": "BIGINT|DOUBLE|FLOAT|DECIMAL.*",
     "boolean": "BOOLEAN",
     "object": "OBJECT.*",
@@ -21,12 +22,22 @@ _JSON_TYPES = {
 }
 
 
-def _first_of_each(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per chat and identifier, the smallest by ``columns``, and ``copies``."""
-    return (
-        rows.groupBy("conv_id", "call_id")
-        .agg(F.min(F.struct(*columns)).alias("row"), F.count(F.lit(1)).alias("copies"))
-        .select("conv_id", "call_id", "row.*", "copies")
+#: Strings, which stay as they are, and the zeros after the point of a whole number.
+_WHOLE_NUMBER = r'("(?:[^"\\]|\\.)*+")|\.0+(?![0-9])'
+
+
+def _numbered(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The different rows with their ``copies``, and a ``number`` from 1 among those of one chat and identifier.
+
+    Numbers follow ``columns``.  They are differences of dense keys, so no task sorts all rows of one identifier.
+    """
+    different = rows.groupBy("conv_id", "call_id", *columns).agg(F.count(F.lit(1)).alias("copies"))
+    order = [F.asc_nulls_first(c) for c in ("conv_id", "call_id", *columns)]
+    keyed = add_surrogate_key(different, "number", order).df
+    first = keyed.groupBy(F.col("conv_id").alias("_conv"), F.col("call_id").alias("_call")).agg(F.min("number").alias("_first"))
+    same = F.expr("conv_id <=> _conv and call_id <=> _call")
+    return keyed.join(first, same).select(
+        "conv_id", "call_id", *columns, "copies", (F.col("number") - F.col("_first") + 1).alias("number")
     )
 
 
@@ -42,6 +53,8 @@ def argument_errors(name: Column, arguments: Column, schemas: Mapping[str, ToolS
         for argument, (kind, required) in schema.items():
             value = F.try_variant_get(parsed, f"$['{argument}']", "variant")
             wrong = ~F.schema_of_variant(value).rlike(f"^(?:{_JSON_TYPES[kind]})$")
+            if kind == "integer":
+                wrong = wrong | (F.try_variant_get(value, "$", "double") % 1 != 0)
             checks.append(F.when(value.isNull(), F.lit(f"{argument} is missing") if required else None).when(wrong, f"{argument} is no {kind}"))
         extra = F.array_except(F.json_object_keys(arguments), F.array(*map(F.lit, schema)).cast("array<string>"))
         unknown = F.transform(F.array_sort(extra), lambda a: F.concat(a, F.lit(" is unknown")))
@@ -96,20 +109,25 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str,
     ``calls``: ``conv_id``, ``call_id``, ``position`` (bigint), ``name``, ``arguments`` (JSON text) and ``needs`` (array of
     call identifiers).  ``results``: ``conv_id``, ``call_id``, ``position`` and ``content``.  Other columns are ignored.
 
-    Returns ``conv_id``, ``call_id``, ``step`` and ``position`` (sorting a chat by both gives a valid order),
+    Returns ``conv_id``, ``call_id``, ``number``, ``step`` and ``position`` (sorting a chat by both gives a valid order),
     ``status`` (``linked``, ``invalid``, ``unanswered``, ``early`` for a result before its call, ``cyclic``, or
     ``orphan`` for a result without a call), ``errors``, ``copies`` and ``json``: the call with its result, keys
-    sorted and without spaces.  Of rows that repeat a chat and identifier the earliest counts;
-    ``copies`` tells how many there were.  NULL identifiers count as one identifier of their chat.
+    sorted, without spaces, and whole numbers without a point; arguments that are no JSON stand there as a string.
+    Equal rows count once, and ``copies`` tells how many there were.  Different calls of a chat that share an identifier
+    are numbered by position (``number``) and get the results of that identifier in the same order; whoever needs
+    the identifier waits for all of them.  NULL identifiers count as one identifier of their chat.
     """
-    calls = materialize(_first_of_each(calls, ["position", "name", "arguments", "needs"]))
-    answers = _first_of_each(results, ["position", "content"]).select(
-        F.col("conv_id").alias("_conv"), F.col("call_id").alias("_call"), F.col("position").alias("answered"), "content",
-        F.lit(True).alias("has_result"),
+    calls = materialize(_numbered(calls, ["position", "name", "arguments", "needs"]))
+    answers = _numbered(results, ["position", "content"]).select(
+        F.col("conv_id").alias("_conv"), F.col("call_id").alias("_call"), F.col("number").alias("_number"),
+        F.col("position").alias("answered"), "content", F.lit(True).alias("has_result"),
     )
-    steps = dependency_steps(calls).select(F.col("conv_id").alias("s_conv"), F.col("call_id").alias("s_call"), "step", F.lit(True).alias("is_call"))
+    needs = F.array_distinct(F.flatten(F.collect_set(F.coalesce("needs", F.array().cast("array<string>"))))).alias("needs")
+    steps = dependency_steps(materialize(calls.groupBy("conv_id", "call_id").agg(needs))).select(
+        F.col("conv_id").alias("s_conv"), F.col("call_id").alias("s_call"), "step", F.lit(True).alias("is_call")
+    )
     ordered = calls.join(steps, F.expr("conv_id <=> s_conv and call_id <=> s_call")).drop("s_conv", "s_call")
-    both = ordered.join(answers, F.expr("conv_id <=> _conv and call_id <=> _call"), "full_outer")
+    both = ordered.join(answers, F.expr("conv_id <=> _conv and call_id <=> _call and number = _number"), "full_outer")
     errors = argument_errors(F.col("name"), F.col("arguments"), schemas)
     status = (
         F.when(F.col("is_call").isNull(), "orphan")
@@ -121,15 +139,16 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str,
     )
     is_call = F.col("is_call").isNotNull()
     message = F.struct(
-        F.try_parse_json("arguments").alias("arguments"), F.coalesce("call_id", "_call").alias("id"), "name", F.col("content").alias("result")
+        F.coalesce(F.try_parse_json("arguments"), F.col("arguments").cast("variant")).alias("arguments"), F.coalesce("call_id", "_call").alias("id"), "name", F.col("content").alias("result")
     )
     return both.select(
         F.when(is_call, F.col("conv_id")).otherwise(F.col("_conv")).alias("conv_id"),
         F.when(is_call, F.col("call_id")).otherwise(F.col("_call")).alias("call_id"),
+        F.coalesce("number", "_number").alias("number"),
         "step",
         F.coalesce("position", "answered").alias("position"),
         status.alias("status"),
         F.when(is_call, errors).alias("errors"),
         F.coalesce("copies", F.lit(0)).cast("bigint").alias("copies"),
-        F.to_json(message, {"ignoreNullFields": "false"}).alias("json"),
+        F.regexp_replace(F.to_json(message, {"ignoreNullFields": "false"}), _WHOLE_NUMBER, "$1").alias("json"),
     )
