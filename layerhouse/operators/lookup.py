@@ -34,11 +34,12 @@ def lookup_keys(
     broadcast_max_rows: int | None = None,
     salt_buckets: int | None = None,
     how: str = "left",
+    hot: Sequence | None = None,
 ) -> DataFrame:
     """Joins ``lookup[values]`` onto ``fact`` where ``fact[fact_key] == lookup[lookup_key]``.
 
     ``how`` is ``"left"`` (keep unmatched fact rows with NULL values) or
-    ``"inner"`` (drop them).
+    ``"inner"`` (drop them).  ``hot`` names the keys to salt, if they are known (see :func:`likely_hot_keys`).
     """
     if broadcast_max_rows is None:
         broadcast_max_rows = DEFAULT_BROADCAST_MAX_ROWS
@@ -50,7 +51,7 @@ def lookup_keys(
     if lookup_rows is not None and lookup_rows <= broadcast_max_rows:
         joined = fact.join(F.broadcast(side), F.col(fact_key) == F.col("_lookup_key"), how)
         return joined.drop("_lookup_key")
-    return _salted_join(fact, side, fact_key, values, salt_buckets, how)
+    return _salted_join(fact, side, fact_key, values, salt_buckets, how, hot)
 
 
 def hot_keys(df: DataFrame, key: str, min_share: float) -> list:
@@ -80,6 +81,17 @@ def hot_keys(df: DataFrame, key: str, min_share: float) -> list:
     ]
 
 
+def likely_hot_keys(df: DataFrame, keys: Sequence[str]) -> dict[str, list]:
+    """For each of ``keys``, all values that may hold more than one partition's share of the rows, found in one pass.
+
+    The frequent-items sketch misses none but may name others as well, at most as many as there are partitions.
+    Salting those too only copies a few more dimension rows, which costs less than counting them in another pass.
+    """
+    share = max(1e-4, 1.0 / shuffle_partitions(df.sparkSession))
+    found = df.stat.freqItems(list(keys), share).first()
+    return {key: [v for v in (found[i] if found else None) or [] if v is not None] for i, key in enumerate(keys)}
+
+
 def _salted_join(
     fact: DataFrame,
     side: DataFrame,
@@ -87,11 +99,13 @@ def _salted_join(
     values: Sequence[str],
     buckets: int | None,
     how: str,
+    hot: Sequence | None = None,
 ) -> DataFrame:
     spark = fact.sparkSession
     parts = shuffle_partitions(spark)
     buckets = buckets or parts
-    hot = hot_keys(fact, fact_key, max(1e-4, 1.0 / parts))
+    if hot is None:
+        hot = hot_keys(fact, fact_key, max(1e-4, 1.0 / parts))
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(buckets))
     is_hot = F.col(fact_key).isin(hot) if hot else F.lit(False)
     salted_fact = fact.withColumn(

@@ -99,10 +99,10 @@ def load_bronze(
     """
     plan = plan_extracts(lines, validation)
     current = F.broadcast(plan.current) if plan.paths <= broadcast_max_rows else plan.current
-    # The current deliveries' lines, selected in one pass over all lines and shared by the six parses.
-    chosen = materialize(
-        current_lines(lines, current).withColumn("_target", target_table(F.col("file_path")))
-    )
+    # The current deliveries' lines, selected in one pass over all lines and stored by table: each load reads its own.
+    targets = current_lines(lines, current).withColumn("_target", target_table(F.col("file_path")))
+    stored = wh.stage(targets, "landing", "current_lines", partition_by="_target")
+    chosen = wh.spark.read.schema(targets.schema).parquet(stored.path)
 
     def load(table: str):
         def task():
@@ -128,6 +128,7 @@ def load_bronze(
             except Exception as exc:
                 entry.status, entry.error = "failed", str(exc)
         audit.append(entry)
+    wh.remove_old_files("landing", "current_lines")
     wh.record([*audit, layer_entry("bronze", audit)])
     wh.record_files(_file_audit(plan.current, audit))
     return BronzeLoad(plan.current, audit, staged)

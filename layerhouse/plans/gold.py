@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerhouse.functions import prefer_source
-from layerhouse.operators import KeyedFrame, add_surrogate_key, current_rows, lookup_keys
-from layerhouse.operators.lookup import left_join_on_key
+from layerhouse.operators import KeyedFrame, add_surrogate_key, current_rows, lookup, lookup_keys
+from layerhouse.operators.lookup import left_join_on_key, likely_hot_keys
 from layerhouse.plans.warehouse import run_concurrently
 from layerhouse.schemas import FACT_SALES_COLUMNS
 
@@ -88,7 +88,14 @@ def build_fact_sales(
     dim_customer: KeyedFrame,
     broadcast_max_rows: int | None = None,
 ) -> DataFrame:
-    """One row per repaired sales line and dimension match, with both surrogate keys."""
+    """One row per repaired sales line and dimension match, with both surrogate keys.
+
+    If a dimension is too large to be broadcast, one pass over the sales lines finds the hot keys of all such lookups.
+    """
+    limit = lookup.DEFAULT_BROADCAST_MAX_ROWS if broadcast_max_rows is None else broadcast_max_rows
+    sides = {"sls_prd_key": dim_products, "sls_cust_id": dim_customer}
+    large = [key for key, dim in sides.items() if dim.rows > limit]
+    hot = likely_hot_keys(sales, large) if large else {}
     with_product = lookup_keys(
         sales,
         dim_products.df,
@@ -97,6 +104,7 @@ def build_fact_sales(
         ["product_key"],
         dim_products.rows,
         broadcast_max_rows,
+        hot=hot.get("sls_prd_key"),
     )
     with_customer = lookup_keys(
         with_product,
@@ -106,6 +114,7 @@ def build_fact_sales(
         ["customer_key"],
         dim_customer.rows,
         broadcast_max_rows,
+        hot=hot.get("sls_cust_id"),
     )
     return with_customer.select(
         F.col("sls_ord_num").alias("order_number"),

@@ -5,7 +5,10 @@ from __future__ import annotations
 import pytest
 
 from layerhouse.operators import lookup
-from layerhouse.plans import queries
+from layerhouse.plans import gold, queries
+from layerhouse.plans.gold import build_dim_customer, build_dim_products, build_fact_sales
+from layerhouse.plans.silver import build_silver
+from layerhouse.sources import read_bronze
 from tests.conftest import rows
 
 QUERIES = [
@@ -41,3 +44,25 @@ def test_dim_preview_shows_rows_of_the_dimensions(spark, sf0001):
         ours = shown.where(shown.table_name == name).select(dimension.columns)
         assert ours.count() == 10
         assert ours.subtract(dimension).count() == 0
+
+
+def test_one_pass_finds_the_hot_keys_of_all_lookups(spark):
+    rows = [(7 if i % 3 else i, "x" if i % 4 else None, i) for i in range(4000)]
+    df = spark.createDataFrame(rows, "a bigint, b string, c int").repartition(5)
+    found = lookup.likely_hot_keys(df, ["a", "b"])
+    assert 7 in found["a"] and "x" in found["b"] and None not in found["b"]
+    assert len(found["a"]) <= lookup.shuffle_partitions(spark)
+
+
+def test_fact_above_the_broadcast_limit_scans_the_sales_lines_twice(spark, sf0001, monkeypatch):
+    silver = build_silver(read_bronze(spark, sf0001))
+    customers = build_dim_customer(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
+    products = build_dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
+    passes = []
+    real = lookup.likely_hot_keys
+    monkeypatch.setattr(gold, "likely_hot_keys", lambda *args: passes.append(args) or real(*args))
+    monkeypatch.setattr(lookup, "hot_keys", None)
+    fact = build_fact_sales(silver["crm_sales_details"], products, customers, broadcast_max_rows=0)
+    assert fact.count() > 0 and len(passes) == 1
+    plan = fact._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("crm_sales_details.parquet") == 1

@@ -48,10 +48,10 @@ class FailingWarehouse(Warehouse):
 
     failing = "erp_loc_a101"
 
-    def stage(self, df, layer, table):
+    def stage(self, df, layer, table, *args, **options):
         if table == self.failing:
             raise OSError("made-up storage failure")
-        return super().stage(df, layer, table)
+        return super().stage(df, layer, table, *args, **options)
 
 
 def test_bronze_failure_keeps_old_rows_and_loads_the_rest(spark, sf0001, scratch):
