@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from layerhouse.session import shuffle_partitions
+from layerhouse.session import materialize, shuffle_partitions
 
 DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
 
@@ -54,6 +54,24 @@ def lookup_keys(
     return _salted_join(fact, side, fact_key, values, salt_buckets, how, hot)
 
 
+def flag_known_keys(fact: DataFrame, lookup: DataFrame, key: str, flag: str, lookup_rows: int | None) -> DataFrame:
+    """Adds ``flag`` to ``fact``: True where ``lookup`` has the row's ``key``, NULL where it has not or the key is NULL.
+
+    If ``lookup`` is too large to be broadcast, the different keys of ``fact`` are compared with it first.  The rows are then
+    flagged by the keys that it lacks, which are few as a rule, so they need not be shuffled.
+    """
+    if lookup_rows is not None and lookup_rows <= DEFAULT_BROADCAST_MAX_ROWS:
+        return lookup_keys(fact, lookup.select(key, F.lit(True).alias(flag)), key, key, [flag], lookup_rows)
+    used = fact.select(F.col(key).alias("_used_key")).where(F.col("_used_key").isNotNull()).distinct()
+    known = lookup.select(F.col(key).alias("_known_key"))
+    lacking = materialize(
+        used.join(known, F.col("_used_key") == F.col("_known_key"), "left_anti").withColumn("_lacking", F.lit(True))
+    )
+    marked = lookup_keys(fact, lacking, key, "_used_key", ["_lacking"], lacking.count())
+    found = F.when(F.col(key).isNotNull() & F.col("_lacking").isNull(), F.lit(True))
+    return marked.select(*fact.columns, found.alias(flag))
+
+
 def hot_keys(df: DataFrame, key: str, min_share: float) -> list:
     """Values of ``key`` held by more than ``min_share`` of the rows (NULL never counts).
 

@@ -1,9 +1,9 @@
 """Quality checks on the gold star schema.
 
 Referential checks test the fact's keys against the dimensions' key sets with
-:func:`layerhouse.operators.lookup.lookup_keys`, which broadcasts a key set only
-when its exact size is small and salts hot keys otherwise.  A NULL key never
-matches, so it counts as an orphan.
+:func:`layerhouse.operators.lookup.flag_known_keys`, which broadcasts a key set only
+when its exact size is small and otherwise compares the fact's different keys with it.
+A NULL key never matches, so it counts as an orphan.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerhouse.functions.numeric import as_money, rounded_mean
-from layerhouse.operators.lookup import lookup_keys
+from layerhouse.operators.lookup import flag_known_keys
 from layerhouse.operators.quality import (
     RowRule,
     any_null,
@@ -149,44 +149,22 @@ def product_number_unique(dim: DataFrame) -> DataFrame:
 
 def with_dimension_flags(gold: GoldLayer) -> DataFrame:
     """The fact with ``_has_product`` and ``_has_customer``: whether each key exists in its dimension."""
-    products = gold.dim_products.select("product_key", F.lit(True).alias("_has_product"))
-    customers = gold.dim_customer.select("customer_key", F.lit(True).alias("_has_customer"))
-    flagged = lookup_keys(
-        gold.fact_sales, products, "product_key", "product_key", ["_has_product"], gold.product_rows
-    )
-    return lookup_keys(
-        flagged, customers, "customer_key", "customer_key", ["_has_customer"], gold.customer_rows
-    )
+    flagged = flag_known_keys(gold.fact_sales, gold.dim_products, "product_key", "_has_product", gold.product_rows)
+    return flag_known_keys(flagged, gold.dim_customer, "customer_key", "_has_customer", gold.customer_rows)
 
 
 def orphan_products(gold: GoldLayer) -> DataFrame:
     """Count: fact lines whose product key matches no product (NULL keys included)."""
-    products = gold.dim_products.select("product_key", F.lit(True).alias("_has_product"))
-    flagged = lookup_keys(
-        gold.fact_sales.select("product_key"),
-        products,
-        "product_key",
-        "product_key",
-        ["_has_product"],
-        gold.product_rows,
-    )
+    keys = gold.fact_sales.select("product_key")
+    flagged = flag_known_keys(keys, gold.dim_products, "product_key", "_has_product", gold.product_rows)
     return flagged.agg(count_where(F.col("_has_product").isNull()).alias("orphaned_product_records"))
 
 
 def orphan_customers(gold: GoldLayer) -> DataFrame:
     """Count: fact lines whose customer key matches no customer (NULL keys included)."""
-    customers = gold.dim_customer.select("customer_key", F.lit(True).alias("_has_customer"))
-    flagged = lookup_keys(
-        gold.fact_sales.select("customer_key"),
-        customers,
-        "customer_key",
-        "customer_key",
-        ["_has_customer"],
-        gold.customer_rows,
-    )
-    return flagged.agg(
-        count_where(F.col("_has_customer").isNull()).alias("orphaned_customer_records")
-    )
+    keys = gold.fact_sales.select("customer_key")
+    flagged = flag_known_keys(keys, gold.dim_customer, "customer_key", "_has_customer", gold.customer_rows)
+    return flagged.agg(count_where(F.col("_has_customer").isNull()).alias("orphaned_customer_records"))
 
 
 def orphan_detail_rule() -> RowRule:

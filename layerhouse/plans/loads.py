@@ -8,7 +8,7 @@ rows and count are then read from that much smaller table.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -232,10 +232,11 @@ def silver_suite(wh: Warehouse, silver: dict[str, DataFrame], as_of: date = DEFA
 def gold_suite(wh: Warehouse, gold: GoldLayer) -> list[tuple]:
     """The twenty-three gold checks; row rules and counts read each relation once.
 
-    The fact's rules and counts run over one pass of the fact with its
-    dimension flags.  The two fact profiles read it again, each with only the
-    columns it needs; that costs less than writing a full copy of the fact.
+    The fact is stored first, as ``quality_gold.fact_sales``, so its keys are looked up once.  Its rules and
+    counts then run over one pass with its dimension flags, and the two fact profiles read only the columns
+    they need.
     """
+    gold = replace(gold, fact_sales=wh.read_staged(wh.stage(gold.fact_sales, "quality_gold", "fact_sales")))
     bases = {
         "dim_customer": gold.dim_customer,
         "dim_products": gold.dim_products,

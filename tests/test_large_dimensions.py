@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 
 from layerhouse.operators import lookup
-from layerhouse.plans import gold, queries
+from layerhouse.plans import gold, loads, queries
 from layerhouse.plans.gold import build_dim_customer, build_dim_products, build_fact_sales
 from layerhouse.plans.silver import build_silver
+from layerhouse.plans.warehouse import Warehouse
 from layerhouse.sources import read_bronze
 from tests.conftest import rows
 
@@ -66,3 +67,14 @@ def test_fact_above_the_broadcast_limit_scans_the_sales_lines_twice(spark, sf000
     assert fact.count() > 0 and len(passes) == 1
     plan = fact._jdf.queryExecution().executedPlan().toString()
     assert plan.count("crm_sales_details.parquet") == 1
+
+
+def test_quality_suite_looks_up_the_keys_of_the_sales_lines_once(spark, sf0001, monkeypatch, tmp_path):
+    g = gold.build_gold(build_silver(read_bronze(spark, sf0001)))
+    expected = loads.gold_suite(Warehouse(spark, str(tmp_path / "small")), g)
+    monkeypatch.setattr(lookup, "DEFAULT_BROADCAST_MAX_ROWS", 0)
+    monkeypatch.setattr(lookup, "hot_keys", None)
+    g = gold.build_gold(build_silver(read_bronze(spark, sf0001)))
+    wh = Warehouse(spark, str(tmp_path / "large"))
+    assert loads.gold_suite(wh, g) == expected
+    assert spark.read.parquet(wh.path("quality_gold", "fact_sales")).count() == g.fact_sales.count()
