@@ -78,3 +78,22 @@ def test_quality_suite_looks_up_the_keys_of_the_sales_lines_once(spark, sf0001,
     wh = Warehouse(spark, str(tmp_path / "large"))
     assert loads.gold_suite(wh, g) == expected
     assert spark.read.parquet(wh.path("quality_gold", "fact_sales")).count() == g.fact_sales.count()
+
+
+def _joins_by_shuffle(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("SortMergeJoin")
+
+
+def test_orphan_detail_shuffles_the_sales_lines_only_to_look_up_their_keys(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(lookup, "DEFAULT_BROADCAST_MAX_ROWS", 0)
+    fact, detail = queries.fact_sales(spark, sf0001), queries.qg_orphan_detail(spark, sf0001)
+    assert _joins_by_shuffle(detail) == _joins_by_shuffle(fact)
+
+
+@pytest.mark.parametrize("limit", [0, 2, 100])
+def test_known_keys_are_flagged_whatever_the_size_of_the_dimension(spark, monkeypatch, limit):
+    monkeypatch.setattr(lookup, "DEFAULT_BROADCAST_MAX_ROWS", limit)
+    fact = spark.createDataFrame([(k, i) for i, k in enumerate([1, 1, 2, 3, 8, 8, 9, None, None])], "k bigint, line int")
+    dimension = spark.createDataFrame([(1,), (2,), (3,), (4,), (None,)], "k bigint")
+    flagged = lookup.flag_known_keys(fact, dimension, "k", "known", 5)
+    assert rows(flagged) == rows(fact.selectExpr("k", "line", "if(k <= 4, true, null)"))
