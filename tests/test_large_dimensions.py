@@ -90,6 +90,12 @@ def test_orphan_detail_shuffles_the_sales_lines_only_to_look_up_their_keys(spark
     assert _joins_by_shuffle(detail) == _joins_by_shuffle(fact)
 
 
+def test_layer_summary_shuffles_the_sales_lines_only_to_look_up_their_keys(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(lookup, "DEFAULT_BROADCAST_MAX_ROWS", 0)
+    fact, summary = queries.fact_sales(spark, sf0001), queries.qg_layer_summary(spark, sf0001)
+    assert _joins_by_shuffle(summary) == _joins_by_shuffle(fact)
+
+
 @pytest.mark.parametrize("limit", [0, 2, 100])
 def test_known_keys_are_flagged_whatever_the_size_of_the_dimension(spark, monkeypatch, limit):
     monkeypatch.setattr(lookup, "DEFAULT_BROADCAST_MAX_ROWS", limit)
