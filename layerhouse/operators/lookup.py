@@ -35,11 +35,13 @@ def lookup_keys(
     salt_buckets: int | None = None,
     how: str = "left",
     hot: Sequence | None = None,
+    spread_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Joins ``lookup[values]`` onto ``fact`` where ``fact[fact_key] == lookup[lookup_key]``.
 
     ``how`` is ``"left"`` (keep unmatched fact rows with NULL values) or
     ``"inner"`` (drop them).  ``hot`` names the keys to salt, if they are known (see :func:`likely_hot_keys`).
+    Their rows are spread by the columns ``spread_by`` (default: all).
     """
     if broadcast_max_rows is None:
         broadcast_max_rows = DEFAULT_BROADCAST_MAX_ROWS
@@ -51,7 +53,7 @@ def lookup_keys(
     if lookup_rows is not None and lookup_rows <= broadcast_max_rows:
         joined = fact.join(F.broadcast(side), F.col(fact_key) == F.col("_lookup_key"), how)
         return joined.drop("_lookup_key")
-    return _salted_join(fact, side, fact_key, values, salt_buckets, how, hot)
+    return _salted_join(fact, side, fact_key, values, salt_buckets, how, hot, spread_by)
 
 
 def flag_known_keys(fact: DataFrame, lookup: DataFrame, key: str, flag: str, lookup_rows: int | None) -> DataFrame:
@@ -118,13 +120,14 @@ def _salted_join(
     buckets: int | None,
     how: str,
     hot: Sequence | None = None,
+    spread_by: Sequence[str] | None = None,
 ) -> DataFrame:
     spark = fact.sparkSession
     parts = shuffle_partitions(spark)
     buckets = buckets or parts
     if hot is None:
         hot = hot_keys(fact, fact_key, max(1e-4, 1.0 / parts))
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(buckets))
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in spread_by or fact.columns]), F.lit(buckets))
     is_hot = F.col(fact_key).isin(hot) if hot else F.lit(False)
     salted_fact = fact.withColumn(
         "_salt", F.when(is_hot | F.col(fact_key).isNull(), spread).otherwise(F.lit(0))

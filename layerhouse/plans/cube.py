@@ -12,7 +12,6 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from layerhouse.operators.lookup import lookup_keys
 from layerhouse.plans.gold import GoldLayer
 
 #: Attribute and the column that tells whether a row is broken down by it.
@@ -42,10 +41,8 @@ def sales_cube(gold: GoldLayer) -> DataFrame:
     ``by_country``, ``by_product_line`` and ``by_year`` tell which are selected; the others are NULL.  Lines without a
     customer, product or date count under NULL.
     """
-    fact = lookup_keys(gold.fact_sales, gold.dim_customer, "customer_key", "customer_key", ["country"], gold.customer_rows)
-    fact = lookup_keys(fact, gold.dim_products, "product_key", "product_key", ["product_line"], gold.product_rows)
     place = F.struct("country", "product_line", F.year("order_date").alias("order_year"))
-    lines = fact.withColumn("place", place)
+    lines = gold.described_sales().withColumn("place", place)
     sums = (
         lines.groupBy("place")
         .agg(F.count(F.lit(1)).alias("line_items"), F.sum("quantity").alias("quantity"), F.sum("sales_amount").alias("sales"))

@@ -20,15 +20,33 @@ from layerhouse.plans.warehouse import run_concurrently
 from layerhouse.schemas import FACT_SALES_COLUMNS
 
 
+#: What reports break sales down by, per key of the dimension that holds it.
+DESCRIPTIONS = {"customer_key": ["country"], "product_key": ["product_line", "category"]}
+
+
 @dataclass(frozen=True)
 class GoldLayer:
-    """The three gold relations and the dimensions' row counts."""
+    """The three gold relations and the dimensions' row counts.
+
+    ``looked_up`` has the columns of ``fact_sales`` and :data:`DESCRIPTIONS`, found in the same lookup as the keys.
+    """
 
     dim_customer: DataFrame
     dim_products: DataFrame
     fact_sales: DataFrame
     customer_rows: int
     product_rows: int
+    looked_up: DataFrame | None = None
+
+    def described_sales(self) -> DataFrame:
+        """The fact with each line's country, product line and category, NULL if its customer or product is unknown."""
+        if self.looked_up is not None:
+            return self.looked_up
+        sides = {"customer_key": (self.dim_customer, self.customer_rows), "product_key": (self.dim_products, self.product_rows)}
+        fact = self.fact_sales
+        for key, (dim, rows) in sides.items():
+            fact = lookup_keys(fact, dim, key, key, DESCRIPTIONS[key], rows)
+        return fact
 
 
 def build_dim_customer(
@@ -88,7 +106,14 @@ def build_fact_sales(
     dim_customer: KeyedFrame,
     broadcast_max_rows: int | None = None,
 ) -> DataFrame:
-    """One row per repaired sales line and dimension match, with both surrogate keys.
+    """One row per repaired sales line and dimension match, with both surrogate keys."""
+    return _look_up_sales(sales, dim_products, dim_customer, broadcast_max_rows).select(*FACT_SALES_COLUMNS)
+
+
+def _look_up_sales(
+    sales: DataFrame, dim_products: KeyedFrame, dim_customer: KeyedFrame, broadcast_max_rows: int | None = None
+) -> DataFrame:
+    """The fact with :data:`DESCRIPTIONS`; those that a query does not use are not moved.
 
     If a dimension is too large to be broadcast, one pass over the sales lines finds the hot keys of all such lookups.
     """
@@ -101,7 +126,7 @@ def build_fact_sales(
         dim_products.df,
         "sls_prd_key",
         "product_number",
-        ["product_key"],
+        ["product_key", *DESCRIPTIONS["product_key"]],
         dim_products.rows,
         broadcast_max_rows,
         hot=hot.get("sls_prd_key"),
@@ -111,10 +136,11 @@ def build_fact_sales(
         dim_customer.df,
         "sls_cust_id",
         "customer_id",
-        ["customer_key"],
+        ["customer_key", *DESCRIPTIONS["customer_key"]],
         dim_customer.rows,
         broadcast_max_rows,
         hot=hot.get("sls_cust_id"),
+        spread_by=sales.columns,
     )
     return with_customer.select(
         F.col("sls_ord_num").alias("order_number"),
@@ -126,7 +152,8 @@ def build_fact_sales(
         F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
-    ).select(*FACT_SALES_COLUMNS)
+        *[name for names in DESCRIPTIONS.values() for name in names],
+    )
 
 
 def build_gold(silver: dict[str, DataFrame]) -> GoldLayer:
@@ -142,5 +169,6 @@ def build_gold(silver: dict[str, DataFrame]) -> GoldLayer:
     for built in (customers, products):
         if isinstance(built, Exception):
             raise built
-    fact = build_fact_sales(silver["crm_sales_details"], products, customers)
-    return GoldLayer(customers.df, products.df, fact, customers.rows, products.rows)
+    looked_up = _look_up_sales(silver["crm_sales_details"], products, customers)
+    fact = looked_up.select(*FACT_SALES_COLUMNS)
+    return GoldLayer(customers.df, products.df, fact, customers.rows, products.rows, looked_up)

@@ -236,7 +236,8 @@ def gold_suite(wh: Warehouse, gold: GoldLayer) -> list[tuple]:
     counts then run over one pass with its dimension flags, and the two fact profiles read only the columns
     they need.
     """
-    gold = replace(gold, fact_sales=wh.read_staged(wh.stage(gold.fact_sales, "quality_gold", "fact_sales")))
+    stored = wh.read_staged(wh.stage(gold.fact_sales, "quality_gold", "fact_sales"))
+    gold = replace(gold, fact_sales=stored, looked_up=None)
     bases = {
         "dim_customer": gold.dim_customer,
         "dim_products": gold.dim_products,

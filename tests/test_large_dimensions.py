@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 
 from layerhouse.operators import lookup
-from layerhouse.plans import gold, loads, queries
+from layerhouse.plans import cube, gold, loads, queries
 from layerhouse.plans.gold import build_dim_customer, build_dim_products, build_fact_sales
 from layerhouse.plans.silver import build_silver
 from layerhouse.plans.warehouse import Warehouse
@@ -103,3 +105,13 @@ def test_known_keys_are_flagged_whatever_the_size_of_the_dimension(spark, monkey
     dimension = spark.createDataFrame([(1,), (2,), (3,), (4,), (None,)], "k bigint")
     flagged = lookup.flag_known_keys(fact, dimension, "k", "known", 5)
     assert rows(flagged) == rows(fact.selectExpr("k", "line", "if(k <= 4, true, null)"))
+
+
+def test_sales_cube_looks_up_countries_together_with_the_keys(spark, sf0001, monkeypatch):
+    g = gold.build_gold(build_silver(read_bronze(spark, sf0001)))
+    expected = rows(cube.sales_cube(g))
+    # A layer read from published tables has no descriptions yet.
+    assert rows(cube.sales_cube(replace(g, looked_up=None))) == expected
+    monkeypatch.setattr(lookup, "DEFAULT_BROADCAST_MAX_ROWS", 0)
+    monkeypatch.setattr(lookup, "hot_keys", None)
+    assert rows(queries.sales_cube(spark, sf0001)) == expected
