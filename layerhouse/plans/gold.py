@@ -21,7 +21,7 @@ from layerhouse.schemas import FACT_SALES_COLUMNS
 
 
 #: What reports break sales down by, per key of the dimension that holds it.
-DESCRIPTIONS = {"customer_key": ["country"], "product_key": ["product_line", "category"]}
+DESCRIPTIONS = {"customer_key": ["country"], "product_key": ["product_line"]}
 
 
 @dataclass(frozen=True)
@@ -39,7 +39,7 @@ class GoldLayer:
     looked_up: DataFrame | None = None
 
     def described_sales(self) -> DataFrame:
-        """The fact with each line's country, product line and category, NULL if its customer or product is unknown."""
+        """The fact with each line's country and product line, NULL if its customer or product is unknown."""
         if self.looked_up is not None:
             return self.looked_up
         sides = {"customer_key": (self.dim_customer, self.customer_rows), "product_key": (self.dim_products, self.product_rows)}

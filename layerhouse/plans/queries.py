@@ -134,7 +134,7 @@ def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 def sales_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders, lines, sales and mean price per customer country."""
     g = gold_layer(spark, source_dir)
-    return reports.sales_by_country(g.fact_sales, g.dim_customer, g.customer_rows)
+    return reports.sales_by_country(g.looked_up, g.dim_customer, g.customer_rows)
 
 
 def sales_by_product_line(spark: SparkSession, source_dir: str) -> DataFrame:

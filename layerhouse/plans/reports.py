@@ -22,8 +22,11 @@ def with_attributes(
     """Fact rows that match a dimension row on ``key``, with that row's ``columns``.
 
     The dimension is broadcast when its known row count is small; otherwise
-    the join is shuffled with hot keys salted (see ``operators.lookup``).
+    the join is shuffled with hot keys salted (see ``operators.lookup``).  A fact
+    that got the columns when its keys were looked up is not joined again.
     """
+    if set(columns) <= set(fact.columns):
+        return fact.where(F.col(key).isNotNull())
     return lookup_keys(fact, dim, key, key, columns, dim_rows, how="inner")
 
 

@@ -115,3 +115,9 @@ def test_sales_cube_looks_up_countries_together_with_the_keys(spark, sf0001, mon
     monkeypatch.setattr(lookup, "DEFAULT_BROADCAST_MAX_ROWS", 0)
     monkeypatch.setattr(lookup, "hot_keys", None)
     assert rows(queries.sales_cube(spark, sf0001)) == expected
+
+
+def test_sales_by_country_shuffles_the_sales_lines_only_to_look_up_their_keys(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(lookup, "DEFAULT_BROADCAST_MAX_ROWS", 0)
+    fact, by_country = queries.fact_sales(spark, sf0001), queries.sales_by_country(spark, sf0001)
+    assert _joins_by_shuffle(by_country) == _joins_by_shuffle(fact)
