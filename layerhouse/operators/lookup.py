@@ -57,13 +57,21 @@ def lookup_keys(
 
 
 def flag_known_keys(fact: DataFrame, lookup: DataFrame, key: str, flag: str, lookup_rows: int | None) -> DataFrame:
-    """Adds ``flag`` to ``fact``: True where ``lookup`` has the row's ``key``, NULL where it has not or the key is NULL.
+    """Adds ``flag`` to ``fact``: True where ``lookup`` has the row's integer ``key``, NULL where it has not or the key is NULL.
 
-    If ``lookup`` is too large to be broadcast, the different keys of ``fact`` are compared with it first.  The rows are then
-    flagged by the keys that it lacks, which are few as a rule, so they need not be shuffled.
+    If ``lookup`` is too large to be broadcast, its keys are packed into one row per 64 consecutive numbers.  Surrogate
+    keys are dense, so that is a 64th of the rows.  If even those are too many, the different keys of ``fact`` are compared
+    with ``lookup``, and the rows are flagged by the keys that it lacks, which are few as a rule.
     """
     if lookup_rows is not None and lookup_rows <= DEFAULT_BROADCAST_MAX_ROWS:
         return lookup_keys(fact, lookup.select(key, F.lit(True).alias(flag)), key, key, [flag], lookup_rows)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col(key).bitwiseAND(F.lit(63)).cast("int"))
+    block = F.shiftright(F.col(key), 6).alias("_block")
+    packed = materialize(lookup.where(F.col(key).isNotNull()).groupBy(block).agg(F.bit_or(bit).alias("_known_bits")))
+    blocks = packed.count()
+    if blocks <= DEFAULT_BROADCAST_MAX_ROWS:
+        marked = lookup_keys(fact.select("*", block), packed, "_block", "_block", ["_known_bits"], blocks)
+        return marked.select(*fact.columns, F.when(F.col("_known_bits").bitwiseAND(bit) != 0, F.lit(True)).alias(flag))
     used = fact.select(F.col(key).alias("_used_key")).where(F.col("_used_key").isNotNull()).distinct()
     known = lookup.select(F.col(key).alias("_known_key"))
     lacking = materialize(

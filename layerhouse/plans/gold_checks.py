@@ -2,7 +2,7 @@
 
 Referential checks test the fact's keys against the dimensions' key sets with
 :func:`layerhouse.operators.lookup.flag_known_keys`, which broadcasts a key set only
-when its exact size is small and otherwise compares the fact's different keys with it.
+when its exact size is small and otherwise packs the keys into far fewer rows.
 A NULL key never matches, so it counts as an orphan.
 """
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from layerhouse.operators import lookup
 from layerhouse.plans import cube, gold, loads, queries
@@ -107,6 +108,17 @@ def test_known_keys_are_flagged_whatever_the_size_of_the_dimension(spark, monkey
     assert rows(flagged) == rows(fact.selectExpr("k", "line", "if(k <= 4, true, null)"))
 
 
+def test_keys_are_flagged_without_reading_the_sales_lines_first(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "DEFAULT_BROADCAST_MAX_ROWS", 10)
+    dimension = spark.range(1, 201).select(F.col("id").alias("k"))
+    keys = [-64, -1, 0, 1, 63, 64, 127, 128, 200, 201, 10**12, None]
+    fact = spark.createDataFrame([(k,) for k in keys], "k bigint")
+    flagged = lookup.flag_known_keys(fact, dimension, "k", "known", 200)
+    assert rows(flagged) == rows(fact.selectExpr("k", "if(k between 1 and 200, true, null)"))
+    unread = fact.select(F.raise_error(F.lit("read too early")).cast("bigint").alias("k"))
+    assert lookup.flag_known_keys(unread, dimension, "k", "known", 200).columns == ["k", "known"]
+
+
 def test_sales_cube_looks_up_countries_together_with_the_keys(spark, sf0001, monkeypatch):
     g = gold.build_gold(build_silver(read_bronze(spark, sf0001)))
     expected = rows(cube.sales_cube(g))
