@@ -164,17 +164,18 @@ def left_join_on_key(
     instead: a NULL-key row carries its hash in ``spread`` buckets and a flag
     that no right-hand row has, so it still matches nothing while the rows are
     spread evenly.  One pass, no union.
+
+    ``also`` names further tables and their keys to join on the same ``left_key``; ``left`` is shuffled once for all.
     """
     n = spread or shuffle_partitions(left.sparkSession)
     key = F.col(left_key)
     key_type = left.schema[left_key].dataType
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(n)).cast(key_type)
-    tagged = left.select("*", key.isNull().alias("_key_missing"), F.coalesce(key, bucket).alias("_join_key"))
-    keyed_right = right.where(F.col(right_key).isNotNull()).select(
-        "*", F.lit(False).alias("_r_key_missing"), F.col(right_key).alias("_r_join_key")
-    )
-    cond = (F.col("_key_missing") == F.col("_r_key_missing")) & (
-        F.col("_join_key") == F.col("_r_join_key")
-    )
-    joined = tagged.join(keyed_right, cond, "left")
-    return joined.drop("_key_missing", "_join_key", "_r_key_missing", "_r_join_key")
+    joined = left.select("*", key.isNull().alias("_key_missing"), F.coalesce(key, bucket).alias("_join_key"))
+    for table, table_key in [(right, right_key), *also]:
+        keyed = table.where(F.col(table_key).isNotNull()).select(
+            "*", F.lit(False).alias("_r_key_missing"), F.col(table_key).alias("_r_join_key")
+        )
+        cond = (F.col("_key_missing") == F.col("_r_key_missing")) & (F.col("_join_key") == F.col("_r_join_key"))
+        joined = joined.join(keyed, cond, "left").drop("_r_key_missing", "_r_join_key")
+    return joined.drop("_key_missing", "_join_key")

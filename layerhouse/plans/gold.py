@@ -59,9 +59,7 @@ def build_dim_customer(
     """
     d = demographics.select(F.col("cid").alias("_d_cid"), "bdate", "gen")
     loc = locations.select(F.col("cid").alias("_l_cid"), "cntry")
-    joined = left_join_on_key(
-        left_join_on_key(customers, d, "cst_key", "_d_cid"), loc, "cst_key", "_l_cid"
-    )
+    joined = left_join_on_key(customers, d, "cst_key", "_d_cid", also=[(loc, "_l_cid")])
     rows = joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),

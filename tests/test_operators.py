@@ -115,6 +115,23 @@ def test_left_join_on_key_spreads_nulls_and_matches_plain_join(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_left_join_on_key_shuffles_the_rows_once_for_several_tables(spark):
+    from layerhouse.operators.lookup import left_join_on_key
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        left = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c"), (None, "c"), (3, None)], "k long, v string")
+        first = spark.createDataFrame([(1, "x"), (1, "y"), (3, "z"), (None, "n")], "rk long, w string")
+        second = spark.createDataFrame([(1, 5), (2, 6), (2, 7), (None, 8)], "sk long, n int")
+        joined = left_join_on_key(left, first, "k", "rk", also=[(second, "sk")])
+        want = left.join(first, left.k == first.rk, "left").join(second, left.k == second.sk, "left")
+        assert Counter(tuple(r) for r in joined.collect()) == Counter(tuple(r) for r in want.collect())
+        again = left_join_on_key(left, first, "k", "rk", also=[(second, "sk")])
+        assert again._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 3
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_salted_inner_lookup_equals_broadcast(spark):
     rnd = random.Random(5)
     fact = [(i, rnd.choice([7, 7, 7, 7, 8, 9, None, 42])) for i in range(1500)]
