@@ -9,7 +9,8 @@ partition's share of the fact rows (proposed by a frequent-items sketch and
 counted exactly) are salted: their fact rows are spread over
 ``salt_buckets`` buckets and their dimension rows copied into every bucket, so
 no reducer receives a whole hot key.  Fact rows with a NULL key never match
-and are spread the same way.
+and are spread the same way.  The fact rows are not sorted for this join, so a
+task's memory depends on its share of the dimension and not of the fact.
 """
 
 from __future__ import annotations
@@ -151,11 +152,12 @@ def _salted_join(
     )
     cond = (F.col(fact_key) == F.col("_lookup_key")) & (F.col("_salt") == F.col("_side_salt"))
     looked_up = [F.col(f"_looked_up_{i}").alias(v) for i, v in enumerate(values)]
-    return salted_fact.join(salted_side, cond, how).select(*fact.columns, *looked_up)
+    # Hashing a task's share of the dimension takes far less memory than sorting its share of the fact.
+    return salted_fact.join(salted_side.hint("shuffle_hash"), cond, how).select(*fact.columns, *looked_up)
 
 
 def left_join_on_key(
-    left: DataFrame, right: DataFrame, left_key: str, right_key: str, spread: int | None = None
+    left: DataFrame, right: DataFrame, left_key: str, right_key: str, spread: int | None = None, also: Sequence[tuple[DataFrame, str]] = ()
 ) -> DataFrame:
     """``left`` left-joined to ``right`` on one key, with NULL-key rows spread over reducers.
 

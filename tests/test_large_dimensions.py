@@ -84,7 +84,8 @@ def test_quality_suite_looks_up_the_keys_of_the_sales_lines_once(spark, sf0001,
 
 
 def _joins_by_shuffle(df) -> int:
-    return df._jdf.queryExecution().executedPlan().toString().count("SortMergeJoin")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan.count("SortMergeJoin") + plan.count("ShuffledHashJoin")
 
 
 def test_orphan_detail_shuffles_the_sales_lines_only_to_look_up_their_keys(spark, sf0001, monkeypatch):
@@ -133,3 +134,13 @@ def test_sales_by_country_shuffles_the_sales_lines_only_to_look_up_their_keys(sp
     monkeypatch.setattr(lookup, "DEFAULT_BROADCAST_MAX_ROWS", 0)
     fact, by_country = queries.fact_sales(spark, sf0001), queries.sales_by_country(spark, sf0001)
     assert _joins_by_shuffle(by_country) == _joins_by_shuffle(fact)
+
+
+@pytest.mark.parametrize("name", ["report_sales_monthly"])
+def test_sales_lines_are_not_sorted_to_look_up_their_keys(spark, sf0001, monkeypatch, name):
+    expected = rows(getattr(queries, name)(spark, sf0001))
+    monkeypatch.setattr(lookup, "DEFAULT_BROADCAST_MAX_ROWS", 0)
+    report = getattr(queries, name)(spark, sf0001)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    assert rows(report) == expected
