@@ -136,7 +136,7 @@ def test_sales_by_country_shuffles_the_sales_lines_only_to_look_up_their_keys(sp
     assert _joins_by_shuffle(by_country) == _joins_by_shuffle(fact)
 
 
-@pytest.mark.parametrize("name", ["report_sales_monthly"])
+@pytest.mark.parametrize("name", ["report_sales_monthly", "sales_by_product_line"])
 def test_sales_lines_are_not_sorted_to_look_up_their_keys(spark, sf0001, monkeypatch, name):
     expected = rows(getattr(queries, name)(spark, sf0001))
     monkeypatch.setattr(lookup, "DEFAULT_BROADCAST_MAX_ROWS", 0)
