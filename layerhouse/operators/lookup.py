@@ -157,7 +157,12 @@ def _salted_join(
 
 
 def left_join_on_key(
-    left: DataFrame, right: DataFrame, left_key: str, right_key: str, spread: int | None = None, also: Sequence[tuple[DataFrame, str]] = ()
+    left: DataFrame,
+    right: DataFrame,
+    left_key: str,
+    right_key: str,
+    spread: int | None = None,
+    also: Sequence[tuple[DataFrame, str]] = (),
 ) -> DataFrame:
     """``left`` left-joined to ``right`` on one key, with NULL-key rows spread over reducers.
 
